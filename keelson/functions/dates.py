@@ -15,7 +15,7 @@ def parse_day_month_year(text: Column) -> Column:
     Anything else, impossible dates such as 31-02-2019 included, gives NULL.
     """
     shaped = text.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$")
-    return F.when(shaped, F.try_to_date(text, F.lit("dd-MM-yyyy")))
+    return F.when(shaped, F.try_to_date(text, "dd-MM-yyyy"))
 
 
 def previous_business_day(day: Column) -> Column:
