@@ -8,12 +8,18 @@ grouped rows weighted by their copy count.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.functions.columns import id_columns, numeric_columns, text_columns
 
+# The moment function of correlation_matrix runs in Python workers; ship its code with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -245,35 +251,87 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 30) -> DataFrame:
     )
 
 
-def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Pearson r of every column pair over rows where both are present, in one aggregate.
+def _moment_batches(columns: list[str], shift: list[float]):
+    """Per Arrow batch, pairwise-complete moment matrices of shifted values."""
+    import numpy as np
+    import pandas as pd
+
+    p = len(columns)
+    c = np.asarray(shift, dtype="float64")
+
+    def fn(batches):
+        n_ab = np.zeros((p, p))
+        s_ab = np.zeros((p, p))
+        q_ab = np.zeros((p, p))
+        x_ab = np.zeros((p, p))
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype="float64", na_value=np.nan)
+            m = (~np.isnan(x)).astype("float64")
+            xc = np.where(m > 0, x - c, 0.0)
+            n_ab += m.T @ m
+            s_ab += xc.T @ m
+            q_ab += (xc * xc).T @ m
+            x_ab += xc.T @ xc
+        flat = np.concatenate([n_ab.ravel(), s_ab.ravel(), q_ab.ravel(), x_ab.ravel()])
+        yield pd.DataFrame({"k": np.arange(flat.size, dtype="int64"), "v": flat})
+
+    return fn
 
-    NULL for fewer than two such rows or zero variance on either side.
+
+def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Pearson r of every column pair (in table order) over rows where both are present.
+
+    NULL for fewer than two such rows or zero variance on either side. One cheap aggregate
+    finds a shift per column (its minimum, so a constant stays exactly constant); then each
+    task folds its Arrow batches into four p x p moment matrices with numpy (pairwise
+    counts, sums, sums of squares and cross products, all restricted to rows where both
+    columns are present) and the matrices are summed by a tiny grouped aggregate. Work is
+    one scan and the shuffled data is O(p^2) per task, however many rows there are.
     """
     cols = columns or numeric_columns(df)
-    aggs, pairs = [], []
-    k = 0
+    spark = df.sparkSession
+    if len(cols) < 2:
+        return spark.createDataFrame([], "col_a string, col_b string, r double")
+    p = len(cols)
+    values = df.select(*[F.col(_q(c)).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    names = [f"c{i}" for i in range(p)]
+    lows = values.agg(*[F.min(n).alias(n) for n in names]).first()
+    shift = [float(lows[n]) if lows[n] is not None else 0.0 for n in names]
+    parts = values.mapInPandas(_moment_batches(names, shift), "k long, v double")
+    totals = parts.groupBy("k").agg(F.sum("v").alias("v"))
+    size = p * p
+    rows = []
     for i, a in enumerate(cols):
-        for b in cols[i + 1 :]:
-            xa, xb = F.col(_q(a)).cast("double"), F.col(_q(b)).cast("double")
-            # regr_* take (y, x) and skip rows where either side is NULL.
-            aggs += [
-                F.regr_sxy(xb, xa).alias(f"sxy{k}"),
-                F.regr_sxx(xb, xa).alias(f"sxx{k}"),
-                F.regr_syy(xb, xa).alias(f"syy{k}"),
-                F.regr_count(xb, xa).alias(f"n{k}"),
-            ]
-            pairs.append((a, b, k))
-            k += 1
-    if not pairs:
-        return df.sparkSession.createDataFrame([], "col_a string, col_b string, r double")
-    wide = df.agg(*aggs)
-    stack = []
-    for a, b, k in pairs:
-        denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.col(f"sxy{k}") / denom)
-        stack.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.cast("double").alias("r")))
-    return wide.select(F.explode(F.array(*stack)).alias("s")).select("s.col_a", "s.col_b", "s.r")
+        for j in range(i + 1, p):
+            rows.append((a, cols[j], i * p + j, j * p + i))
+    pairs = spark.createDataFrame(rows, "col_a string, col_b string, ij int, ji int")
+    # Look up the four matrices for each pair with small joins on the flat index; both sides
+    # have at most 4 p^2 rows.
+    t = totals.select(F.col("k").cast("int").alias("k"), "v")
+
+    def pick(offset: int, idx: str, name: str) -> DataFrame:
+        return t.select((F.col("k") - offset).alias(idx), F.col("v").alias(name)).where(
+            (F.col(idx) >= 0) & (F.col(idx) < size)
+        )
+
+    out = pairs
+    for offset, idx, name in [
+        (0, "ij", "n"),
+        (size, "ij", "sa"),
+        (size, "ji", "sb"),
+        (2 * size, "ij", "qa"),
+        (2 * size, "ji", "qb"),
+        (3 * size, "ij", "pab"),
+    ]:
+        out = out.join(F.broadcast(pick(offset, idx, name)), idx, "left")
+    n = F.col("n")
+    sxx = F.col("qa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("qb") - F.col("sb") * F.col("sb") / n
+    sxy = F.col("pab") - F.col("sa") * F.col("sb") / n
+    tiny = F.lit(1e-12)
+    ok = (n >= 2) & (sxx > tiny * F.greatest(F.col("qa"), F.lit(1.0))) & (syy > tiny * F.greatest(F.col("qb"), F.lit(1.0)))
+    r = F.when(ok, F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)))
+    return out.select("col_a", "col_b", r.cast("double").alias("r"))
 
 
 def select_by_type(df: DataFrame, kind: str = "numeric") -> DataFrame:
