@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import previous_business_day
-from keelson.operators.timeseries import _null_safe_join, running_last, trailing_window
+from keelson.operators.timeseries import _null_safe_join, order_key, running_last, trailing_window
 
 RECORD_KEY = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"]
 TRADE_COLUMNS = [*RECORD_KEY, "file_tm", "trade_pr"]
@@ -135,8 +135,8 @@ def daily_close(trades: DataFrame) -> DataFrame:
     priced = trades.where(
         F.col("trade_pr").isNotNull() & F.col("symbol").isNotNull() & F.col("exchange").isNotNull()
     )
-    last = F.max(F.struct("event_tm", "event_seq_nb", "trade_pr"))
-    return priced.groupBy("trade_dt", "symbol", "exchange").agg(last["trade_pr"].alias("close_pr"))
+    last = F.max_by("trade_pr", order_key(F.col("event_tm"), F.col("event_seq_nb")))
+    return priced.groupBy("trade_dt", "symbol", "exchange").agg(last.alias("close_pr"))
 
 
 def prior_day_close(corrected: DataFrame, prior_day=previous_business_day) -> DataFrame:
@@ -200,18 +200,16 @@ def quote_analytics(
         F.lit(None).cast("double").alias("mov_avg_pr"),
     )
     timeline = trade_rows.unionByName(quote_rows)
-    trade_value = F.when(
-        F.col("_kind") == 0,
-        F.struct(
-            F.col("event_tm").alias("t"),
-            F.col("_kind").alias("k"),
-            F.col("event_seq_nb").alias("s"),
-            F.col("trade_pr").alias("pr"),
-            F.col("mov_avg_pr").alias("ma"),
-        ),
-    )
     with_last = running_last(
-        timeline, keys, ["event_tm", "_kind", "event_seq_nb"], "event_tm", trade_value, "_last", bucket_minutes
+        timeline,
+        keys,
+        "event_tm",
+        ["event_tm", "_kind", "event_seq_nb"],
+        "event_seq_nb",
+        F.col("_kind") == 0,
+        ["trade_pr", "mov_avg_pr"],
+        "_last",
+        bucket_minutes,
     ).where(F.col("_kind") == 1)
     closes = prior_day_close(corrected)
     joined = with_last.join(closes.select(*keys, "close_pr"), keys, "left")
@@ -225,8 +223,8 @@ def quote_analytics(
         "bid_size",
         "ask_pr",
         "ask_size",
-        F.col("_last.pr").alias("last_trade_pr"),
-        F.col("_last.ma").alias("last_mov_avg_pr"),
+        F.col("_last.trade_pr").alias("last_trade_pr"),
+        F.col("_last.mov_avg_pr").alias("last_mov_avg_pr"),
         (F.col("bid_pr") - close).cast("decimal(11,2)").alias("bid_pr_mv"),
         (F.col("ask_pr") - close).cast("decimal(11,2)").alias("ask_pr_mv"),
     )
@@ -309,57 +307,79 @@ def trade_analytics(trades: DataFrame, width_minutes: int = 30, bucket_minutes:
     return _prefix_measures(framed, keys, bucket_minutes)
 
 
+# Trade order within a (trade_date, symbol) day: time, id, then the remaining columns so
+# that versions sharing a time and id still order the same way on every run.
+_TRADE_ORDER = ["trade_time", "trade_id", "price", "exchange", "size"]
+
+
 def _prefix_measures(df: DataFrame, keys: list[str], bucket_minutes: int) -> DataFrame:
+    """Running and whole-day trade measures, evaluated per (keys, time bucket).
+
+    A small per-(key, bucket) summary gives, for each bucket, the values of all earlier
+    buckets of the same day (running max, min, volume, last price) and the day totals (open
+    price, VWAP sums). Each bucket receives them as one extra row that sorts first, so one
+    shuffle of the trades serves every measure and no join touches the trade rows.
+    """
     from keelson.operators.timeseries import MICROS_PER_MINUTE, micros
 
     bucket = bucket_minutes * MICROS_PER_MINUTE
-    staged = df.withColumn("_t", micros(F.col("trade_time"))).withColumn(
-        "_b", F.floor(F.col("_t") / F.lit(bucket)).cast("bigint")
+    staged = (
+        df.withColumn("_t", micros(F.col("trade_time")))
+        .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)).cast("bigint"))
+        .withColumn("_c", F.lit(1))
     )
-    order = [F.col("trade_time").asc_nulls_first(), F.col("trade_id").asc_nulls_first()]
-    wb = Window.partitionBy(*keys, "_b").orderBy(*order)
-    rows_to_here = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    time_to_here = Window.partitionBy(*keys, "_b").orderBy(F.col("_t").asc_nulls_first()).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    first_in_bucket = F.struct(F.col("trade_time"), F.col("trade_id"), F.col("price"))
-    local = staged.select(
-        "*",
-        F.max("price").over(rows_to_here).alias("_hi"),
-        F.min("price").over(rows_to_here).alias("_lo"),
-        F.sum("size").over(time_to_here).alias("_vol"),
-        F.lag("price").over(wb).alias("_prev"),
-        F.row_number().over(wb).alias("_rn"),
-    )
-    # Per-bucket summaries and their carry from earlier buckets of the same key.
-    summary = local.groupBy(*keys, "_b").agg(
+    row = F.struct(*[F.col(c) for c in _TRADE_ORDER])
+    summary = staged.groupBy(*keys, "_b").agg(
         F.max("price").alias("_bhi"),
         F.min("price").alias("_blo"),
         F.sum("size").alias("_bvol"),
-        F.min(first_in_bucket).alias("_bfirst"),
-        F.max(first_in_bucket).alias("_blast"),
+        F.sum(F.col("price") * F.col("size")).alias("_bpv"),
+        F.min(row)["price"].alias("_bfirst"),
+        F.max(row)["price"].alias("_blast"),
     )
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_key = Window.partitionBy(*keys).orderBy("_b")
+    earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    whole = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = summary.select(
         *keys,
         "_b",
-        F.max("_bhi").over(before).alias("_chi"),
-        F.min("_blo").over(before).alias("_clo"),
-        F.sum("_bvol").over(before).alias("_cvol"),
-        F.first("_bfirst").over(before).alias("_cfirst"),
-        F.last("_blast").over(before).alias("_clast"),
+        F.lit(0).alias("_c"),
+        F.lit(-(2**63)).cast("bigint").alias("_t"),
+        F.max("_bhi").over(earlier).alias("_hi_in"),
+        F.min("_blo").over(earlier).alias("_lo_in"),
+        # Trades with an unknown time are at or before no other trade.
+        F.sum(F.when(F.col("_b").isNotNull(), F.col("_bvol"))).over(earlier).alias("_vol_in"),
+        F.last("_blast").over(earlier).alias("_lag_in"),
+        F.first("_bfirst").over(whole).alias("_open"),
+        F.sum("_bpv").over(whole).alias("_pv"),
+        F.sum("_bvol").over(whole).alias("_sv"),
     )
-    joined = _null_safe_join(local, carry, [*keys, "_b"], "left")
-    day = df.groupBy(*keys).agg(F.sum(F.col("price") * F.col("size")).alias("_pv"), F.sum("size").alias("_sv"))
-    joined = _null_safe_join(joined, day, keys, "left")
-    first_row = F.col("_rn") == 1
-    prev_price = F.when(first_row, F.col("_clast.price")).otherwise(F.col("_prev"))
-    first_here = F.first("price").over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    open_price = F.when(F.col("_cfirst").isNotNull(), F.col("_cfirst.price")).otherwise(first_here)
-    no_volume = F.col("_vol").isNull() & F.col("_cvol").isNull()
-    cumulative = F.when(~no_volume, F.coalesce(F.col("_vol"), F.lit(0)) + F.coalesce(F.col("_cvol"), F.lit(0)))
-    vwap = F.when(F.col("_sv") != 0, F.col("_pv").cast("double") / F.col("_sv").cast("double"))
-    return joined.select(
+    rows = staged.select(
+        "*",
+        F.col("price").alias("_hi_in"),
+        F.col("price").alias("_lo_in"),
+        F.col("size").cast("bigint").alias("_vol_in"),
+        F.col("price").alias("_lag_in"),
+    )
+    merged = rows.unionByName(carry, allowMissingColumns=True)
+    order = [F.col("_c")] + [F.col(c).asc_nulls_first() for c in _TRADE_ORDER]
+    wb = Window.partitionBy(*keys, "_b").orderBy(*order)
+    so_far = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_time_so_far = Window.partitionBy(*keys, "_b").orderBy(F.col("_t").asc_nulls_first()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    measured = merged.select(
+        "*",
+        F.max("_hi_in").over(so_far).alias("_hi"),
+        F.min("_lo_in").over(so_far).alias("_lo"),
+        F.sum("_vol_in").over(same_time_so_far).alias("_vol"),
+        F.lag("_lag_in").over(wb).alias("_prev"),
+        F.first("_open").over(so_far).alias("_day_open"),
+        F.first("_pv").over(so_far).alias("_day_pv"),
+        F.first("_sv").over(so_far).alias("_day_sv"),
+    ).where(F.col("_c") == 1)
+    vwap = F.when(F.col("_day_sv") != 0, F.col("_day_pv").cast("double") / F.col("_day_sv").cast("double"))
+    return measured.select(
         "trade_id",
         "trade_date",
         "symbol",
@@ -367,12 +387,12 @@ def _prefix_measures(df: DataFrame, keys: list[str], bucket_minutes: int) -> Dat
         "trade_time",
         "price",
         "size",
-        (F.col("price") - prev_price).cast("decimal(11,2)").alias("price_change"),
-        open_price.cast("decimal(10,2)").alias("open_price"),
+        (F.col("price") - F.col("_prev")).cast("decimal(11,2)").alias("price_change"),
+        F.col("_day_open").cast("decimal(10,2)").alias("open_price"),
         F.col("price").alias("last_price"),
-        F.greatest(F.col("_hi"), F.col("_chi")).cast("decimal(10,2)").alias("daily_high"),
-        F.least(F.col("_lo"), F.col("_clo")).cast("decimal(10,2)").alias("daily_low"),
-        cumulative.cast("bigint").alias("cumulative_volume"),
+        F.col("_hi").cast("decimal(10,2)").alias("daily_high"),
+        F.col("_lo").cast("decimal(10,2)").alias("daily_low"),
+        F.when(F.col("trade_time").isNotNull(), F.col("_vol")).cast("bigint").alias("cumulative_volume"),
         vwap.alias("vwap"),
         "volatility_30m",
         "moving_avg_price",

@@ -116,7 +116,9 @@ def previous_trading_day_job(spark: SparkSession, data_dir: str, holidays: Itera
 
 
 def prior_day_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.prior_day_close(M.corrected_events(market_events(spark, data_dir)))
+    root = fresh_path(spark, "prior_close")
+    corrected = end_of_day_load(market_events(spark, data_dir), f"{root}/corrected")
+    return M.prior_day_close(corrected)
 
 
 def trade_moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,25 +131,30 @@ def trade_moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- quote analytics (flagship) ------------------------------------------------------
 
 
-def quote_analytics(events: DataFrame, output_dir: str, dates: Iterable | None = None) -> DataFrame:
-    """Corrected quotes with last trade, moving average and movement from the prior close,
-    written partitioned by trade_dt (replacing only the analysed dates) and read back.
+def quote_analytics(
+    spark: SparkSession, corrected_dir: str, output_dir: str, dates: Iterable | None = None
+) -> DataFrame:
+    """Corrected quotes with last trade, moving average and movement from the prior close.
 
-    With ``dates`` given, the prior business days are loaded too so closes are available.
+    Reads the corrected trade and quote tables stored by :func:`end_of_day_load` under
+    ``corrected_dir`` (the requested dates and their prior business days, for the closes),
+    writes the result partitioned by trade_dt replacing only the analysed dates, and
+    returns it read back. Reading stored tables means the corrections are computed once,
+    not once per use inside the plan.
     """
+    wanted = None
     load_dates = None
     if dates is not None:
         import datetime as dt
 
         wanted = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
         load_dates = sorted(set(wanted) | {_prev_weekday(d) for d in wanted})
-    corrected = M.corrected_events(events, load_dates)
+    corrected = read_corrected(spark, corrected_dir, load_dates)
     result = M.quote_analytics(corrected)
-    if dates is not None:
+    if wanted is not None:
         result = M._dates_filter(result, wanted)
     sink_replace_partitions(result, output_dir, ["trade_dt"])
-    stored = events.sparkSession.read.parquet(output_dir)
-    return stored.select(*result.columns)
+    return spark.read.parquet(output_dir).select(*result.columns)
 
 
 def _prev_weekday(d):
@@ -158,7 +165,10 @@ def _prev_weekday(d):
 
 
 def quote_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quote_analytics(market_events(spark, data_dir), fresh_path(spark, "quote_analytics"))
+    """End-of-day corrections stored, then quote analytics over the stored tables."""
+    root = fresh_path(spark, "quote_analytics")
+    end_of_day_load(market_events(spark, data_dir), f"{root}/corrected")
+    return quote_analytics(spark, f"{root}/corrected", f"{root}/enriched_quotes")
 
 
 # ---- sized trades ----------------------------------------------------------------------
@@ -305,3 +315,45 @@ SELECT j.trade_dt, j.symbol, j.exchange, j.event_tm, j.event_seq_nb, j.file_tm,
 FROM j LEFT JOIN pc ON pc.trade_dt = j.trade_dt AND pc.symbol = j.symbol AND pc.exchange = j.exchange
 WHERE j.kind = 1
 """
+
+DAILY_LOAD_SQL = """
+SELECT DISTINCT event_seq_nb AS trade_id, trade_dt AS trade_date, symbol, exchange, event_tm AS trade_time,
+       trade_pr AS price, trade_size AS size
+FROM market_events WHERE rec_type = 'T' AND event_seq_nb IS NOT NULL
+"""
+
+_TRADE_MEASURES_SQL = f"""
+SELECT *,
+  price - lag(price) OVER w AS price_change,
+  first_value(price) OVER w AS open_price,
+  price AS last_price,
+  max(price) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS daily_high,
+  min(price) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS daily_low,
+  CASE WHEN trade_time IS NOT NULL THEN sum(size) OVER (PARTITION BY trade_date, symbol ORDER BY trade_time NULLS LAST
+    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT END AS cumulative_volume,
+  sum(price * size) OVER (PARTITION BY trade_date, symbol)::DOUBLE
+    / nullif(sum(size) OVER (PARTITION BY trade_date, symbol), 0)::DOUBLE AS vwap,
+  stddev_samp(price::DOUBLE) OVER (PARTITION BY trade_date, symbol ORDER BY trade_time
+    RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND CURRENT ROW) AS volatility_30m,
+  avg(price::DOUBLE) OVER (PARTITION BY trade_date, symbol ORDER BY trade_time
+    RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND CURRENT ROW) AS moving_avg_price
+FROM ({DAILY_LOAD_SQL})
+WINDOW w AS (PARTITION BY trade_date, symbol ORDER BY trade_time NULLS FIRST, trade_id NULLS FIRST,
+             price NULLS FIRST, exchange NULLS FIRST, size NULLS FIRST)
+"""
+
+TRADE_ANALYTICS_SQL = f"""
+WITH m AS ({_TRADE_MEASURES_SQL}),
+q AS (SELECT DISTINCT event_seq_nb AS quote_id, trade_dt AS quote_date, symbol, event_tm AS quote_time, bid_pr, ask_pr
+      FROM market_events WHERE rec_type = 'Q')
+SELECT m.trade_id, m.trade_date, m.symbol, m.exchange, m.trade_time, m.price, m.size, m.price_change, m.open_price,
+       m.last_price, m.daily_high, m.daily_low, m.cumulative_volume, m.vwap, m.volatility_30m, m.moving_avg_price,
+       q.quote_id, q.bid_pr, q.ask_pr
+FROM m LEFT JOIN q ON q.symbol = m.symbol AND q.quote_time = m.trade_time
+"""
+
+SYMBOL_SUMMARY_SQL = f"""
+SELECT symbol, avg(price::DOUBLE) AS avg_price, avg(vwap) AS avg_vwap, avg(volatility_30m) AS avg_volatility,
+       sum(size)::BIGINT AS total_volume
+FROM ({_TRADE_MEASURES_SQL}) GROUP BY symbol
+"""
