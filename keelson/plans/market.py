@@ -59,6 +59,13 @@ def market_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return events
 
 
+def ingest_partition_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored record type T, Q and B after ingest, 0 for an absent type."""
+    lines = landed_lines(spark, data_dir, "exchange/")
+    _, counts = market_ingest(lines, fresh_path(spark, "market_ingest"))
+    return counts
+
+
 # ---- end of day ----------------------------------------------------------------------
 
 
@@ -89,6 +96,17 @@ def end_of_day_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_of_day_load(market_events(spark, data_dir), fresh_path(spark, "end_of_day"))
 
 
+def latest_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One version per trade record: the newest arrival, ties to the higher price."""
+    return M.latest_correction(M.project_trades(market_events(spark, data_dir)))
+
+
+def quote_trade_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected quotes and trades in one table tagged 'Q' or 'T', missing columns NULL."""
+    corrected = M.corrected_events(market_events(spark, data_dir))
+    return M.quote_trade_timeline(M.corrected_quotes(corrected), M.corrected_trades(corrected))
+
+
 def latest_correction_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = M.project_trades(market_events(spark, data_dir))
     return M.latest_correction_ties(trades)
@@ -357,3 +375,18 @@ SELECT symbol, avg(price::DOUBLE) AS avg_price, avg(vwap) AS avg_vwap, avg(volat
        sum(size)::BIGINT AS total_volume
 FROM ({_TRADE_MEASURES_SQL}) GROUP BY symbol
 """
+
+LATEST_CORRECTION_SQL = """
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, file_tm, trade_pr FROM (
+  SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm AS file_tm, trade_pr,
+         row_number() OVER (PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb
+                            ORDER BY arrival_tm DESC NULLS LAST, trade_pr DESC NULLS LAST) AS rn
+  FROM market_events WHERE rec_type = 'T'
+) WHERE rn = 1
+"""
+
+QUOTE_TRADE_TIMELINE_SQL = f"""
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, file_tm, bid_pr, bid_size, ask_pr, ask_size,
+       rec_type, trade_pr
+FROM ({CORRECTED_EVENTS_SQL})
+"""
