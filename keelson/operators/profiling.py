@@ -11,7 +11,7 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,15 +170,98 @@ def _describe(df: DataFrame, columns: list[str], quartiles) -> DataFrame:
     )
 
 
-def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, max and linearly interpolated quartiles.
+def exact_quantiles(
+    df: DataFrame, columns: list[str], probs: list[float], scratch_dir: str, partitions: int | None = None
+) -> DataFrame:
+    """Exact quantiles with linear interpolation (position p * (n - 1)), per column.
+
+    Returns (column_name, p, value). Non-NULL values are reduced to distinct values with
+    counts, range-partitioned by (column, value) into balanced, ordered partitions and stored
+    once under ``scratch_dir``, so every later step sees the same partitioning. Ranks come
+    from running counts within each partition plus the counts of all earlier partitions (a
+    table of columns x partitions rows); the values at the two ranks around each position
+    are then picked by a join on the column name with a rank-range condition. No task ever
+    holds more than one partition of values.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = df.select(*[F.col(_q(c)).cast("double").alias(c) for c in columns]).unpivot(
+        [], columns, "column_name", "x"
+    )
+    counts = values.where(F.col("x").isNotNull()).groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranged = counts.repartitionByRange(n_parts, "column_name", "x").select(
+        "column_name", "x", "n", F.spark_partition_id().alias("_p")
+    )
+    ranged.write.mode("overwrite").parquet(scratch_dir)
+    stored = spark.read.parquet(scratch_dir)
+    per_part = stored.groupBy("column_name", "_p").agg(F.sum("n").alias("_pn"))
+    by_col = Window.partitionBy("column_name")
+    offsets = per_part.select(
+        "column_name",
+        "_p",
+        F.coalesce(
+            F.sum("_pn").over(by_col.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+        F.sum("_pn").over(by_col).alias("_total"),
+    )
+    within = Window.partitionBy("column_name", "_p").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = stored.withColumn("_cum", F.sum("n").over(within)).join(
+        F.broadcast(offsets), ["column_name", "_p"]
+    )
+    ranked = ranked.select(
+        "column_name",
+        "x",
+        (F.col("_off") + F.col("_cum") - F.col("n")).alias("_first"),
+        (F.col("_off") + F.col("_cum") - 1).alias("_last"),
+    )
+    totals = offsets.groupBy("column_name").agg(F.first("_total").alias("_total"))
+    targets = totals.select(
+        "column_name",
+        F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"),
+        "_total",
+    ).withColumn("_pos", F.col("p") * (F.col("_total") - 1))
+    ends = targets.select(
+        F.col("column_name").alias("_tc"),
+        "p",
+        "_pos",
+        F.explode(F.array(F.floor("_pos").cast("bigint"), F.ceil("_pos").cast("bigint"))).alias("_k"),
+    ).distinct()
+    # At most two target ranks per column and quantile: an equi-join on the column with a
+    # range condition, the small side broadcast.
+    hit = ranked.join(
+        F.broadcast(ends),
+        (F.col("column_name") == F.col("_tc")) & (F.col("_k") >= F.col("_first")) & (F.col("_k") <= F.col("_last")),
+    ).select("column_name", "p", "_pos", "_k", "x")
+    lo = F.min_by("x", "_k")
+    hi = F.max_by("x", "_k")
+    frac = F.col("_pos") - F.floor("_pos")
+    return (
+        hit.groupBy("column_name", "p", "_pos")
+        .agg(lo.alias("_lo"), hi.alias("_hi"))
+        .select("column_name", "p", (F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias("value"))
+    )
+
 
-    ``percentile`` is exact; its partial aggregates hold a count per distinct value, so
-    memory follows the number of distinct values of a column. For very wide or
-    high-cardinality data use :func:`describe_numeric_approx`.
+def describe_numeric(df: DataFrame, columns: list[str] | None = None, scratch_dir: str | None = None) -> DataFrame:
+    """Count, mean, sample deviation, min, max and exact, linearly interpolated quartiles.
+
+    Moments come from one aggregate; quartiles from :func:`exact_quantiles`, which keeps
+    the values distributed (``scratch_dir`` holds its ordered value table; by default a
+    fresh folder under the checkpoint location).
     """
+    from keelson.session import fresh_path
+
     cols = columns or numeric_columns(df)
-    return _describe(df, cols, lambda x: F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
+    spark = df.sparkSession
+    moments = _describe(df, cols, lambda x: F.array(F.lit(None), F.lit(None), F.lit(None)))
+    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], scratch_dir or fresh_path(spark, "quantiles"))
+    wide = q.groupBy("column_name").agg(
+        *[F.first(F.when(F.col("p") == p, F.col("value")), ignorenulls=True).alias(n) for p, n in
+          [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]]
+    )
+    return moments.drop("q25", "q50", "q75").join(F.broadcast(wide), "column_name", "left").select(
+        "column_name", *_STAT_FIELDS
+    )
 
 
 def describe_numeric_approx(df: DataFrame, columns: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
@@ -358,7 +441,7 @@ def features_and_label(df: DataFrame, label: str, drop: list[str], label_name: s
 
 
 def stratified_split(
-    df: DataFrame, label: str = "label", test_fraction: float = 0.2, seed: int = 42, buckets: int = 256
+    df: DataFrame, label: str = "label", test_fraction: float = 0.2, seed: int = 42, buckets: int = 1024
 ) -> DataFrame:
     """Add ``split``: per label value with n rows, exactly round(test_fraction * n) are 'test'.
 
