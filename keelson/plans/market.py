@@ -70,26 +70,29 @@ def ingest_partition_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def end_of_day_load(events: DataFrame, output_dir: str, dates: Iterable | None = None) -> DataFrame:
-    """Write corrected trades and quotes under ``output_dir``/trades and /quotes,
-    partitioned by trade_dt, replacing only the loaded dates; return both read back."""
+    """Store corrected trades and quotes under ``output_dir`` partitioned by trade_dt,
+    replacing only the loaded dates, and return both read back.
+
+    One correction aggregate feeds one write partitioned by (rec_type, trade_dt): the
+    trade table is ``output_dir/rec_type=T`` and the quote table ``output_dir/rec_type=Q``,
+    each partitioned by trade_dt. Writing both in a single pass means the events are
+    scanned and shuffled once.
+    """
     corrected = M.corrected_events(events, dates)
-    sink_replace_partitions(M.corrected_trades(corrected), f"{output_dir}/trades", ["trade_dt"])
-    sink_replace_partitions(M.corrected_quotes(corrected), f"{output_dir}/quotes", ["trade_dt"])
+    sink_replace_partitions(corrected, output_dir, ["rec_type", "trade_dt"])
     return read_corrected(events.sparkSession, output_dir, dates)
 
 
 def read_corrected(spark: SparkSession, output_dir: str, dates: Iterable | None = None) -> DataFrame:
-    """Corrected trades and quotes of the stored tables, in one event layout."""
-    trades = spark.read.parquet(f"{output_dir}/trades")
-    quotes = spark.read.parquet(f"{output_dir}/quotes")
+    """Corrected trades and quotes of the stored tables, in one event layout; a filter on
+    rec_type or trade_dt prunes to the matching folders."""
+    stored = spark.read.parquet(output_dir)
     if dates is not None:
-        trades = M._dates_filter(trades, dates)
-        quotes = M._dates_filter(quotes, dates)
-    t = trades.withColumn("rec_type", F.lit("T"))
-    q = quotes.withColumn("rec_type", F.lit("Q"))
-    return t.unionByName(q, allowMissingColumns=True).select(
-        *[F.col(c).cast(EVENT_SCHEMA[c].dataType if c in EVENT_SCHEMA.names else "timestamp_ntz") for c in EOD_COLUMNS]
-    )
+        stored = M._dates_filter(stored, dates)
+    return stored.select(*[F.col(c).cast(_EOD_TYPES[c]) for c in EOD_COLUMNS])
+
+
+_EOD_TYPES = {c: (EVENT_SCHEMA[c].dataType if c in EVENT_SCHEMA.names else "timestamp_ntz") for c in EOD_COLUMNS}
 
 
 def end_of_day_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,11 +96,12 @@ def sink_table_overwrite(df: DataFrame, path: str, partition_cols: Sequence[str]
 def sink_replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; all other partitions stay untouched.
 
-    Rows are clustered by the partition columns first so each task writes few files.
+    A rebalance on the partition columns clusters rows so each task writes few files, while
+    adaptive execution splits a partition value with too many rows across tasks (a plain
+    repartition by date would send a whole day to one task).
     """
-    cols = [F.col(c) for c in partition_cols]
     (
-        df.repartition(*cols)
+        df.hint("rebalance", *partition_cols)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -111,7 +112,7 @@ def sink_replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[s
 
 def sink_by_record_type(df: DataFrame, path: str, column: str = "partition") -> None:
     """Write one directory per record type in a single pass, replacing earlier output."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
 
 
 def sink_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
