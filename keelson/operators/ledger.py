@@ -1,23 +1,26 @@
 """Ordered replay of account and card operations.
 
 Whether an operation is accepted depends on the balance left by every earlier accepted
-operation of the same account, so the replay is a sequential scan per account. Spark does
-the distributed part: rows are hash-partitioned by account and sorted by (account, seq)
-within each partition (an external sort that spills), and each task then streams its
-sorted rows through the rule in Arrow batches, carrying only the current account's
-balance across batches. No account's history is ever held in memory at once.
+operation of the same account, so the replay is a scan per account in sequence order.
+Spark does the distributed part: rows are partitioned and sorted with Spark's external
+sort, and each task streams its sorted rows through the rule in Arrow batches, carrying
+only the current balance across batches, so no account's history is held in memory.
 
-Amounts travel as integer cents, so the arithmetic is exact.
+A very busy account is not left to one task: it is cut into segments of a range
+partitioning, segments that cannot reject anything for their start balance are skipped
+over with their net effect, and the rest are replayed from known starts
+(:func:`segmented_replay`). Amounts travel as integer cents, so arithmetic is exact.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The replay functions run in Python workers; ship this module's code with them so the
@@ -30,95 +33,200 @@ OUTPUT_SCHEMA = (
 )
 
 
-def account_step(op: str, amount: int, balance: int) -> tuple[bool, str | None, int]:
-    """Account rule: a negative deposit and a withdrawal above the balance are rejected."""
-    if op == "deposit":
-        if amount < 0:
-            return False, "negative_deposit", balance
-        return True, None, balance + amount
-    if op == "withdraw":
-        if amount > balance:
-            return False, "insufficient_funds", balance
-        return True, None, balance - amount
-    return False, "no_amount", balance
+def _cents(col: str) -> F.Column:
+    return (F.col(col) * F.lit(100)).cast("bigint")
 
 
-def card_step(limit: int):
-    """Card rule: a charge is rejected when balance + amount > limit; payments always apply."""
+def classify_operations(txns: DataFrame, debit_op: str, credit_op: str) -> DataFrame:
+    """One operation per statement line: a withdrawal alone is ``debit_op``, a deposit alone
+    is ``credit_op``, anything else is 'invalid'. Amounts in cents."""
+    w, d = F.col("withdrawal_amt"), F.col("deposit_amt")
+    debit = w.isNotNull() & d.isNull()
+    credit = d.isNotNull() & w.isNull()
+    op = F.when(debit, debit_op).when(credit, credit_op).otherwise("invalid")
+    amount = F.when(debit, _cents("withdrawal_amt")).when(credit, _cents("deposit_amt"))
+    return txns.select(
+        "account_no",
+        "txn_seq",
+        op.alias("op"),
+        F.coalesce(amount, F.lit(0)).alias("amount_cents"),
+        amount.isNull().alias("amount_null"),
+    )
 
-    def step(op: str, amount: int, balance: int) -> tuple[bool, str | None, int]:
-        if op == "charge":
-            if balance + amount > limit:
-                return False, "over_limit", balance
-            return True, None, balance + amount
-        if op == "payment":
-            return True, None, balance - amount
-        return False, "no_amount", balance
 
-    return step
+def _money(cents: str) -> F.Column:
+    return F.col(cents).cast("decimal(38,0)") * F.lit(0.01).cast("decimal(2,2)")
+
+
+@dataclass(frozen=True)
+class LedgerRule:
+    """A ledger rule in one form for accounts and cards.
+
+    The replay tracks ``x``: the balance for an account, the unused credit (limit minus
+    amount owed) for a card. Credits add to ``x`` (optionally rejecting negative amounts),
+    debits subtract and are rejected when larger than ``x``. Reported balances are ``x``
+    (accounts) or ``opening - x`` (cards: the amount owed).
+    """
+
+    debit_op: str
+    credit_op: str
+    opening: int
+    reject_negative_credit: bool
+    debit_reason: str
+    report_owed: bool
+
+    def balance(self, x: int) -> int:
+        return self.opening - x if self.report_owed else x
+
+
+ACCOUNT_RULE = LedgerRule("withdraw", "deposit", 0, True, "insufficient_funds", False)
+
 
+def card_rule(limit_cents: int) -> LedgerRule:
+    return LedgerRule("charge", "payment", limit_cents, False, "over_limit", True)
+
+
+def _apply(rule: LedgerRule, op: str, amount: int, x: int) -> tuple[bool, str | None, int]:
+    if op == rule.credit_op:
+        if rule.reject_negative_credit and amount < 0:
+            return False, "negative_deposit", x
+        return True, None, x + amount
+    if op == rule.debit_op:
+        if amount > x:
+            return False, rule.debit_reason, x
+        return True, None, x - amount
+    return False, "no_amount", x
+
+
+def _segment_replayer(rule: LedgerRule, ends_only: bool):
+    """Replay rows sorted by (account, segment, seq), each segment from its ``_start``."""
 
-def _replayer(step):
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, balance = None, 0
+        current, x = None, 0
+        end_keys, end_values = [], []
         for pdf in batches:
             accts = pdf["account_no"].tolist()
+            parts = pdf["_p"].tolist()
+            starts = pdf["_start"].tolist()
             ops = pdf["op"].tolist()
             amounts = pdf["amount_cents"].tolist()
             accepted, reasons, balances = [], [], []
-            for acct, op, amount in zip(accts, ops, amounts):
-                if acct != current:
-                    current, balance = acct, 0
-                ok, why, balance = step(op, int(amount), balance)
-                accepted.append(ok)
-                reasons.append(why)
-                balances.append(balance)
+            for acct, part, start, op, amount in zip(accts, parts, starts, ops, amounts):
+                key = (acct, part)
+                if key != current:
+                    if current is not None and ends_only:
+                        end_keys.append(current)
+                        end_values.append(x)
+                    current, x = key, int(start)
+                ok, why, x = _apply(rule, op, int(amount), x)
+                if not ends_only:
+                    accepted.append(ok)
+                    reasons.append(why)
+                    balances.append(rule.balance(x))
+            if not ends_only:
+                yield pd.DataFrame(
+                    {
+                        "account_no": accts,
+                        "txn_seq": pdf["txn_seq"],
+                        "op": ops,
+                        "amount_cents": pdf["amount_cents"],
+                        "amount_null": pdf["amount_null"],
+                        "accepted": accepted,
+                        "reason": reasons,
+                        "balance_cents": balances,
+                    }
+                )
+        if ends_only:
+            if current is not None:
+                end_keys.append(current)
+                end_values.append(x)
             yield pd.DataFrame(
                 {
-                    "account_no": accts,
-                    "txn_seq": pdf["txn_seq"],
-                    "op": ops,
-                    "amount_cents": pdf["amount_cents"],
-                    "amount_null": pdf["amount_null"],
-                    "accepted": accepted,
-                    "reason": reasons,
-                    "balance_cents": balances,
+                    "account_no": [k[0] for k in end_keys],
+                    "_p": pd.Series([k[1] for k in end_keys], dtype="int32"),
+                    "_end": pd.Series(end_values, dtype="int64"),
                 }
             )
 
     return replay
 
 
-def _cents(col: str) -> F.Column:
-    return (F.col(col) * F.lit(100)).cast("bigint")
+def _chainer(opening: int):
+    """Per account: segment starts in order, as far as they are known.
 
+    A segment whose start is at least its threshold ``_t`` rejects no debit, so its end is
+    start + ``_s``; a segment replayed in an earlier round has its ``_end``. The first other
+    segment is the frontier: its start is known and it must be replayed."""
 
-def classify_operations(txns: DataFrame, debit_op: str, credit_op: str) -> DataFrame:
-    """One operation per statement line: a withdrawal alone is ``debit_op``, a deposit alone
-    is ``credit_op``, anything else is 'invalid'. Amounts in cents."""
-    w, d = F.col("withdrawal_amt"), F.col("deposit_amt")
-    debit = w.isNotNull() & d.isNull()
-    credit = d.isNotNull() & w.isNull()
-    op = F.when(debit, debit_op).when(credit, credit_op).otherwise("invalid")
-    amount = F.when(debit, _cents("withdrawal_amt")).when(credit, _cents("deposit_amt"))
-    return txns.select(
-        "account_no",
-        "txn_seq",
-        op.alias("op"),
-        F.coalesce(amount, F.lit(0)).alias("amount_cents"),
-        amount.isNull().alias("amount_null"),
-    )
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_p")
+        x = opening
+        acct, parts, starts, frontier = [], [], [], []
+        columns = ["account_no", "_p", "_t", "_t_null", "_s", "_end", "_end_null"]
+        for a, p, t, t_null, s, end, end_null in zip(*[pdf[c].tolist() for c in columns]):
+            acct.append(a)
+            parts.append(p)
+            starts.append(x)
+            if not end_null:
+                frontier.append(False)
+                x = int(end)
+            elif t_null or x >= int(t):
+                frontier.append(False)
+                x = x + int(s)
+            else:
+                frontier.append(True)
+                break
+        return pd.DataFrame(
+            {
+                "account_no": acct,
+                "_p": pd.Series(parts, dtype="int32"),
+                "_start": pd.Series(starts, dtype="int64"),
+                "_frontier": frontier,
+            }
+        )
 
+    return chain
+
+
+def _segment_join(rows: DataFrame, segs: DataFrame, how: str = "inner") -> DataFrame:
+    from keelson.operators.timeseries import _null_safe_join
+
+    return _null_safe_join(rows, segs, ["account_no", "_p"], how)
 
-def _money(cents: str) -> F.Column:
-    return F.col(cents).cast("decimal(38,0)") * F.lit(0.01).cast("decimal(2,2)")
 
+def _ordered_by_segment(df: DataFrame) -> DataFrame:
+    return df.repartition("account_no", "_p").sortWithinPartitions("account_no", "_p", "txn_seq")
 
-def replay(ops: DataFrame, step, partitions: int | None = None) -> DataFrame:
-    """Replay classified operations per account in txn_seq order with ``step``."""
-    n = partitions or int(ops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_ops = ops.repartition(n, "account_no").sortWithinPartitions("account_no", "txn_seq")
-    out = sorted_ops.mapInPandas(_replayer(step), OUTPUT_SCHEMA)
+
+# Accounts with more operations than this are replayed in segments; below it one task
+# replays an account's sorted rows quickly enough.
+HOT_ACCOUNT_ROWS = 2_000_000
+
+
+def replay(
+    ops: DataFrame,
+    rule: LedgerRule,
+    scratch_dir: str,
+    partitions: int | None = None,
+    hot_rows: int = HOT_ACCOUNT_ROWS,
+) -> DataFrame:
+    """Replay classified operations per account in txn_seq order under ``rule``.
+
+    One aggregate finds the largest account. When no account exceeds ``hot_rows`` the
+    rows are hash-partitioned by account, sorted, and streamed through the rule (one pass).
+    Otherwise the segmented replay below splits busy accounts across tasks.
+    """
+    spark = ops.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    largest = ops.groupBy("account_no").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= hot_rows:
+        plain = ops.withColumn("_p", F.lit(0)).withColumn("_start", F.lit(rule.opening).cast("bigint"))
+        plain = plain.repartition(n, "account_no").sortWithinPartitions("account_no", "txn_seq")
+        return _ledger_rows(plain.mapInPandas(_segment_replayer(rule, False), OUTPUT_SCHEMA))
+    return segmented_replay(ops, rule, scratch_dir, n)
+
+
+def _ledger_rows(out: DataFrame) -> DataFrame:
     return out.select(
         "account_no",
         "txn_seq",
@@ -130,12 +238,90 @@ def replay(ops: DataFrame, step, partitions: int | None = None) -> DataFrame:
     )
 
 
-def account_ledger(txns: DataFrame) -> DataFrame:
-    return replay(classify_operations(txns, "withdraw", "deposit"), account_step)
+def segmented_replay(ops: DataFrame, rule: LedgerRule, scratch_dir: str, partitions: int | None = None) -> DataFrame:
+    """Replay classified operations per account in txn_seq order, splitting busy accounts.
 
+    Operations are range-partitioned by (account, seq) into balanced partitions; the part of
+    an account inside one partition is a segment, so a busy account spans many segments.
+    Each segment's net effect ``_s`` and the smallest start ``_t`` at which it rejects no
+    debit come from a window over the segment in the JVM. Segment starts then follow per
+    account (a table of segments, grouped by account): a segment starting at or above its
+    threshold is skipped over exactly; only segments that may reject are replayed, in
+    rounds, from their now-known starts. Finally every segment is replayed in parallel
+    from its start to produce one row per operation. Intermediate tables are written under
+    ``scratch_dir``; results equal a single sequential replay per account.
+    """
+    spark = ops.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    op, amount = F.col("op"), F.col("amount_cents")
+    rejects_first = (op == rule.credit_op) & F.lit(rule.reject_negative_credit) & (amount < 0)
+    delta = (
+        F.when(rejects_first, F.lit(0))
+        .when(op == rule.credit_op, amount)
+        .when(op == rule.debit_op, -amount)
+        .otherwise(F.lit(0))
+    )
+    ranged = (
+        ops.withColumn("_delta", delta.cast("bigint"))
+        .repartitionByRange(n, "account_no", "txn_seq")
+        .withColumn("_p", F.spark_partition_id())
+    )
+    ranged.write.mode("overwrite").parquet(f"{scratch_dir}/ops")
+    rows = spark.read.parquet(f"{scratch_dir}/ops")
 
-def card_ledger(txns: DataFrame, credit_limit: str = "5000.00") -> DataFrame:
+    w = Window.partitionBy("account_no", "_p").orderBy("txn_seq").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.sum("_delta").over(w) - F.col("_delta")
+    need = F.when(F.col("op") == rule.debit_op, F.col("amount_cents") - before)
+    segments = (
+        rows.select("account_no", "_p", "_delta", need.alias("_need"))
+        .groupBy("account_no", "_p")
+        .agg(F.max("_need").alias("_t"), F.sum("_delta").alias("_s"))
+    )
+    segments.write.mode("overwrite").parquet(f"{scratch_dir}/segments")
+    segments = spark.read.parquet(f"{scratch_dir}/segments")
+
+    chain_schema = "account_no string, _p int, _start bigint, _frontier boolean"
+    resolved = spark.createDataFrame([], "account_no string, _p int, _end bigint")
+    round_no = 0
+    while True:
+        known = _segment_join(segments, resolved, "left").select(
+            "account_no",
+            "_p",
+            F.coalesce("_t", F.lit(0)).alias("_t"),
+            F.col("_t").isNull().alias("_t_null"),
+            "_s",
+            F.coalesce("_end", F.lit(0)).alias("_end"),
+            F.col("_end").isNull().alias("_end_null"),
+        )
+        chain = known.groupBy("account_no").applyInPandas(_chainer(rule.opening), chain_schema)
+        chain.write.mode("overwrite").parquet(f"{scratch_dir}/chain{round_no}")
+        chain = spark.read.parquet(f"{scratch_dir}/chain{round_no}")
+        frontier = chain.where(F.col("_frontier")).select("account_no", "_p", "_start")
+        if frontier.limit(1).count() == 0:
+            break
+        todo = _ordered_by_segment(_segment_join(rows, frontier))
+        ends = todo.mapInPandas(_segment_replayer(rule, True), "account_no string, _p int, _end bigint")
+        ends.write.mode("overwrite").parquet(f"{scratch_dir}/ends{round_no}")
+        resolved = resolved.unionByName(spark.read.parquet(f"{scratch_dir}/ends{round_no}"))
+        round_no += 1
+
+    starts = chain.select("account_no", "_p", "_start")
+    full = _ordered_by_segment(_segment_join(rows, starts))
+    return _ledger_rows(full.mapInPandas(_segment_replayer(rule, False), OUTPUT_SCHEMA))
+
+
+def account_ledger(txns: DataFrame, scratch_dir: str | None = None) -> DataFrame:
+    from keelson.session import fresh_path
+
+    scratch = scratch_dir or fresh_path(txns.sparkSession, "account-ledger")
+    return replay(classify_operations(txns, "withdraw", "deposit"), ACCOUNT_RULE, scratch)
+
+
+def card_ledger(txns: DataFrame, credit_limit: str = "5000.00", scratch_dir: str | None = None) -> DataFrame:
     from decimal import Decimal
 
+    from keelson.session import fresh_path
+
     limit = int(Decimal(credit_limit) * 100)
-    return replay(classify_operations(txns, "charge", "payment"), card_step(limit))
+    scratch = scratch_dir or fresh_path(txns.sparkSession, "card-ledger")
+    return replay(classify_operations(txns, "charge", "payment"), card_rule(limit), scratch)

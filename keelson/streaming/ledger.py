@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keelson.operators.ledger import OUTPUT_SCHEMA, account_step, classify_operations
+from keelson.operators.ledger import ACCOUNT_RULE, OUTPUT_SCHEMA, _apply, classify_operations
 from keelson.session import fresh_path
 from keelson.streaming.common import drain, stream_table
 
@@ -56,7 +56,7 @@ def _apply_with_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[p
             accepted.append(False)
             reasons.append("late")
         else:
-            ok, why, balance = account_step(op, int(amount), balance)
+            ok, why, balance = _apply(ACCOUNT_RULE, op, int(amount), balance)
             last_seq = seq
             accepted.append(ok)
             reasons.append(why)

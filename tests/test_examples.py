@@ -310,3 +310,46 @@ def test_stratified_split_is_exact_and_repeatable(spark):
     assert sum(counts.values()) == n_true + n_false
     b = P.stratified_split(df, "label", 0.2, 42, buckets=16)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def _sequential(rows, rule):
+    """Brute-force reference: one plain loop per account in txn_seq order."""
+    out, state = {}, {}
+    for seq, acct, w, d in sorted(rows, key=lambda r: r[0]):
+        x = state.get(acct, rule.opening)
+        if w is not None and d is None:
+            op, amount = rule.debit_op, int(w * 100)
+        elif d is not None and w is None:
+            op, amount = rule.credit_op, int(d * 100)
+        else:
+            op, amount = "invalid", 0
+        ok, why, x = L._apply(rule, op, amount, x)
+        state[acct] = x
+        out[seq] = (ok, why, rule.balance(x))
+    return out
+
+
+def test_segmented_replay_matches_sequential_on_a_hot_account(spark, tmp_path):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for seq in range(1, 3001):
+        acct = "HOT" if rng.random() < 0.8 else rng.choice(["A", "B", "C"])
+        r = rng.random()
+        if r < 0.45:
+            rows.append((seq, acct, D(rng.randint(1, 9000)) / 100, None))
+        elif r < 0.9:
+            rows.append((seq, acct, None, D(rng.randint(-500, 8000)) / 100))
+        else:
+            rows.append((seq, acct, None, None))
+    ddl = "txn_seq bigint, account_no string, withdrawal_amt decimal(18,2), deposit_amt decimal(18,2)"
+    df = spark.createDataFrame(rows, ddl)
+    for rule, debit, credit in [(L.ACCOUNT_RULE, "withdraw", "deposit"), (L.card_rule(500000), "charge", "payment")]:
+        want = _sequential(rows, rule)
+        ops = L.classify_operations(df, debit, credit)
+        out = L.segmented_replay(ops, rule, str(tmp_path / debit), partitions=16).collect()
+        assert len(out) == len(rows)
+        for r in out:
+            ok, why, bal = want[r["txn_seq"]]
+            assert (r["accepted"], r["reason"], r["balance_after"]) == (ok, why, D(bal) / 100)
