@@ -440,34 +440,67 @@ def features_and_label(df: DataFrame, label: str, drop: list[str], label_name: s
     return df.select(*[F.col(_q(c)) for c in keep], F.col(_q(label)).alias(label_name))
 
 
+def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
+    """Repeat each row ``count_col`` times (the column is dropped).
+
+    Counts up to ``chunk`` are expanded where they are; larger counts are first cut into
+    chunks that are spread across tasks, so a row standing for very many copies never
+    becomes one task's work or one huge array.
+    """
+    n = F.col(count_col)
+    small = df.where(n <= chunk).select("*", F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_r"))
+    big = df.where(n > chunk)
+    chunks = big.select(
+        "*", F.explode(F.sequence(F.lit(0), F.ceil(n / F.lit(chunk)).cast("bigint") - 1)).alias("_chunk")
+    ).withColumn("_size", F.least(F.lit(chunk), n - F.col("_chunk") * chunk).cast("int"))
+    spread = chunks.repartition(F.col("_chunk")).select("*", F.explode(F.array_repeat(F.lit(0), F.col("_size"))).alias("_r"))
+    cols = [c for c in df.columns if c != count_col]
+    return small.select(*[F.col(_q(c)) for c in cols]).unionByName(spread.select(*[F.col(_q(c)) for c in cols]))
+
+
 def stratified_split(
-    df: DataFrame, label: str = "label", test_fraction: float = 0.2, seed: int = 42, buckets: int = 1024
+    df: DataFrame, label: str = "label", test_fraction: float = 0.2, seed: int = 42, buckets: int = 16384
 ) -> DataFrame:
     """Add ``split``: per label value with n rows, exactly round(test_fraction * n) are 'test'.
 
-    Rows are ordered by a seeded hash of the whole row. Instead of one window per label (a
-    single task for a big label), rows are ranked within (label, hash bucket) and shifted
-    by the counts of the earlier buckets, taken from a small table of at most
-    labels x ``buckets`` rows. Rows with a NULL label are left out.
+    Rows are ordered by a seeded hash of the whole row (then by the row itself), so the
+    result depends only on the seed and the input. Exact copies are counted first (they
+    are indistinguishable), so a row repeated very many times is one distinct row with a
+    count, never a hot group. Distinct rows are ranked within (label, hash bucket) and
+    shifted by the copies of earlier buckets, from a table of at most labels x ``buckets``
+    rows; each distinct row learns how many of its copies fall before the label's cut,
+    and the counts are expanded back into rows. Rows with a NULL label are left out.
     """
-    cols = df.columns
-    h = F.xxhash64(F.lit(seed), *[F.col(_q(c)) for c in cols])
-    rows = df.where(F.col(_q(label)).isNotNull()).withColumn("_h", h).withColumn(
-        "_b", F.pmod(F.col("_h"), F.lit(buckets))
-    )
-    per_bucket = rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     from pyspark.sql import Window
 
+    cols = df.columns
+    copies = row_copies(df.where(F.col(_q(label)).isNotNull()), "_n")
+    h = F.xxhash64(F.lit(seed), *[F.col(_q(c)) for c in cols])
+    ranked_in = copies.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    per_bucket = ranked_in.groupBy(label, "_b").agg(F.sum("_n").alias("_bn"))
     wl = Window.partitionBy(label)
     offsets = per_bucket.select(
         label,
         "_b",
-        (F.sum("_bn").over(wl.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-        F.sum("_bn").over(wl).alias("_n"),
-    ).select(label, "_b", F.coalesce("_off", F.lit(0)).alias("_off"), "_n")
-    wb = Window.partitionBy(label, "_b").orderBy("_h")
-    ranked = rows.withColumn("_r", F.row_number().over(wb))
-    joined = ranked.join(F.broadcast(offsets), [label, "_b"])
-    n_test = F.floor(F.col("_n") * F.lit(test_fraction) + F.lit(0.5))
-    split = F.when(F.col("_off") + F.col("_r") <= n_test, "test").otherwise("train")
-    return joined.select(*[F.col(_q(c)) for c in cols], split.alias("split"))
+        F.coalesce(F.sum("_bn").over(wl.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_off"
+        ),
+        F.sum("_bn").over(wl).alias("_total"),
+    )
+    order = [F.col("_h")] + [F.col(_q(c)).asc_nulls_first() for c in cols]
+    wb = Window.partitionBy(label, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranked_in.withColumn("_before", F.coalesce(F.sum("_n").over(wb), F.lit(0)))
+    placed = within.join(F.broadcast(offsets), [label, "_b"])
+    n_test = F.floor(F.col("_total") * F.lit(test_fraction) + F.lit(0.5))
+    start = F.col("_off") + F.col("_before")
+    tests = F.least(F.greatest(n_test - start, F.lit(0)), F.col("_n"))
+    parts = placed.select(
+        *[F.col(_q(c)) for c in cols],
+        F.explode(
+            F.array(
+                F.struct(F.lit("test").alias("split"), tests.alias("k")),
+                F.struct(F.lit("train").alias("split"), (F.col("_n") - tests).alias("k")),
+            )
+        ).alias("_part"),
+    ).select(*[F.col(_q(c)) for c in cols], F.col("_part.split").alias("split"), F.col("_part.k").alias("_k"))
+    return expand_counts(parts.where(F.col("_k") > 0), "_k")

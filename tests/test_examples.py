@@ -353,3 +353,22 @@ def test_segmented_replay_matches_sequential_on_a_hot_account(spark, tmp_path):
         for r in out:
             ok, why, bal = want[r["txn_seq"]]
             assert (r["accepted"], r["reason"], r["balance_after"]) == (ok, why, D(bal) / 100)
+
+
+def test_stratified_split_with_a_huge_copy_group(spark):
+    # One row repeated many times alongside distinct rows; counts must still be exact.
+    rows = [(1, True)] * 2500 + [(i, i % 2 == 0) for i in range(2, 402)]
+    df = spark.createDataFrame(rows, "x int, label boolean")
+    out = P.stratified_split(df, "label", 0.2, 42, buckets=8)
+    counts = {(r["label"], r["split"]): r["count"] for r in out.groupBy("label", "split").count().collect()}
+    n_true = sum(1 for r in rows if r[1])
+    n_false = len(rows) - n_true
+    assert counts[(True, "test")] == int(0.2 * n_true + 0.5) and counts[(False, "test")] == int(0.2 * n_false + 0.5)
+    assert sum(counts.values()) == len(rows)
+    assert out.where("x = 1").count() == 2500
+
+
+def test_expand_counts_spreads_large_counts(spark):
+    df = spark.createDataFrame([("a", 7), ("b", 250001), ("c", 0)], "v string, n bigint")
+    got = {r["v"]: r["count"] for r in P.expand_counts(df, "n", chunk=100000).groupBy("v").count().collect()}
+    assert got == {"a": 7, "b": 250001}
