@@ -490,7 +490,9 @@ def stratified_split(
     order = [F.col("_h")] + [F.col(_q(c)).asc_nulls_first() for c in cols]
     wb = Window.partitionBy(label, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = ranked_in.withColumn("_before", F.coalesce(F.sum("_n").over(wb), F.lit(0)))
-    placed = within.join(F.broadcast(offsets), [label, "_b"])
+    # The offsets table has one row per (label value, bucket); adaptive execution broadcasts
+    # it when it is small at run time.
+    placed = within.join(offsets, [label, "_b"])
     n_test = F.floor(F.col("_total") * F.lit(test_fraction) + F.lit(0.5))
     start = F.col("_off") + F.col("_before")
     tests = F.least(F.greatest(n_test - start, F.lit(0)), F.col("_n"))
