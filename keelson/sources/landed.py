@@ -43,10 +43,10 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) ->
     file, so each file is read whole by one task (``wholetext``) and split there; this
     suits many small landed files rather than a few huge ones.
     """
-    reader = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(root).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+    files = reader.text(root, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     base = root.rstrip("/") + "/"
     rel = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:", ""), "^" + _regex_quote(base.replace("file:", "")), "")
     lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n", -1)
