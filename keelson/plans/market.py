@@ -393,3 +393,85 @@ SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, file_tm, bid_pr, bid_
        rec_type, trade_pr
 FROM ({CORRECTED_EVENTS_SQL})
 """
+
+_INT_TEXT = "'^[+-]?[0-9]+$'"
+_DEC_TEXT = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
+_DATE_TEXT = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"
+_TS_TEXT = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?$'"
+
+# Feed parsing stated in DuckDB: CSV fields by position, JSON values as text, then strict
+# typing; anything incomplete or unreadable is quarantined as B with its raw line.
+MARKET_INGEST_SQL = f"""
+WITH l AS (
+  SELECT file_path, line FROM landed_lines WHERE starts_with(file_path, 'exchange/')
+),
+c AS (
+  SELECT line, string_split(line, ',') AS f, len(string_split(line, ',')) AS n FROM l WHERE ends_with(file_path, '.csv')
+),
+ct AS (
+  SELECT line, f[3] AS rec, f[1] AS trade_dt, f[2] AS symbol, f[4] AS exchange, f[5] AS event_tm, f[6] AS seq,
+         f[7] AS arrival, CASE WHEN f[3] = 'T' THEN f[8] END AS trade_pr,
+         CASE WHEN f[3] = 'Q' THEN f[8] END AS bid_pr, CASE WHEN f[3] = 'Q' THEN f[9] END AS bid_size,
+         CASE WHEN f[3] = 'Q' THEN f[10] END AS ask_pr, CASE WHEN f[3] = 'Q' THEN f[11] END AS ask_size,
+         coalesce((f[3] = 'T' AND n >= 8) OR (f[3] = 'Q' AND n >= 11), false) AS complete
+  FROM c
+),
+j AS (
+  SELECT line, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN json_keys(line) END AS k
+  FROM l WHERE ends_with(file_path, '.json')
+),
+jt AS (
+  SELECT line, json_extract_string(line, '$.event_type') AS rec,
+         json_extract_string(line, '$.trade_dt') AS trade_dt, json_extract_string(line, '$.symbol') AS symbol,
+         json_extract_string(line, '$.exchange') AS exchange, json_extract_string(line, '$.event_tm') AS event_tm,
+         json_extract_string(line, '$.event_seq_nb') AS seq, json_extract_string(line, '$.file_tm') AS arrival,
+         CASE WHEN json_extract_string(line, '$.event_type') = 'T' THEN json_extract_string(line, '$.price') END AS trade_pr,
+         CASE WHEN json_extract_string(line, '$.event_type') = 'Q' THEN json_extract_string(line, '$.bid_pr') END AS bid_pr,
+         CASE WHEN json_extract_string(line, '$.event_type') = 'Q' THEN json_extract_string(line, '$.bid_size') END AS bid_size,
+         CASE WHEN json_extract_string(line, '$.event_type') = 'Q' THEN json_extract_string(line, '$.ask_pr') END AS ask_pr,
+         CASE WHEN json_extract_string(line, '$.event_type') = 'Q' THEN json_extract_string(line, '$.ask_size') END AS ask_size,
+         coalesce(k IS NOT NULL AND (
+           (json_extract_string(line, '$.event_type') = 'T' AND list_has_all(k, ['trade_dt', 'symbol', 'exchange', 'event_tm',
+             'event_seq_nb', 'file_tm', 'price'])) OR
+           (json_extract_string(line, '$.event_type') = 'Q' AND list_has_all(k, ['trade_dt', 'symbol', 'exchange', 'event_tm',
+             'event_seq_nb', 'file_tm', 'bid_pr', 'bid_size', 'ask_pr', 'ask_size']))), false) AS complete
+  FROM j
+),
+other AS (
+  SELECT line, NULL AS rec, NULL AS trade_dt, NULL AS symbol, NULL AS exchange, NULL AS event_tm, NULL AS seq,
+         NULL AS arrival, NULL AS trade_pr, NULL AS bid_pr, NULL AS bid_size, NULL AS ask_pr, NULL AS ask_size,
+         false AS complete
+  FROM l WHERE NOT ends_with(file_path, '.csv') AND NOT ends_with(file_path, '.json')
+),
+u AS (SELECT * FROM ct UNION ALL SELECT * FROM jt UNION ALL SELECT * FROM other),
+t AS (
+  SELECT *,
+    CASE WHEN regexp_matches(trade_dt, {_DATE_TEXT}) THEN try_cast(trade_dt AS DATE) END AS d_dt,
+    CASE WHEN regexp_matches(event_tm, {_TS_TEXT}) THEN try_cast(event_tm AS TIMESTAMP) END AS d_tm,
+    CASE WHEN regexp_matches(seq, {_INT_TEXT}) THEN try_cast(seq AS BIGINT) END AS d_seq,
+    CASE WHEN regexp_matches(arrival, {_TS_TEXT}) THEN try_cast(arrival AS TIMESTAMP) END AS d_arr,
+    CASE WHEN regexp_matches(trade_pr, {_DEC_TEXT}) THEN try_cast(trade_pr AS DECIMAL(10,2)) END AS d_pr,
+    CASE WHEN regexp_matches(bid_pr, {_DEC_TEXT}) THEN try_cast(bid_pr AS DECIMAL(10,2)) END AS d_bid,
+    CASE WHEN regexp_matches(bid_size, {_INT_TEXT}) THEN try_cast(bid_size AS INTEGER) END AS d_bsz,
+    CASE WHEN regexp_matches(ask_pr, {_DEC_TEXT}) THEN try_cast(ask_pr AS DECIMAL(10,2)) END AS d_ask,
+    CASE WHEN regexp_matches(ask_size, {_INT_TEXT}) THEN try_cast(ask_size AS INTEGER) END AS d_asz
+  FROM u
+),
+v AS (
+  SELECT *, coalesce(complete AND rec IN ('T', 'Q')
+    AND (trade_dt IS NULL OR d_dt IS NOT NULL) AND (event_tm IS NULL OR d_tm IS NOT NULL)
+    AND (seq IS NULL OR d_seq IS NOT NULL) AND (arrival IS NULL OR d_arr IS NOT NULL)
+    AND (trade_pr IS NULL OR d_pr IS NOT NULL) AND (bid_pr IS NULL OR d_bid IS NOT NULL)
+    AND (bid_size IS NULL OR d_bsz IS NOT NULL) AND (ask_pr IS NULL OR d_ask IS NOT NULL)
+    AND (ask_size IS NULL OR d_asz IS NOT NULL), false) AS ok
+  FROM t
+)
+SELECT CASE WHEN ok THEN d_dt END AS trade_dt, CASE WHEN ok THEN rec ELSE 'B' END AS rec_type,
+       CASE WHEN ok THEN symbol END AS symbol, CASE WHEN ok THEN exchange END AS exchange,
+       CASE WHEN ok THEN d_tm END AS event_tm, CASE WHEN ok THEN d_seq END AS event_seq_nb,
+       CASE WHEN ok THEN d_arr END AS arrival_tm, CASE WHEN ok THEN d_pr END AS trade_pr,
+       CASE WHEN ok THEN d_bid END AS bid_pr, CASE WHEN ok THEN d_bsz END AS bid_size,
+       CASE WHEN ok THEN d_ask END AS ask_pr, CASE WHEN ok THEN d_asz END AS ask_size,
+       CASE WHEN ok THEN rec ELSE 'B' END AS partition, CASE WHEN NOT ok THEN line END AS raw_line
+FROM v
+"""
