@@ -164,14 +164,25 @@ def quote_analytics(
     """Each corrected quote with its last trade, that trade's moving average and the bid
     and ask movement from the prior business day's close.
 
-    Trades and quotes of one (trade_dt, symbol, exchange) are ordered by event_tm, trades
-    before quotes at the same time, then event_seq_nb. The last trade at or before a quote
-    is a running "last" over that order (an as-of join); both trade values travel in one
-    struct so they always come from the same trade. A missing close counts as 0 unless
-    ``missing_close_as_zero`` is False.
+    Composes the moving average over corrected trades, the as-of join of quotes to those
+    trades, and the left join to the prior day's closes. A missing close counts as 0
+    unless ``missing_close_as_zero`` is False.
     """
     trades = trade_moving_average(corrected_trades(corrected), width_minutes, bucket_minutes)
-    quotes = corrected_quotes(corrected)
+    with_last = quotes_asof_trade(corrected_quotes(corrected), trades, bucket_minutes)
+    return quotes_with_prior_close(with_last, prior_day_close(corrected), missing_close_as_zero)
+
+
+def quotes_asof_trade(quotes: DataFrame, trades: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Backward as-of join: each quote with ``last_trade_pr`` and ``last_mov_avg_pr`` of
+    the latest trade at or before it in the same (trade_dt, symbol, exchange).
+
+    Trades and quotes are merged into one timeline ordered by event_tm, trades before
+    quotes at the same time, then event_seq_nb; the last trade is a running "last" over
+    that order. Both trade values travel in one struct so they always come from the same
+    trade. The timeline is split by time bucket with a carry-in per bucket, so a busy
+    symbol-day is spread over many tasks and no quote is paired with more than one trade.
+    """
     keys = ["trade_dt", "symbol", "exchange"]
     trade_rows = trades.select(
         *keys,
@@ -199,9 +210,8 @@ def quote_analytics(
         F.lit(None).cast("decimal(10,2)").alias("trade_pr"),
         F.lit(None).cast("double").alias("mov_avg_pr"),
     )
-    timeline = trade_rows.unionByName(quote_rows)
     with_last = running_last(
-        timeline,
+        trade_rows.unionByName(quote_rows),
         keys,
         "event_tm",
         ["event_tm", "_kind", "event_seq_nb"],
@@ -211,10 +221,7 @@ def quote_analytics(
         "_last",
         bucket_minutes,
     ).where(F.col("_kind") == 1)
-    closes = prior_day_close(corrected)
-    joined = with_last.join(closes.select(*keys, "close_pr"), keys, "left")
-    close = F.coalesce(F.col("close_pr"), F.lit(0).cast("decimal(10,2)")) if missing_close_as_zero else F.col("close_pr")
-    return joined.select(
+    return with_last.select(
         *keys,
         "event_tm",
         "event_seq_nb",
@@ -225,8 +232,20 @@ def quote_analytics(
         "ask_size",
         F.col("_last.trade_pr").alias("last_trade_pr"),
         F.col("_last.mov_avg_pr").alias("last_mov_avg_pr"),
-        (F.col("bid_pr") - close).cast("decimal(11,2)").alias("bid_pr_mv"),
-        (F.col("ask_pr") - close).cast("decimal(11,2)").alias("ask_pr_mv"),
+    )
+
+
+def quotes_with_prior_close(quotes: DataFrame, closes: DataFrame, missing_close_as_zero: bool = True) -> DataFrame:
+    """Left join of quotes to the prior day's closes on (trade_dt, symbol, exchange),
+    adding ``bid_pr_mv`` and ``ask_pr_mv``; the closes table is one row per key and its
+    join strategy is left to adaptive execution."""
+    keys = ["trade_dt", "symbol", "exchange"]
+    joined = quotes.join(closes.select(*keys, "close_pr"), keys, "left")
+    close = F.col("close_pr")
+    return joined.select(
+        *quotes.columns,
+        quote_price_movement(F.col("bid_pr"), close, missing_close_as_zero).cast("decimal(11,2)").alias("bid_pr_mv"),
+        quote_price_movement(F.col("ask_pr"), close, missing_close_as_zero).cast("decimal(11,2)").alias("ask_pr_mv"),
     )
 
 
@@ -239,7 +258,7 @@ def quote_trade_timeline(quotes: DataFrame, trades: DataFrame) -> DataFrame:
 
 def quote_price_movement(price: Column, close: Column, missing_close_as_zero: bool = True) -> Column:
     """Price minus the prior close, the close taken as 0 when missing (unless disabled)."""
-    c = F.coalesce(close, F.lit(0)) if missing_close_as_zero else close
+    c = F.coalesce(close, F.lit(0).cast("decimal(10,2)")) if missing_close_as_zero else close
     return price - c
 
 

@@ -223,6 +223,18 @@ def test_question_activity_groups_months_across_years(spark):
     assert A.answers_per_month(posts).count() == 2
 
 
+def test_question_activity_sorted_orders_by_question_then_month(spark):
+    # Posts made up for the test: two questions answered in several months.
+    rows = [(1, "question", None, ts("2018-05-01 00:00:00"), "Q1"), (2, "question", None, ts("2018-06-01 00:00:00"), "Q2"),
+            (3, "answer", 2, ts("2019-03-05 00:00:00"), None), (4, "answer", 1, ts("2019-11-07 00:00:00"), None),
+            (5, "answer", 2, ts("2019-01-05 00:00:00"), None), (6, "answer", 1, ts("2020-02-07 00:00:00"), None),
+            (7, "answer", 1, ts("2021-02-09 00:00:00"), None)]
+    posts = spark.createDataFrame(rows, "post_id bigint, post_type string, parent_id bigint, "
+                                  "creation_date timestamp_ntz, title string")
+    got = [(r["question_id"], r["month"], r["cnt"]) for r in A.question_activity_sorted(A.question_activity(posts)).collect()]
+    assert got == [(1, 2, 2), (1, 11, 1), (2, 1, 1), (2, 3, 1)]
+
+
 def test_quality_report_example(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
     got = {r["column_name"]: tuple(r)[1:] for r in P.quality_report(df).collect()}
