@@ -5,19 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are broadcast explicitly; above it the
-# planner decides (adaptive execution still broadcasts what turns out small at run time).
+# Dimension tables are broadcast explicitly only when they have at most this many rows
+# and their rows, written as JSON text, take at most this many bytes; otherwise the planner
+# decides (adaptive execution still broadcasts what turns out small at run time).
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
+def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows taking at most ``byte_limit`` bytes.
+
+    One aggregate over at most ``limit + 1`` rows gives both the row count and the size
+    of the rows as JSON text (a stand-in for their in-memory size), so the check never
+    reads more than the bound it tests.
+    """
+    sizes = (
+        df.limit(limit + 1)
+        .select(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))).alias("_bytes"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_bytes"), F.lit(0)).alias("bytes"))
+        .first()
+    )
+    return sizes["rows"] <= limit and sizes["bytes"] <= byte_limit
 
 
 def join_dimension(
-    fact: DataFrame, dim: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT
+    fact: DataFrame,
+    dim: DataFrame,
+    on,
+    how: str = "inner",
+    limit: int = BROADCAST_ROW_LIMIT,
+    byte_limit: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension if its size is checked small."""
-    side = F.broadcast(dim) if bounded_rows(dim, limit) else dim
+    side = F.broadcast(dim) if bounded_rows(dim, limit, byte_limit) else dim
     return fact.join(side, on, how)

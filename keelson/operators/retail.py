@@ -1,7 +1,8 @@
 """Grocery and pet-food order operators.
 
 Dimension tables (aisles, departments) are joined with ``join_dimension``, which
-broadcasts them only below a checked row bound and otherwise leaves the choice to Spark.
+broadcasts them only below a checked row and byte bound and otherwise leaves the choice
+to Spark.
 Order lines are the large side; popular products are handled by map-side partial
 aggregation and adaptive skew-join splitting rather than by a single hot task.
 """
