@@ -44,3 +44,21 @@ def test_market_windows_are_bucketed(spark, sf001):
     corrected = M.corrected_events(market.market_events(spark, sf001))
     text = plan_text(M.quote_analytics(corrected))
     assert "_bk" in text and "_b" in text
+
+
+def test_quote_analytics_shuffles_the_moving_average_once(spark, sf001):
+    """Over stored corrections, the as-of join and its per-bucket carry table both read the
+    trades with their moving average; the shuffle behind that window must run once and be
+    reused."""
+    from keelson.operators import market as M
+    from keelson.session import fresh_path
+
+    stored = fresh_path(spark, "plan_test_corrected")
+    market.end_of_day_load(market.market_events(spark, sf001), stored)
+    df = M.quote_analytics(market.read_corrected(spark, stored))
+    df.collect()
+    final_plan = plan_text(df).split("== Initial Plan ==")[0]
+    bucket_lines = [line for line in final_plan.splitlines() if "_bk" in line]
+    reused = [line for line in bucket_lines if "ReusedExchange" in line]
+    shuffles = [line for line in bucket_lines if "Exchange hashpartitioning(" in line and line not in reused]
+    assert len(shuffles) == 1 and len(reused) == 1
