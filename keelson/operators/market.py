@@ -235,6 +235,65 @@ def quotes_asof_trade(quotes: DataFrame, trades: DataFrame, bucket_minutes: int
     )
 
 
+def trades_asof_quote(trades: DataFrame, quotes: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Backward as-of join the other way round: each trade with the latest quote at or
+    before it in the same (trade_dt, symbol, exchange).
+
+    "Latest" is the greatest (event_tm, event_seq_nb), a NULL sequence lowest; a quote at
+    the trade's own instant counts. Keys and times must be known on both sides (NULLs never
+    match), and trades with no such quote are left out. One row per trade, never one per
+    (trade, quote) pair: the quote travels as a running last value over the merged,
+    time-bucketed timeline, so a busy symbol-day is spread over many tasks.
+    """
+    keys = ["trade_dt", "symbol", "exchange"]
+    known = F.col("event_tm").isNotNull()
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    quote_rows = quotes.where(known).select(
+        *keys,
+        "event_tm",
+        "event_seq_nb",
+        F.lit(0).alias("_kind"),
+        F.lit(None).cast("decimal(10,2)").alias("trade_pr"),
+        F.col("event_tm").alias("quote_tm"),
+        F.col("event_seq_nb").alias("quote_seq_nb"),
+        "bid_pr",
+        "ask_pr",
+    )
+    trade_rows = trades.where(known).select(
+        *keys,
+        "event_tm",
+        "event_seq_nb",
+        F.lit(1).alias("_kind"),
+        "trade_pr",
+        F.lit(None).cast("timestamp_ntz").alias("quote_tm"),
+        F.lit(None).cast("bigint").alias("quote_seq_nb"),
+        F.lit(None).cast("decimal(10,2)").alias("bid_pr"),
+        F.lit(None).cast("decimal(10,2)").alias("ask_pr"),
+    )
+    with_quote = running_last(
+        quote_rows.unionByName(trade_rows),
+        keys,
+        "event_tm",
+        ["event_tm", "_kind", "event_seq_nb"],
+        "event_seq_nb",
+        F.col("_kind") == 0,
+        ["quote_tm", "quote_seq_nb", "bid_pr", "ask_pr"],
+        "_q",
+        bucket_minutes,
+    ).where((F.col("_kind") == 1) & F.col("_q").isNotNull())
+    return with_quote.select(
+        *keys,
+        F.col("event_tm").alias("trade_tm"),
+        F.col("event_seq_nb").alias("trade_seq_nb"),
+        "trade_pr",
+        F.col("_q.quote_tm").alias("quote_tm"),
+        F.col("_q.quote_seq_nb").alias("quote_seq_nb"),
+        F.col("_q.bid_pr").alias("bid_pr"),
+        F.col("_q.ask_pr").alias("ask_pr"),
+    )
+
+
 def quotes_with_prior_close(quotes: DataFrame, closes: DataFrame, missing_close_as_zero: bool = True) -> DataFrame:
     """Left join of quotes to the prior day's closes on (trade_dt, symbol, exchange),
     adding ``bid_pr_mv`` and ``ask_pr_mv``; the closes table is one row per key and its

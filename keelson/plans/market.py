@@ -149,6 +149,13 @@ def trade_moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trades_with_latest_quote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corrected trade with the latest corrected quote at or before it (same date,
+    symbol and exchange): the quote in force when the trade printed."""
+    corrected = M.corrected_events(market_events(spark, data_dir))
+    return M.trades_asof_quote(M.corrected_trades(corrected), M.corrected_quotes(corrected))
+
+
 # ---- quote analytics (flagship) ------------------------------------------------------
 
 
@@ -337,6 +344,20 @@ FROM j LEFT JOIN pc ON pc.trade_dt = j.trade_dt AND pc.symbol = j.symbol AND pc.
 WHERE j.kind = 1
 """
 
+# The bounded trade-to-quote as-of join stated as a brute-force pairing that keeps, per
+# trade, only the latest earlier quote.
+TRADES_WITH_LATEST_QUOTE_SQL = f"""
+WITH c AS ({CORRECTED_EVENTS_SQL}),
+k AS (SELECT * FROM c WHERE trade_dt IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL AND event_tm IS NOT NULL),
+t AS (SELECT * FROM k WHERE rec_type = 'T'),
+q AS (SELECT * FROM k WHERE rec_type = 'Q')
+SELECT t.trade_dt, t.symbol, t.exchange, t.event_tm AS trade_tm, t.event_seq_nb AS trade_seq_nb, t.trade_pr,
+       q.event_tm AS quote_tm, q.event_seq_nb AS quote_seq_nb, q.bid_pr, q.ask_pr
+FROM t JOIN q ON q.trade_dt = t.trade_dt AND q.symbol = t.symbol AND q.exchange = t.exchange AND q.event_tm <= t.event_tm
+QUALIFY row_number() OVER (PARTITION BY t.trade_dt, t.symbol, t.exchange, t.event_tm, t.event_seq_nb
+                           ORDER BY q.event_tm DESC, q.event_seq_nb DESC NULLS LAST) = 1
+"""
+
 DAILY_LOAD_SQL = """
 SELECT DISTINCT event_seq_nb AS trade_id, trade_dt AS trade_date, symbol, exchange, event_tm AS trade_time,
        trade_pr AS price, trade_size AS size

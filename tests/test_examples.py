@@ -56,6 +56,37 @@ def test_quote_analytics_example(spark):
         assert got[8] == (D("11.00"), 11.5, D("1.40"), D("1.60"))
 
 
+def test_trades_take_the_latest_earlier_quote(spark):
+    day = dt.date(2020, 8, 10)
+    arrive = ts("2020-08-10 20:00:00")
+
+    def q(seq, tm, bid, exch="X", sym="S"):
+        return ("Q", day, sym, exch, tm and ts(tm), seq, arrive, None, D(bid), 1, D(bid + 0.2), 1)
+
+    def t(seq, tm, pr, exch="X", sym="S"):
+        return ("T", day, sym, exch, tm and ts(tm), seq, arrive, D(pr), None, None, None, None)
+
+    rows = [
+        t(1, "2020-08-10 09:00:00", 10),  # before any quote: left out
+        q(2, "2020-08-10 09:30:00", 9.9),
+        q(None, "2020-08-10 09:45:00", 9.8),  # NULL sequence sorts below any number
+        q(3, "2020-08-10 09:45:00", 9.7),
+        t(4, "2020-08-10 09:45:00", 10.5),  # same instant as two quotes: takes seq 3
+        q(5, "2020-08-10 09:50:00", 9.6, exch="Y"),  # other exchange
+        t(6, "2020-08-10 12:50:00", 11),  # three hours later: quote carried across buckets
+        q(7, None, 9.5),  # unknown time: matches nothing
+        t(8, None, 12),
+        t(9, "2020-08-10 09:46:00", 13, sym=None),  # NULL symbol never matches
+        q(10, "2020-08-10 09:40:00", 9.4, sym=None),
+    ]
+    events = spark.createDataFrame(rows, EVENT_DDL)
+    corrected = M.corrected_events(events)
+    for bucket in (30, 60, 1440):
+        out = M.trades_asof_quote(M.corrected_trades(corrected), M.corrected_quotes(corrected), bucket)
+        got = {r["trade_seq_nb"]: (r["quote_seq_nb"], r["bid_pr"], r["exchange"]) for r in out.collect()}
+        assert got == {4: (3, D("9.70"), "X"), 6: (3, D("9.70"), "X")}
+
+
 def test_corrections_keep_newest_and_ties(spark):
     k = (dt.date(2024, 1, 2), "S", "X", ts("2024-01-02 10:00:00"), 1)
     k2 = (dt.date(2024, 1, 2), "S", "X", ts("2024-01-02 11:00:00"), 2)

@@ -25,6 +25,7 @@ def test_projection_is_pruned(spark, sf001):
     [
         market.trade_moving_average_job,
         market.prior_day_close_job,
+        market.trades_with_latest_quote_job,
         retail.top_product_purchases_job,
         retail.order_frequency_job,
         profiling.histogram_job,
