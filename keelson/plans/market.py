@@ -151,8 +151,14 @@ def trade_moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_with_latest_quote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corrected trade with the latest corrected quote at or before it (same date,
-    symbol and exchange): the quote in force when the trade printed."""
-    corrected = M.corrected_events(market_events(spark, data_dir))
+    symbol and exchange): the quote in force when the trade printed.
+
+    Corrections are stored once and the as-of join reads the stored trade and quote tables,
+    so its two reads of each side (timeline and per-bucket carry) are scans, not repeated
+    correction aggregates.
+    """
+    stored = fresh_path(spark, "latest_quote")
+    corrected = end_of_day_load(market_events(spark, data_dir), f"{stored}/corrected")
     return M.trades_asof_quote(M.corrected_trades(corrected), M.corrected_quotes(corrected))
 
 
