@@ -170,7 +170,20 @@ def quote_analytics(
     """
     trades = trade_moving_average(corrected_trades(corrected), width_minutes, bucket_minutes)
     with_last = quotes_asof_trade(corrected_quotes(corrected), trades, bucket_minutes)
-    return quotes_with_prior_close(with_last, prior_day_close(corrected), missing_close_as_zero)
+    # Each quote looks up the close of its own prior business day directly, which gives the
+    # same rows as joining to prior_day_close (every quote's key is one of its days) without
+    # a second scan of the quotes to list those days.
+    keys = ["trade_dt", "symbol", "exchange"]
+    closes = daily_close(corrected_trades(corrected)).withColumnRenamed("trade_dt", "_prior_dt")
+    keyed = with_last.withColumn("_prior_dt", previous_business_day(F.col("trade_dt")))
+    joined = keyed.join(closes, ["_prior_dt", "symbol", "exchange"], "left")
+    close = F.col("close_pr")
+    return joined.select(
+        *keys,
+        *[c for c in with_last.columns if c not in keys],
+        quote_price_movement(F.col("bid_pr"), close, missing_close_as_zero).cast("decimal(11,2)").alias("bid_pr_mv"),
+        quote_price_movement(F.col("ask_pr"), close, missing_close_as_zero).cast("decimal(11,2)").alias("ask_pr_mv"),
+    )
 
 
 def quotes_asof_trade(quotes: DataFrame, trades: DataFrame, bucket_minutes: int = 60) -> DataFrame:
