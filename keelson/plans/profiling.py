@@ -101,26 +101,31 @@ def clean_datasets(spark: SparkSession, data_dir: str, output_dir: str, datasets
     """Drop incomplete and duplicate rows of each dataset, write ``cleaned_<name>`` as headed
     CSV under ``output_dir`` and report sizes before and after.
 
-    Sizes come from one aggregate over rows grouped by all columns (the grouped rows are
-    the distinct rows; their copy counts add up to the input size). A dataset that is
-    missing or fails is reported as 'failed' and the others continue.
+    Rows are grouped by all columns once: the grouped rows are the distinct rows, and their
+    copy counts add up to the input size. The sizes are observed on that grouped data while
+    the complete ones are written, so each dataset is scanned and shuffled once. A dataset
+    that is missing or fails is reported as 'failed' and the others continue.
     """
+    from pyspark.sql import Observation
+
     report = []
     for name in datasets:
         try:
             df = read_table(spark, data_dir, name)
-            copies = P.row_copies(df, "_n")
             complete = None
             for c in df.columns:
                 cond = F.col(f"`{c}`").isNotNull()
                 complete = cond if complete is None else complete & cond
-            sizes = copies.agg(
+            sizes = Observation(f"clean_{name}")
+            copies = P.row_copies(df, "_n").observe(
+                sizes,
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("before"),
                 F.count_if(complete).cast("bigint").alias("after"),
-            ).first()
-            cleaned = P.drop_duplicate_rows(P.drop_incomplete(df))
+            )
+            cleaned = copies.where(complete).drop("_n")
             cleaned.write.mode("overwrite").option("header", "true").csv(f"{output_dir}/cleaned_{name}")
-            report.append((name, sizes["before"], len(df.columns), sizes["after"], len(df.columns), "ok"))
+            seen = sizes.get
+            report.append((name, seen["before"], len(df.columns), seen["after"], len(df.columns), "ok"))
         except Exception:
             report.append((name, None, None, None, None, "failed"))
     schema = "dataset string, rows_before bigint, columns_before int, rows_after bigint, columns_after int, status string"

@@ -86,3 +86,24 @@ def test_partition_sinks_replace_only_their_partitions(spark, tmp_path):
     out = str(tmp_path / "events")
     sink_by_record_type(events, out)
     assert {r["partition"]: r["rows"] for r in partition_audit(spark, out).collect()} == {"T": 2, "Q": 0, "B": 1}
+
+
+def test_clean_datasets_report_and_output(spark, odd, tmp_path):
+    """Sizes are observed during the cleaned write; they match DuckDB's counts on the odd
+    tables (NULLs and repeated rows), and the written CSV holds exactly the kept rows."""
+    from conftest import duck
+
+    from keelson.plans.profiling import clean_datasets
+
+    names = ["pet_orders", "bank_loans", "grocery_orders"]
+    report = {r["dataset"]: r for r in clean_datasets(spark, odd, str(tmp_path), names).collect()}
+    con = duck(odd)
+    for name in names:
+        cols = [c for c, in con.execute(f"SELECT column_name FROM (DESCRIBE {name})").fetchall()]
+        complete = " AND ".join(f'"{c}" IS NOT NULL' for c in cols)
+        before = con.execute(f"SELECT count(*) FROM {name}").fetchone()[0]
+        after = con.execute(f"SELECT count(*) FROM (SELECT DISTINCT * FROM {name} WHERE {complete})").fetchone()[0]
+        row = report[name]
+        assert (row["status"], row["rows_before"], row["rows_after"]) == ("ok", before, after)
+        written = spark.read.option("header", "true").csv(str(tmp_path / f"cleaned_{name}"))
+        assert written.count() == after and written.columns == cols
