@@ -211,18 +211,61 @@ def quote_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load(events: DataFrame, output_dir: str, dates: Iterable | None = None) -> tuple[DataFrame, dict, dict]:
     """Clean a day's sized trades, report quality before and after, store by trade date.
 
-    Returns (cleaned trades read back, report before cleaning, report after cleaning).
+    Returns (cleaned trades read back, report before cleaning, report after cleaning); a
+    report is {"total_rows", "null_counts" per column, "duplicate_rows"}, the after-report
+    covering the rows of this load. One grouping by all columns serves all three steps:
+    the grouped rows are the distinct rows with their copy counts, cleaning keeps those
+    with every '_id' column known, and both reports are observed on that data while the
+    cleaned rows are written.
     """
-    from keelson.operators.profiling import quality_summary
+    from pyspark.sql import Observation
+
+    from keelson.functions.columns import id_columns
+    from keelson.operators.profiling import row_copies
 
     trades = M.sized_trades(events)
     if dates is not None:
         trades = M._dates_filter(trades, dates, "trade_date")
-    before = quality_summary(trades)
-    cleaned = M.clean_trades(trades)
+    cols = trades.columns
+
+    def col(c):
+        return F.col(f"`{c}`")
+
+    seen_before, seen_after = Observation("daily_load_before"), Observation("daily_load_after")
+    copies = row_copies(trades, "_n").observe(
+        seen_before,
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+        *[
+            F.coalesce(F.sum(F.when(col(c).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias(f"n{i}")
+            for i, c in enumerate(cols)
+        ],
+    )
+    known_ids = F.lit(True)
+    for c in id_columns(trades):
+        known_ids = known_ids & col(c).isNotNull()
+    cleaned = (
+        copies.where(known_ids)
+        .drop("_n")
+        .observe(
+            seen_after,
+            F.count(F.lit(1)).cast("bigint").alias("total_rows"),
+            *[F.count_if(col(c).isNull()).cast("bigint").alias(f"n{i}") for i, c in enumerate(cols)],
+        )
+    )
     sink_replace_partitions(cleaned, output_dir, ["trade_date"])
-    stored = events.sparkSession.read.parquet(output_dir).select(*cleaned.columns)
-    after = quality_summary(stored)
+    b, a = seen_before.get, seen_after.get
+    before = {
+        "total_rows": b["total_rows"],
+        "null_counts": {c: b[f"n{i}"] for i, c in enumerate(cols)},
+        "duplicate_rows": b["total_rows"] - b["distinct_rows"],
+    }
+    after = {
+        "total_rows": a["total_rows"],
+        "null_counts": {c: a[f"n{i}"] for i, c in enumerate(cols)},
+        "duplicate_rows": 0,
+    }
+    stored = events.sparkSession.read.parquet(output_dir).select(*cols)
     return stored, before, after
 
 

@@ -107,3 +107,18 @@ def test_clean_datasets_report_and_output(spark, odd, tmp_path):
         assert (row["status"], row["rows_before"], row["rows_after"]) == ("ok", before, after)
         written = spark.read.option("header", "true").csv(str(tmp_path / f"cleaned_{name}"))
         assert written.count() == after and written.columns == cols
+
+
+def test_daily_load_reports_match_separate_quality_summaries(spark, odd, tmp_path):
+    """The reports observed during the write equal quality summaries computed on their own
+    from the raw and the cleaned trades (odd tables: NULL ids, repeated rows)."""
+    from keelson.operators import market as M
+    from keelson.operators.profiling import quality_summary
+    from keelson.plans import market
+
+    events = market.market_events(spark, odd)
+    stored, before, after = market.daily_load(events, str(tmp_path / "daily"))
+    trades = M.sized_trades(events)
+    assert before == quality_summary(trades)
+    assert after == quality_summary(M.clean_trades(trades))
+    assert stored.count() == after["total_rows"]
