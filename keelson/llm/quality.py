@@ -103,13 +103,13 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
 
 
-def order_rules(report: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejected documents per second, measured on a sample of the report."""
-    total = report.select("text").count()
+def order_rules(docs: DataFrame, text_col: str, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """The rules by rejected documents per second, measured on about ``sample_rows`` rows."""
+    total = docs.count()
     if total == 0 or not rules:
         return list(rules)
-    share = min(1.0, sample_rows / total)
-    sample = report.select("text", "words", *REPORT).sample(share, seed=7).limit(sample_rows).persist()
+    chosen = docs.select(text_col).sample(min(1.0, sample_rows / total), seed=7)
+    sample = quality_report(chosen, text_col).select("text", "words", *REPORT).persist()
     sample.count()
 
     def worth(rule: Rule) -> float:
@@ -137,7 +137,7 @@ def judge_quality(
         F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
     )
     rejected = F.lit(False)
-    for rule in reversed(order_rules(report, default_rules() if rules is None else rules, sample_rows)):
+    for rule in reversed(order_rules(docs, text_col, default_rules() if rules is None else rules, sample_rows)):
         rejected = F.when(F.coalesce(rule.rejects, F.lit(False)), F.lit(True)).otherwise(rejected)
     added = [*REPORT, "base_failed", "kept"]
     own = [F.col("doc")[c].alias(c) for c in docs.columns if c not in added]
