@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.chunk_dedup import dedup_passages
 from keelson.llm.line_dedup import dedup_lines
 from keelson.llm.mixing import plan_mix
 from keelson.llm.packing import pack_documents
+from keelson.llm.pii import KINDS, find_personal_data
 from keelson.llm.quality import judge_quality
 from keelson.llm.simhash import near_duplicate_groups
-from keelson.session import read_table
+from keelson.llm.token_files import read_token_files, write_token_files
+from keelson.session import fresh_path, read_table
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -51,3 +54,35 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def passage_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without later copies of repeated passages."""
+    return dedup_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def token_files_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files and return what the files say of each."""
+    folder = fresh_path(spark, "tokens")
+    name = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
+    files = write_token_files(read_table(spark, data_dir, "documents"), name, folder)
+    return read_token_files(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: pattern matches per kind, and all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def rank(span: Column) -> Column:
+        return F.struct(F.array_position(F.lit(KINDS), span["kind"]).alias("rank"), span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    every = F.sort_array(F.transform(F.concat("base", "added"), rank))
+    return found.select(
+        "doc_id", *map(number, KINDS), F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(every).alias("spans"), F.size("added").alias("n_added")
+    )
