@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.text import stored
-from keelson.llm.tokens import PieceEncoder
+from keelson.llm.tokens import piece_encoder
 
 SEQUENCE_TOKENS = 4096
 WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
@@ -59,7 +59,7 @@ def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Ids per document, with its place among its source's tokens in the same part."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = piece_encoder(tokenizer_file)
         width = encoder.dtype.itemsize
         end = np.array([end_id], encoder.dtype).tobytes()
         part, given = TaskContext.get().partitionId(), {}

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.text import stored
-from keelson.llm.tokens import PieceEncoder
+from keelson.llm.tokens import piece_encoder
 
 END_ID = 2
 #: Stands for a NULL document id in an index file.
@@ -31,7 +31,7 @@ READ_IDS = 1 << 22
 def _write_files(batches: Iterator[pa.RecordBatch], tokenizer_file: str, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Write one pair of files from sorted documents. Files appear under their names when whole."""
     store, root = fs.FileSystem.from_uri(folder)
-    encoder = PieceEncoder(tokenizer_file)
+    encoder = piece_encoder(tokenizer_file)
     end = np.array([end_id], encoder.dtype).tobytes()
     name = f"{root}/tokens-{TaskContext.get().partitionId():06d}"
     draft = f"{name}.{uuid.uuid4().hex}"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,13 +19,16 @@ class PieceEncoder:
     A text is cut before each space that follows a visible character. Tokenizers that
     split text at white space before merging never join characters across such a cut, so
     the ids of the pieces, put together, are those of the whole text. Words repeat, and
-    most pieces are found in memory; it is emptied when it holds ``most_pieces``.
+    most pieces are found in memory. When it holds ``most_pieces``, those that were not
+    used since it was last full are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str, most_pieces: int = 400_000):
+    def __init__(self, tokenizer_file: str, most_pieces: int = 250_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core already runs a task
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._most = most_pieces
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
@@ -41,11 +45,19 @@ class PieceEncoder:
             return b"".join([known[p] for p in pieces])
         except KeyError:
             if len(known) > self._most:
-                known.clear()
-            self._learn({p for p in pieces if p not in known})
-            return b"".join([known[p] for p in pieces])
-
-    def _learn(self, pieces: Iterable[str]) -> None:
-        pieces = list(pieces)
+                self._older, self._known = known, {}
+            self._learn({p for p in pieces if p not in self._known})
+            return b"".join([self._known[p] for p in pieces])
+
+    def _learn(self, pieces: set[str]) -> None:
+        seen = {p: self._older[p] for p in pieces if p in self._older}
+        self._known.update(seen)
+        pieces = [p for p in pieces if p not in seen]
         for piece, found in zip(pieces, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
             self._known[piece] = np.array(found.ids, self.dtype).tobytes()
+
+
+@lru_cache(maxsize=2)
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """The encoder of a file, kept for the tasks that the same worker process runs later."""
+    return PieceEncoder(tokenizer_file)
