@@ -38,15 +38,17 @@ def _as_dates(holidays: Iterable) -> list[dt.date]:
 def previous_trading_day(day: Column, holidays: Iterable = ()) -> Column:
     """The latest weekday strictly before ``day`` that is not in ``holidays``.
 
-    Stepping back one business day at a time, each step can land on a holiday only as many
-    times as there are holidays, so ``len(holidays)`` extra steps give the exact answer; the
-    whole computation stays a column expression, with no calendar table or join.
+    The open day before each holiday is worked out once; the column looks up the previous
+    business day among the holidays, so its size grows with their number only.
     """
-    hol = _as_dates(holidays)
+    closed = set(_as_dates(holidays))
     result = previous_business_day(day)
-    if not hol:
+    if not closed:
         return result
-    hol_lits = [F.lit(h) for h in hol]
-    for _ in range(len(hol)):
-        result = F.when(result.isin(*hol_lits), previous_business_day(result)).otherwise(result)
-    return result
+    entries = []
+    for holiday in sorted(closed):
+        open_day = holiday
+        while open_day in closed or open_day.weekday() > 4:
+            open_day -= dt.timedelta(days=1)
+        entries += [F.lit(holiday), F.lit(open_day)]
+    return F.coalesce(F.try_element_at(F.create_map(*entries), result), result)

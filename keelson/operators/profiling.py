@@ -412,7 +412,7 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     syy = F.col("qb") - F.col("sb") * F.col("sb") / n
     sxy = F.col("pab") - F.col("sa") * F.col("sb") / n
     tiny = F.lit(1e-12)
-    ok = (n >= 2) & (sxx > tiny * F.greatest(F.col("qa"), F.lit(1.0))) & (syy > tiny * F.greatest(F.col("qb"), F.lit(1.0)))
+    ok = (n >= 2) & (sxx > tiny * F.col("qa")) & (syy > tiny * F.col("qb"))
     r = F.when(ok, F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)))
     return out.select("col_a", "col_b", r.cast("double").alias("r"))
 
@@ -453,7 +453,7 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFr
     chunks = big.select(
         "*", F.explode(F.sequence(F.lit(0), F.ceil(n / F.lit(chunk)).cast("bigint") - 1)).alias("_chunk")
     ).withColumn("_size", F.least(F.lit(chunk), n - F.col("_chunk") * chunk).cast("int"))
-    spread = chunks.repartition(F.col("_chunk")).select("*", F.explode(F.array_repeat(F.lit(0), F.col("_size"))).alias("_r"))
+    spread = chunks.repartition("_chunk", *[F.col(_q(c)) for c in df.columns]).select("*", F.explode(F.array_repeat(F.lit(0), F.col("_size"))).alias("_r"))
     cols = [c for c in df.columns if c != count_col]
     return small.select(*[F.col(_q(c)) for c in cols]).unionByName(spread.select(*[F.col(_q(c)) for c in cols]))
 

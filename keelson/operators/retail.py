@@ -1,8 +1,7 @@
 """Grocery and pet-food order operators.
 
-Dimension tables (aisles, departments) are joined with ``join_dimension``, which
-broadcasts them only below a checked row and byte bound and otherwise leaves the choice
-to Spark.
+Joins with dimension tables (aisles, departments, products) leave the choice of a
+broadcast to Spark, which knows their sizes when the query runs.
 Order lines are the large side; popular products are handled by map-side partial
 aggregation and adaptive skew-join splitting rather than by a single hot task.
 """
@@ -12,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.joins import join_dimension
-
 LINE_COLUMNS = [
     "order_id",
     "user_id",
@@ -37,20 +34,19 @@ def products_in_aisle(products: DataFrame, aisle_id: int = 40) -> DataFrame:
 
 def product_catalog(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
     """Products with aisle and department names; unknown or NULL ids drop out."""
-    out = join_dimension(products, aisles.select("aisle_id", "aisle"), "aisle_id")
-    out = join_dimension(out, departments.select("department_id", "department"), "department_id")
+    out = products.join(aisles.select("aisle_id", "aisle"), "aisle_id")
+    out = out.join(departments.select("department_id", "department"), "department_id")
     return out.select("product_id", "product_name", "aisle_id", "aisle", "department_id", "department")
 
 
 def order_lines_of(orders: DataFrame, lines: DataFrame, products: DataFrame, eval_set: str) -> DataFrame:
     """Lines of orders in one eval set, with the order's user and the product's name.
 
-    Orders are filtered before the join so only one eval set is shuffled; repeated line
-    rows stay repeated.
+    Products are joined first, so where they are few only their lines meet the orders;
+    orders are filtered to the eval set before. Repeated line rows stay repeated.
     """
     picked = orders.where(F.col("eval_set") == eval_set).select("order_id", "user_id")
-    joined = lines.join(picked, "order_id")
-    joined = join_dimension(joined, products.select("product_id", "product_name"), "product_id")
+    joined = lines.join(products.select("product_id", "product_name"), "product_id").join(picked, "order_id")
     return joined.select(*LINE_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from keelson.functions.dates import previous_business_day, previous_trading_day
 from keelson.operators import market as M
 from keelson.session import fresh_path, read_table
 from keelson.sources.feeds import EVENT_SCHEMA, parse_feed_lines
-from keelson.sources.files import partition_audit, sink_by_record_type, sink_replace_partitions
+from keelson.sources.files import clear_partitions, partition_audit, sink_by_record_type, sink_replace_partitions
 from keelson.sources.landed import landed_lines
 
 EOD_COLUMNS = [
@@ -55,7 +55,9 @@ def market_ingest(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFra
 
 def market_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = landed_lines(spark, data_dir, "exchange/")
-    events, _ = market_ingest(lines, fresh_path(spark, "market_ingest"))
+    folder = fresh_path(spark, "market_ingest")
+    events, counts = market_ingest(lines, f"{folder}/events")
+    counts.write.parquet(f"{folder}/counts")
     return events
 
 
@@ -79,6 +81,9 @@ def end_of_day_load(events: DataFrame, output_dir: str, dates: Iterable | None =
     scanned and shuffled once.
     """
     corrected = M.corrected_events(events, dates)
+    if dates is not None:
+        dates = list(dates)
+        clear_partitions(corrected, output_dir, [{"rec_type": r, "trade_dt": d} for r in ("T", "Q") for d in dates])
     sink_replace_partitions(corrected, output_dir, ["rec_type", "trade_dt"])
     return read_corrected(events.sparkSession, output_dir, dates)
 
@@ -187,8 +192,10 @@ def quote_analytics(
     result = M.quote_analytics(corrected)
     if wanted is not None:
         result = M._dates_filter(result, wanted)
+        clear_partitions(result, output_dir, [{"trade_dt": d} for d in wanted])
     sink_replace_partitions(result, output_dir, ["trade_dt"])
-    return spark.read.parquet(output_dir).select(*result.columns)
+    stored = spark.read.parquet(output_dir).select(*result.columns)
+    return stored if wanted is None else M._dates_filter(stored, wanted)
 
 
 def _prev_weekday(d):
@@ -225,6 +232,7 @@ def daily_load(events: DataFrame, output_dir: str, dates: Iterable | None = None
 
     trades = M.sized_trades(events)
     if dates is not None:
+        dates = list(dates)
         trades = M._dates_filter(trades, dates, "trade_date")
     cols = trades.columns
 
@@ -253,6 +261,8 @@ def daily_load(events: DataFrame, output_dir: str, dates: Iterable | None = None
             *[F.count_if(col(c).isNull()).cast("bigint").alias(f"n{i}") for i, c in enumerate(cols)],
         )
     )
+    if dates is not None:
+        clear_partitions(cleaned, output_dir, [{"trade_date": d} for d in dates])
     sink_replace_partitions(cleaned, output_dir, ["trade_date"])
     b, a = seen_before.get, seen_after.get
     before = {
@@ -266,6 +276,8 @@ def daily_load(events: DataFrame, output_dir: str, dates: Iterable | None = None
         "duplicate_rows": 0,
     }
     stored = events.sparkSession.read.parquet(output_dir).select(*cols)
+    if dates is not None:
+        stored = M._dates_filter(stored, dates, "trade_date")
     return stored, before, after
 
 

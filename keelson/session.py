@@ -47,7 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, configured by the cluster.
 
     The setting is read from the session. Only when it is unset (a local session) is a
-    fresh local folder made and registered, so that ``DataFrame.checkpoint`` works too.
+    fresh local folder made and registered, so that ``DataFrame.checkpoint`` works too; on
+    a cluster, where executors could not read it, an unset folder is an error.
     """
     root = spark.conf.get(_CHECKPOINT_CONF, None)
     if not root:
@@ -56,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.conf.get("spark.master", "local").split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="keelson-")
         spark.conf.set(_CHECKPOINT_CONF, root)
         try:

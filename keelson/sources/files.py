@@ -110,6 +110,17 @@ def sink_replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[s
     )
 
 
+def clear_partitions(df: DataFrame, path: str, partitions: Sequence[dict[str, object]]) -> None:
+    """Leave the given partitions of a table without rows, ahead of a load that may bring none.
+
+    Each is overwritten with no rows of ``df``'s other columns.
+    """
+    for values in partitions:
+        empty = df.sparkSession.createDataFrame([], df.drop(*values).schema)
+        folder = "/".join(f"{column}={value}" for column, value in values.items())
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{folder}")
+
+
 def sink_by_record_type(df: DataFrame, path: str, column: str = "partition") -> None:
     """Write one directory per record type in a single pass, replacing earlier output."""
     df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
@@ -142,8 +153,6 @@ def partition_audit(
 ) -> DataFrame:
     """Rows per expected partition value of a written table, 0 for a value with no rows."""
     expected = spark.createDataFrame([(v,) for v in values], f"{column} string")
-    try:
-        counts = spark.read.parquet(path).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    except Exception:
-        counts = spark.createDataFrame([], f"{column} string, rows bigint")
+    stored = spark.read.schema(f"{column} string").parquet(path)
+    counts = stored.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
     return expected.join(counts, column, "left").select(column, F.coalesce("rows", F.lit(0)).alias("rows"))

@@ -152,7 +152,7 @@ def parse_sale_lines(lines: DataFrame) -> DataFrame:
     """Third-party sale CSV lines (header on line 1 skipped, double-quote quoting) to the ten
     sale columns by position; unreadable values become NULL (dates must be yyyy-MM-dd)."""
     body = lines.where(F.col("line_no") > 1)
-    rec = F.from_csv(F.col("line"), SALE_TEXT_SCHEMA.simpleString(), {"quote": '"', "mode": "PERMISSIVE"})
+    rec = F.from_csv(F.col("line"), SALE_TEXT_SCHEMA.simpleString(), {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
     staged = body.select(rec.alias("r"))
     return staged.select(
         parse_long(F.col("r.ticket_id")).alias("ticket_id"),

@@ -36,12 +36,12 @@ def stream_landed_lines(spark: SparkSession, data_dir: str, prefix: str) -> Data
     return lines.where(F.col("file_path").startswith(prefix))
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a stream over all data available now, then stop. Restarting with the same
     ``checkpoint`` continues after the last committed batch, so a rerun adds nothing twice."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        query.awaitTermination(timeout_s)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()

@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.functions.parsing import parse_decimal
 from keelson.session import fresh_path
 from keelson.streaming.common import drain, stream_landed_lines
 
-# Message fields, all read as text so a number or a numeric string both work for amount.
-PAYMENT_TEXT_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in ["source", "target", "amount", "currency"]]
+# The amount is read as a decimal, exact for a number of any size and for a numeric string.
+PAYMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("target", T.StringType()),
+        T.StructField("amount", T.DecimalType(18, 2)),
+        T.StructField("currency", T.StringType()),
+    ]
 )
 
 OUTPUT_COLUMNS = ["file_path", "line_no", "source", "target", "amount", "currency", "topic"]
@@ -28,14 +32,14 @@ def parse_payments(lines: DataFrame) -> DataFrame:
     """Payment lines to (file_path, line_no, source, target, amount, currency, is_object).
 
     amount is the JSON number or numeric string as DECIMAL(18,2), otherwise NULL."""
-    msg = F.from_json(F.col("line"), PAYMENT_TEXT_SCHEMA)
+    msg = F.from_json(F.col("line"), PAYMENT_SCHEMA)
     is_object = F.json_object_keys(F.col("line")).isNotNull()
     return lines.select(
         "file_path",
         "line_no",
         F.when(is_object, msg["source"]).alias("source"),
         F.when(is_object, msg["target"]).alias("target"),
-        F.when(is_object, parse_decimal(msg["amount"], 18, 2)).alias("amount"),
+        F.when(is_object, msg["amount"]).alias("amount"),
         F.when(is_object, msg["currency"]).alias("currency"),
         is_object.alias("_is_object"),
     )

@@ -415,20 +415,3 @@ def test_expand_counts_spreads_large_counts(spark):
     df = spark.createDataFrame([("a", 7), ("b", 250001), ("c", 0)], "v string, n bigint")
     got = {r["v"]: r["count"] for r in P.expand_counts(df, "n", chunk=100000).groupBy("v").count().collect()}
     assert got == {"a": 7, "b": 250001}
-
-
-def test_dimension_broadcast_only_below_row_and_byte_bounds(spark):
-    from keelson.operators.joins import bounded_rows, join_dimension
-
-    dim = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k int, name string")
-    assert bounded_rows(dim, limit=50)
-    assert not bounded_rows(dim, limit=49)
-    assert not bounded_rows(dim, limit=50, byte_limit=1000)
-    assert bounded_rows(spark.createDataFrame([], "k int"), limit=0)
-    fact = spark.createDataFrame([(i % 60,) for i in range(200)], "k int")
-    small = join_dimension(fact, dim, "k")
-    large = join_dimension(fact, dim, "k", byte_limit=1000)
-    assert "broadcast" in small._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString()
-    assert sorted(small.collect()) == sorted(large.collect())
-    assert small.count() == sum(1 for i in range(200) if i % 60 < 50)
