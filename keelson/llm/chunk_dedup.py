@@ -128,6 +128,7 @@ def dedup_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                 rows.append((left, [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(rows, columns=["text", "deleted"])
 
-    result = keyed.join(chunks, same, "left").select("doc", cut("text", "chunks").alias("cut"))
+    whole = keyed.drop("text").join(chunks, same, "left")  # the text travels once, inside doc
+    result = whole.select("doc", cut("doc.text", "chunks").alias("cut"))
     own = [(F.col("cut.text") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns if c != "deleted"]
     return result.select(*own, F.col("cut.deleted").alias("deleted"))
