@@ -59,19 +59,21 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 batch["doc_id"].take(rows),
                 batch["text_hash"].take(rows),
                 pa.array(starts, pa.int32()),
-                pa.array(ends, pa.int32()),
+                pa.array(np.subtract(ends, starts), pa.int32()),
                 pa.array(np.array(digests, np.uint64).astype(np.int64)),
             ],
-            [*_DOC, "start", "end", "digest"],
+            [*_DOC, "start", "length", "digest"],
         )
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, start, end`` of chunks that occur at an earlier place."""
-    chunks = docs.select(*_DOC, "text").mapInArrow(_chunk_batches, "doc_id long, text_hash long, start int, end int, digest long")
+    chunks = docs.select(*_DOC, "text").mapInArrow(_chunk_batches, "doc_id long, text_hash long, start int, length int, digest long")
     place = F.struct(*_DOC, "start")
     first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return chunks.join(first.select("digest", "first"), "digest").where(place > F.col("first")).select(*_DOC, "start", "end")
+    return chunks.join(first.select("digest", "first"), "digest").where(place > F.col("first")).select(
+        *_DOC, "start", (F.col("start") + F.col("length")).alias("end")
+    )
 
 
 def delete_passages(text: str, chunks: list[tuple[int, int]], min_bytes: int) -> tuple[str, list[tuple[int, int]]]:
