@@ -70,8 +70,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, start, end`` of chunks that occur at an earlier place."""
     chunks = docs.select(*_DOC, "text").mapInArrow(_chunk_batches, "doc_id long, text_hash long, start int, length int, digest long")
     place = F.struct(*_DOC, "start")
-    first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return chunks.join(first.select("digest", "first"), "digest").where(place > F.col("first")).select(
+    first = chunks.groupBy("digest").agg(F.min(place).alias("first"))
+    return chunks.join(first, "digest").where(place > F.col("first")).select(
         *_DOC, "start", (F.col("start") + F.col("length")).alias("end")
     )
 
