@@ -11,6 +11,50 @@ from tokenizers import Tokenizer
 
 _GAP = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
+#: Latin letters end here in Unicode. What a tokenizer makes of them does not depend on their neighbours.
+_LATIN_END = 0x250
+
+
+class _Pieces(dict):
+    """Ids of pieces as bytes; those of a piece not seen before are worked out on first use.
+
+    The library spends most of its time on bringing a piece into the form that its model
+    reads. For words of Latin letters this form is put together from that of each letter,
+    as the tokenizer itself gave it, and the model is called directly.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.older: dict[str, bytes] = {}
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+        latin = [c for c in map(chr, range(_LATIN_END)) if c.isalpha()]
+        forms = {c: form[0] for c in latin if len(form := self._forms(c)) == 1}
+        space = self._forms(" a")[0].removesuffix(self._forms("a")[0])
+        self._letters = str.maketrans(forms | {" ": space})
+        self._word = re.compile(f"( ?[{''.join(forms)}]+)([.,:;!?]*)")
+        every = " " + "".join(forms)
+        if self._forms(every) != [every.translate(self._letters)]:
+            self._word = re.compile(r"(?!)")  # letters do change with their neighbours
+
+    def _forms(self, text: str) -> list[str]:
+        """What the model reads of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [form for form, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.older.get(piece)
+        if found is None:
+            word = self._word.fullmatch(piece)
+            if word is None:
+                ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+            elif word[2]:
+                return self.setdefault(piece, self[word[1]] + self[word[2]])
+            else:
+                ids = [token.id for token in self._model.tokenize(piece.translate(self._letters))]
+            found = b"".join([i.to_bytes(self.width, "little") for i in ids])
+        self[piece] = found
+        return found
 
 
 class PieceEncoder:
@@ -25,36 +69,25 @@ class PieceEncoder:
 
     def __init__(self, tokenizer_file: str, most_pieces: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core already runs a task
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.encode_special_tokens = True
+        self._known = _Pieces(tokenizer)
         self._most = most_pieces
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.dtype = np.dtype(f"<u{self._known.width}")
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned integers; none for NULL."""
         if not text:
             return b""
         known = self._known
+        if len(known) > self._most:
+            known.older = dict(known)
+            known.clear()
         if "\0" in text or _GAP.search(text):
             pieces = _CUT.split(text)
         else:
             pieces = text.replace(" ", "\0 ").split("\0")
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            if len(known) > self._most:
-                self._older, self._known = known, {}
-            self._learn({p for p in pieces if p not in self._known})
-            return b"".join([self._known[p] for p in pieces])
-
-    def _learn(self, pieces: set[str]) -> None:
-        seen = {p: self._older[p] for p in pieces if p in self._older}
-        self._known.update(seen)
-        pieces = [p for p in pieces if p not in seen]
-        for piece, found in zip(pieces, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self._known[piece] = np.array(found.ids, self.dtype).tobytes()
+        return b"".join([known[piece] for piece in pieces])
 
 
 @lru_cache(maxsize=2)
