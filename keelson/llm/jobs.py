@@ -24,8 +24,11 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mix takes from every document, beside its source's target."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"))
+    """Words that the mix takes from every document, beside its source's target.
+
+    A repeated row is listed as often as it occurs.
+    """
+    plan = plan_mix(read_table(spark, data_dir, "documents")).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     taken = F.col("size") * F.size("draws")
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "draws")
 

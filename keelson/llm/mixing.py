@@ -94,8 +94,8 @@ def plan_mix(
 ) -> DataFrame:
     """Which documents the mix takes, how often, and where each copy goes.
 
-    One row per distinct row of ``docs``: ``doc_id, row_hash, size, source_size, target``
-    and ``draws``, an array of ``(shard, place)``. Sources are ordered by code point, NULL
+    One row per distinct row of ``docs``: ``doc_id, row_hash, copies`` (how often the row
+    occurs), ``size, source_size, target`` and ``draws``, an array of ``(shard, place)``. Sources are ordered by code point, NULL
     last, and weigh ``weights`` in turn. Documents without words are never drawn. Repeated
     rows are drawn together. One row per source passes through the driver.
     """
@@ -103,7 +103,7 @@ def plan_mix(
     sized = (
         docs.select("doc_id", "source", F.xxhash64(*docs.columns).alias("row_hash"), word_count(F.col("text")).alias("size"))
         .groupBy("doc_id", "source", "row_hash", "size")
-        .agg((F.col("size") * F.count("*")).alias("weight"))
+        .agg(F.count("*").alias("copies"), (F.col("size") * F.count("*")).alias("weight"))
     )
     found = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("words")).collect()
     found.sort(key=lambda r: (r.source is None, r.source or ""))
@@ -161,7 +161,7 @@ def plan_mix(
     same = F.col("doc_id").eqNullSafe(F.col("drawn_id")) & (F.col("row_hash") == F.col("drawn_hash"))
     nothing = F.array().cast("array<struct<shard: bigint, place: int>>")
     return queue.join(draws, same, "left").select(
-        "doc_id", "row_hash", "size", "source_size", "target", F.coalesce("draws", nothing).alias("draws")
+        "doc_id", "row_hash", "copies", "size", "source_size", "target", F.coalesce("draws", nothing).alias("draws")
     )
 
 

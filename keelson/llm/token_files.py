@@ -115,5 +115,5 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
             for row in batch.to_pylist():
                 yield from _read_file(store, root, row["part"], row["width"], row["documents"], row["base"])
 
-    listed = files.select("part", "width", "documents", "base").repartition("part")
+    listed = files.select("part", "width", "documents", "base").repartition(max(1, files.count()), "part")  # about a task per file
     return listed.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

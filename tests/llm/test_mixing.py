@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from keelson.llm.jobs import mixing_job
 from keelson.llm.mixing import mix_sources, plan_mix, shard_quotas, source_targets
 
 SCHEMA = "doc_id long, source string, text string, size string"
@@ -48,3 +49,10 @@ def test_plan_and_mix(spark):
         want[r.doc_id] += len(r.draws) * (2 if r.doc_id == 5 else 1)
     assert Counter(r.doc_id for r in mixed.collect()) == +want
     assert plan_mix(table.limit(0)).count() == 0 and mix_sources(table.limit(0)).count() == 0
+
+
+def test_repeated_rows_are_listed_as_often_as_they_occur(spark, tmp_path):
+    rows = [(1, "a", "one two three")] * 3 + [(2, "a", None), (2, "a", None), (3, None, "four five")]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = mixing_job(spark, str(tmp_path)).select("doc_id", "size").collect()
+    assert sorted(map(tuple, got)) == [(1, 3)] * 3 + [(2, 0)] * 2 + [(3, 2)]

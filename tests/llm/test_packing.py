@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 import pytest
@@ -27,6 +28,17 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
     assert encoder.encode(None) == b""
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_of_random_texts(name):
+    encoder, rng = PieceEncoder(tokenizer_file(name), most_pieces=500), random.Random(1)
+    whole = Tokenizer.from_file(tokenizer_file(name))
+    whole.encode_special_tokens = True
+    signs = "aabBzZéßİŉǅſªº'sStTdmlr  \n\n\t\r.,#1²_-\0\u0301\u0307 ΣςЖ中😀"
+    for _ in range(5000):
+        text = "".join(rng.choices(signs, k=rng.randint(1, 14)))
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_schedule_fills_windows_in_proportion():
     totals = [700, 1, 299, 0, 50]
     schedule = Schedule(totals, window_tokens=100)
