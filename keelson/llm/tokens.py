@@ -9,8 +9,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-_GAP = re.compile(r"\s ")
-_CUT = re.compile(r"(?<=\S)(?= )")
+_GAP = re.compile(r"\s\s")
+_CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=\S\n)(?=\S)")
 #: Latin letters end here in Unicode. What a tokenizer makes of them does not depend on their neighbours.
 _LATIN_END = 0x250
 
@@ -20,7 +20,8 @@ class _Pieces(dict):
 
     The library spends most of its time on bringing a piece into the form that its model
     reads. For words of Latin letters this form is put together from that of each letter,
-    as the tokenizer itself gave it, and the model is called directly.
+    as the tokenizer itself gave it, and the model is called directly. What follows the
+    word from an ASCII digit or sign on is encoded by itself.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -31,7 +32,7 @@ class _Pieces(dict):
         forms = {c: form[0] for c in latin if len(form := self._forms(c)) == 1}
         space = self._forms(" a")[0].removesuffix(self._forms("a")[0])
         self._letters = str.maketrans(forms | {" ": space})
-        self._word = re.compile(f"( ?[{''.join(forms)}]+)([.,:;!?]*)")
+        self._word = re.compile("( ?[" + "".join(forms) + r"]+)([!-@\[-`{-~].*)?", re.DOTALL)
         every = " " + "".join(forms)
         if self._forms(every) != [every.translate(self._letters)]:
             self._word = re.compile(r"(?!)")  # letters do change with their neighbours
@@ -60,14 +61,15 @@ class _Pieces(dict):
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces.
 
-    A text is cut before each space that follows a visible character. Tokenizers that
-    split text at white space before merging never join characters across such a cut, so
-    the ids of the pieces, put together, are those of the whole text. Words repeat, and
+    A text is cut before each space or line end that follows a visible character, and after
+    a line end between two of them. Tokenizers that split text at white space before
+    merging never join characters across such a cut, so the ids of the pieces, put
+    together, are those of the whole text. Words repeat, and
     most pieces are found in memory. When it holds ``most_pieces``, those that were not
     used since it was last full are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str, most_pieces: int = 250_000):
+    def __init__(self, tokenizer_file: str, most_pieces: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core already runs a task
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
@@ -86,7 +88,7 @@ class PieceEncoder:
         if "\0" in text or _GAP.search(text):
             pieces = _CUT.split(text)
         else:
-            pieces = text.replace(" ", "\0 ").split("\0")
+            pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         return b"".join([known[piece] for piece in pieces])
 
 
