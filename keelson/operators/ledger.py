@@ -2,14 +2,11 @@
 
 Whether an operation is accepted depends on the balance left by every earlier accepted
 operation of the same account, so the replay is a scan per account in sequence order.
-Spark does the distributed part: rows are partitioned and sorted with Spark's external
-sort, and each task streams its sorted rows through the rule in Arrow batches, carrying
-only the current balance across batches, so no account's history is held in memory.
-
-A very busy account is not left to one task: it is cut into segments of a range
-partitioning, segments that cannot reject anything for their start balance are skipped
-over with their net effect, and the rest are replayed from known starts
-(:func:`segmented_replay`). Amounts travel as integer cents, so arithmetic is exact.
+Operations are therefore stored in order, cut into short chunks. One sorted pass per account
+finds the balance at which each chunk starts; a chunk that rejects nothing from there is
+stepped over with its net effect. Then all chunks are replayed in parallel, so a busy account
+is spread over many tasks. Rows stream through in Arrow batches and no account's history is
+held in memory. Amounts travel as integer cents, so arithmetic is exact.
 """
 
 from __future__ import annotations
@@ -18,9 +15,10 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The replay functions run in Python workers; ship this module's code with them so the
@@ -98,132 +96,110 @@ def _apply(rule: LedgerRule, op: str, amount: int, x: int) -> tuple[bool, str |
     return False, "no_amount", x
 
 
-def _segment_replayer(rule: LedgerRule, ends_only: bool):
-    """Replay rows sorted by (account, segment, seq), each segment from its ``_start``."""
-
-    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, x = None, 0
-        end_keys, end_values = [], []
-        for pdf in batches:
-            accts = pdf["account_no"].tolist()
-            parts = pdf["_p"].tolist()
-            starts = pdf["_start"].tolist()
-            ops = pdf["op"].tolist()
-            amounts = pdf["amount_cents"].tolist()
-            accepted, reasons, balances = [], [], []
-            for acct, part, start, op, amount in zip(accts, parts, starts, ops, amounts):
-                key = (acct, part)
-                if key != current:
-                    if current is not None and ends_only:
-                        end_keys.append(current)
-                        end_values.append(x)
-                    current, x = key, int(start)
-                ok, why, x = _apply(rule, op, int(amount), x)
-                if not ends_only:
-                    accepted.append(ok)
-                    reasons.append(why)
-                    balances.append(rule.balance(x))
-            if not ends_only:
-                yield pd.DataFrame(
-                    {
-                        "account_no": accts,
-                        "txn_seq": pdf["txn_seq"],
-                        "op": ops,
-                        "amount_cents": pdf["amount_cents"],
-                        "amount_null": pdf["amount_null"],
-                        "accepted": accepted,
-                        "reason": reasons,
-                        "balance_cents": balances,
-                    }
-                )
-        if ends_only:
-            if current is not None:
-                end_keys.append(current)
-                end_values.append(x)
-            yield pd.DataFrame(
-                {
-                    "account_no": [k[0] for k in end_keys],
-                    "_p": pd.Series([k[1] for k in end_keys], dtype="int32"),
-                    "_end": pd.Series(end_values, dtype="int64"),
-                }
-            )
-
-    return replay
-
-
-def _chainer(opening: int):
-    """Per account: segment starts in order, as far as they are known.
-
-    A segment whose start is at least its threshold ``_t`` rejects no debit, so its end is
-    start + ``_s``; a segment replayed in an earlier round has its ``_end``. The first other
-    segment is the frontier: its start is known and it must be replayed."""
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_p")
-        x = opening
-        acct, parts, starts, frontier = [], [], [], []
-        columns = ["account_no", "_p", "_t", "_t_null", "_s", "_end", "_end_null"]
-        for a, p, t, t_null, s, end, end_null in zip(*[pdf[c].tolist() for c in columns]):
-            acct.append(a)
-            parts.append(p)
-            starts.append(x)
-            if not end_null:
-                frontier.append(False)
-                x = int(end)
-            elif t_null or x >= int(t):
-                frontier.append(False)
-                x = x + int(s)
-            else:
-                frontier.append(True)
-                break
-        return pd.DataFrame(
-            {
-                "account_no": acct,
-                "_p": pd.Series(parts, dtype="int32"),
-                "_start": pd.Series(starts, dtype="int64"),
-                "_frontier": frontier,
-            }
-        )
-
-    return chain
-
-
-def _segment_join(rows: DataFrame, segs: DataFrame, how: str = "inner") -> DataFrame:
-    from keelson.operators.timeseries import _null_safe_join
-
-    return _null_safe_join(rows, segs, ["account_no", "_p"], how)
-
-
-def _ordered_by_segment(df: DataFrame) -> DataFrame:
-    return df.repartition("account_no", "_p").sortWithinPartitions("account_no", "_p", "txn_seq")
-
-
-# Accounts with more operations than this are replayed in segments; below it one task
-# replays an account's sorted rows quickly enough.
-HOT_ACCOUNT_ROWS = 2_000_000
-
-
-def replay(
-    ops: DataFrame,
-    rule: LedgerRule,
-    scratch_dir: str,
-    partitions: int | None = None,
-    hot_rows: int = HOT_ACCOUNT_ROWS,
-) -> DataFrame:
+def _runs(values: pd.Series) -> np.ndarray:
+    """Where each run of equal neighbours starts; NULL equals NULL."""
+    codes = pd.factorize(values, use_na_sentinel=True)[0]
+    return np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+
+
+def _mark_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut ordered rows into chunks of one account each, at most a batch long.
+
+    ``chunk`` is the place of its first row, ``net`` its effect if nothing is rejected and
+    ``enough`` the smallest start from which that is so.
+    """
+    for rows in batches:
+        if rows.empty:
+            continue
+        firsts = _runs(rows["account_no"])
+        sizes = np.diff(np.append(firsts, len(rows)))
+        delta = rows["delta"].to_numpy()
+        before = np.cumsum(delta) - delta
+        before -= np.repeat(before[firsts], sizes)
+        need = np.where(rows["debit"], -delta - before, np.iinfo("int64").min)
+        rows["chunk"] = np.repeat(rows["place"].to_numpy()[firsts], sizes)
+        rows["net"] = np.repeat(np.add.reduceat(delta, firsts), sizes)
+        rows["enough"] = np.repeat(np.maximum.reduceat(need, firsts), sizes)
+        yield rows.drop(columns=["delta", "debit"])
+
+
+def _start_finder(rule: LedgerRule):
+    """From rows ordered by account and place to the start of every chunk."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        account, chunk, x, stepped_over = None, None, rule.opening, False
+        for rows in batches:
+            if rows.empty:
+                continue
+            firsts = _runs(rows["chunk"])
+            heads = rows.iloc[firsts]
+            ops, amounts, found = rows["op"].to_numpy(), rows["amount_cents"].to_numpy(), []
+            ends = np.append(firsts[1:], len(rows))
+            columns = [heads[c].tolist() for c in ("account_no", "chunk", "enough", "net")]
+            for first, end, owner, here, enough, net in zip(firsts, ends, *columns):
+                if here != chunk:
+                    if owner != account:
+                        account, x = owner, rule.opening
+                    chunk, stepped_over = here, x >= enough
+                    found.append((here, x))
+                    if stepped_over:
+                        x += net
+                if not stepped_over:
+                    for op, amount in zip(ops[first:end].tolist(), amounts[first:end].tolist()):
+                        x = _apply(rule, op, amount, x)[2]
+            yield pd.DataFrame(found, columns=["chunk", "start"], dtype="int64")
+
+    return find
+
+
+def _replayer(rule: LedgerRule):
+    """Replay rows ordered by place, each chunk from its ``start``."""
+
+    def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk, x = None, 0
+        for rows in batches:
+            verdicts = []
+            for here, start, op, amount in zip(*[rows[c].tolist() for c in ("chunk", "start", "op", "amount_cents")]):
+                if here != chunk:
+                    chunk, x = here, start
+                accepted, reason, x = _apply(rule, op, amount, x)
+                verdicts.append((accepted, reason, rule.balance(x)))
+            kept = rows[["account_no", "txn_seq", "op", "amount_cents", "amount_null"]].reset_index(drop=True)
+            yield kept.join(pd.DataFrame(verdicts, columns=["accepted", "reason", "balance_cents"]))
+
+    return play
+
+
+def replay(ops: DataFrame, rule: LedgerRule, scratch_dir: str, partitions: int | None = None) -> DataFrame:
     """Replay classified operations per account in txn_seq order under ``rule``.
 
-    One aggregate finds the largest account. When no account exceeds ``hot_rows`` the
-    rows are hash-partitioned by account, sorted, and streamed through the rule (one pass).
-    Otherwise the segmented replay below splits busy accounts across tasks.
+    Three steps, whatever the size of an account or the number of rejections: operations are
+    range-partitioned by account and sequence and stored with their chunks; the start of
+    every chunk is found and stored; all chunks are replayed. Both tables go to
+    ``scratch_dir``. Operations that share a sequence number are ordered by kind and amount.
     """
     spark = ops.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    largest = ops.groupBy("account_no").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= hot_rows:
-        plain = ops.withColumn("_p", F.lit(0)).withColumn("_start", F.lit(rule.opening).cast("bigint"))
-        plain = plain.repartition(n, "account_no").sortWithinPartitions("account_no", "txn_seq")
-        return _ledger_rows(plain.mapInPandas(_segment_replayer(rule, False), OUTPUT_SCHEMA))
-    return segmented_replay(ops, rule, scratch_dir, n)
+    op, amount = F.col("op"), F.col("amount_cents")
+    ignored = F.lit(rule.reject_negative_credit) & (amount < 0)
+    delta = F.when((op == rule.credit_op) & ~ignored, amount).when(op == rule.debit_op, -amount).otherwise(F.lit(0))
+    ordered = (
+        ops.withColumns({"delta": delta.cast("bigint"), "debit": op == rule.debit_op})
+        .repartitionByRange(n, "account_no", "txn_seq")
+        .sortWithinPartitions("account_no", "txn_seq", "op", "amount_cents")
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+    stored = "account_no string, txn_seq bigint, op string, amount_cents bigint, amount_null boolean, place bigint, chunk bigint, net bigint, enough bigint"
+    ordered.mapInPandas(_mark_chunks, stored).write.parquet(f"{scratch_dir}/operations")
+    rows = spark.read.schema(stored).parquet(f"{scratch_dir}/operations")
+
+    by_account = rows.select("account_no", "place", "chunk", "enough", "net", "op", "amount_cents")
+    by_account = by_account.repartition(n, "account_no").sortWithinPartitions("account_no", "place")
+    by_account.mapInPandas(_start_finder(rule), "chunk bigint, start bigint").write.parquet(f"{scratch_dir}/starts")
+    starts = spark.read.schema("chunk bigint, start bigint").parquet(f"{scratch_dir}/starts")
+
+    full = rows.drop("net", "enough").join(starts, "chunk").repartition(n, "chunk").sortWithinPartitions("place")
+    return _ledger_rows(full.mapInPandas(_replayer(rule), OUTPUT_SCHEMA))
 
 
 def _ledger_rows(out: DataFrame) -> DataFrame:
@@ -238,78 +214,6 @@ def _ledger_rows(out: DataFrame) -> DataFrame:
     )
 
 
-def segmented_replay(ops: DataFrame, rule: LedgerRule, scratch_dir: str, partitions: int | None = None) -> DataFrame:
-    """Replay classified operations per account in txn_seq order, splitting busy accounts.
-
-    Operations are range-partitioned by (account, seq) into balanced partitions; the part of
-    an account inside one partition is a segment, so a busy account spans many segments.
-    Each segment's net effect ``_s`` and the smallest start ``_t`` at which it rejects no
-    debit come from a window over the segment in the JVM. Segment starts then follow per
-    account (a table of segments, grouped by account): a segment starting at or above its
-    threshold is skipped over exactly; only segments that may reject are replayed, in
-    rounds, from their now-known starts. Finally every segment is replayed in parallel
-    from its start to produce one row per operation. Intermediate tables are written under
-    ``scratch_dir``; results equal a single sequential replay per account.
-    """
-    spark = ops.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    op, amount = F.col("op"), F.col("amount_cents")
-    rejects_first = (op == rule.credit_op) & F.lit(rule.reject_negative_credit) & (amount < 0)
-    delta = (
-        F.when(rejects_first, F.lit(0))
-        .when(op == rule.credit_op, amount)
-        .when(op == rule.debit_op, -amount)
-        .otherwise(F.lit(0))
-    )
-    ranged = (
-        ops.withColumn("_delta", delta.cast("bigint"))
-        .repartitionByRange(n, "account_no", "txn_seq")
-        .withColumn("_p", F.spark_partition_id())
-    )
-    ranged.write.mode("overwrite").parquet(f"{scratch_dir}/ops")
-    rows = spark.read.parquet(f"{scratch_dir}/ops")
-
-    w = Window.partitionBy("account_no", "_p").orderBy("txn_seq").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.sum("_delta").over(w) - F.col("_delta")
-    need = F.when(F.col("op") == rule.debit_op, F.col("amount_cents") - before)
-    segments = (
-        rows.select("account_no", "_p", "_delta", need.alias("_need"))
-        .groupBy("account_no", "_p")
-        .agg(F.max("_need").alias("_t"), F.sum("_delta").alias("_s"))
-    )
-    segments.write.mode("overwrite").parquet(f"{scratch_dir}/segments")
-    segments = spark.read.parquet(f"{scratch_dir}/segments")
-
-    chain_schema = "account_no string, _p int, _start bigint, _frontier boolean"
-    resolved = spark.createDataFrame([], "account_no string, _p int, _end bigint")
-    round_no = 0
-    while True:
-        known = _segment_join(segments, resolved, "left").select(
-            "account_no",
-            "_p",
-            F.coalesce("_t", F.lit(0)).alias("_t"),
-            F.col("_t").isNull().alias("_t_null"),
-            "_s",
-            F.coalesce("_end", F.lit(0)).alias("_end"),
-            F.col("_end").isNull().alias("_end_null"),
-        )
-        chain = known.groupBy("account_no").applyInPandas(_chainer(rule.opening), chain_schema)
-        chain.write.mode("overwrite").parquet(f"{scratch_dir}/chain{round_no}")
-        chain = spark.read.parquet(f"{scratch_dir}/chain{round_no}")
-        frontier = chain.where(F.col("_frontier")).select("account_no", "_p", "_start")
-        if frontier.limit(1).count() == 0:
-            break
-        todo = _ordered_by_segment(_segment_join(rows, frontier))
-        ends = todo.mapInPandas(_segment_replayer(rule, True), "account_no string, _p int, _end bigint")
-        ends.write.mode("overwrite").parquet(f"{scratch_dir}/ends{round_no}")
-        resolved = resolved.unionByName(spark.read.parquet(f"{scratch_dir}/ends{round_no}"))
-        round_no += 1
-
-    starts = chain.select("account_no", "_p", "_start")
-    full = _ordered_by_segment(_segment_join(rows, starts))
-    return _ledger_rows(full.mapInPandas(_segment_replayer(rule, False), OUTPUT_SCHEMA))
-
-
 def account_ledger(txns: DataFrame, scratch_dir: str | None = None) -> DataFrame:
     from keelson.session import fresh_path
 

@@ -372,9 +372,12 @@ def _sequential(rows, rule):
     return out
 
 
-def test_segmented_replay_matches_sequential_on_a_hot_account(spark, tmp_path):
+def test_replay_matches_sequential_on_a_busy_account(spark, tmp_path):
     import random
 
+    # Short batches, so that the account has hundreds of chunks and is overdrawn in most.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
     rng = random.Random(7)
     rows = []
     for seq in range(1, 3001):
@@ -391,11 +394,12 @@ def test_segmented_replay_matches_sequential_on_a_hot_account(spark, tmp_path):
     for rule, debit, credit in [(L.ACCOUNT_RULE, "withdraw", "deposit"), (L.card_rule(500000), "charge", "payment")]:
         want = _sequential(rows, rule)
         ops = L.classify_operations(df, debit, credit)
-        out = L.segmented_replay(ops, rule, str(tmp_path / debit), partitions=16).collect()
+        out = L.replay(ops, rule, str(tmp_path / debit), partitions=16).collect()
         assert len(out) == len(rows)
         for r in out:
             ok, why, bal = want[r["txn_seq"]]
             assert (r["accepted"], r["reason"], r["balance_after"]) == (ok, why, D(bal) / 100)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_stratified_split_with_a_huge_copy_group(spark):
