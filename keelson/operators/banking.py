@@ -47,6 +47,21 @@ LOAN_SCHEMA = T.StructType(
     ]
 )
 
+#: Lines of an account statement.
+STATEMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("txn_seq", T.LongType()),
+        T.StructField("account_no", T.StringType()),
+        T.StructField("txn_date", T.DateType()),
+        T.StructField("transaction_details", T.StringType()),
+        T.StructField("chq_no", T.StringType()),
+        T.StructField("value_date", T.StringType()),
+        T.StructField("withdrawal_amt", T.DecimalType(18, 2)),
+        T.StructField("deposit_amt", T.DecimalType(18, 2)),
+        T.StructField("balance_amt", T.DecimalType(18, 2)),
+    ]
+)
+
 
 def bind_customers(df: DataFrame) -> DataFrame:
     """Customers with the declared schema, columns matched by snake-cased header name."""

@@ -10,6 +10,7 @@ is skewed.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,8 +27,6 @@ QUOTE_COLUMNS = [*RECORD_KEY, "file_tm", "bid_pr", "bid_size", "ask_pr", "ask_si
 def _dates_filter(df: DataFrame, dates: Iterable | None, col: str = "trade_dt") -> DataFrame:
     if dates is None:
         return df
-    import datetime as dt
-
     values = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
     return df.where(F.col(col).isin(*[F.lit(v) for v in values]))
 
@@ -139,6 +138,53 @@ def daily_close(trades: DataFrame) -> DataFrame:
     return priced.groupBy("trade_dt", "symbol", "exchange").agg(last.alias("close_pr"))
 
 
+def day_report(corrected: DataFrame, day: dt.date | None) -> DataFrame:
+    """One day's price range, close, change from the earlier trades' close, and mean spread.
+
+    ``corrected`` has the day's trades and quotes and the trades of the business day before.
+    One row per symbol and exchange with an event that day; rows that lack either are left out.
+    """
+    today, is_trade = F.col("trade_dt") == F.lit(day).cast("date"), F.col("rec_type") == "T"
+
+    def close(which: Column) -> Column:
+        return F.max_by("trade_pr", F.when(which & F.col("trade_pr").isNotNull(), order_key(F.col("event_tm"), F.col("event_seq_nb"))))
+
+    report = corrected.where(F.col("symbol").isNotNull() & F.col("exchange").isNotNull()).groupBy("symbol", "exchange").agg(
+        F.count_if(today & is_trade).alias("trades"),
+        F.count_if(today & ~is_trade).alias("quotes"),
+        F.max(F.when(today, F.col("trade_pr"))).alias("high_pr"),
+        F.min(F.when(today, F.col("trade_pr"))).alias("low_pr"),
+        close(today).alias("close_pr"),
+        close(~today).alias("prior_close_pr"),
+        F.avg((F.col("ask_pr") - F.col("bid_pr")).cast("double")).alias("avg_spread"),
+    )
+    before = F.col("prior_close_pr").cast("double")
+    change = F.when(before != 0, (F.col("close_pr") - F.col("prior_close_pr")).cast("double") * 100 / before)
+    return report.where(F.col("trades") + F.col("quotes") > 0).select(
+        F.lit(day).cast("date").alias("trade_dt"), "symbol", "exchange", "trades", "quotes", "high_pr", "low_pr",
+        "close_pr", "prior_close_pr", change.alias("change_pct"), "avg_spread",
+    )
+
+
+def trade_minute_bars(trades: DataFrame) -> DataFrame:
+    """Price bars per minute and symbol over all exchanges, from the newest version of each trade.
+
+    Trades without a price or time are left out; minutes without trades have no bar.
+    """
+    newest = F.max(F.struct("arrival_tm", "trade_pr", "trade_size")).alias("v")
+    live = trades.groupBy(*RECORD_KEY).agg(newest).select(*RECORD_KEY, "v.trade_pr", "v.trade_size")
+    live = live.where(F.col("trade_pr").isNotNull() & F.col("event_tm").isNotNull())
+    seconds = F.make_dt_interval(secs=F.extract(F.lit("SECOND"), F.col("event_tm")))
+    order = F.struct("event_tm", "event_seq_nb", "exchange")
+    return live.groupBy("trade_dt", "symbol", (F.col("event_tm") - seconds).alias("bar_time")).agg(
+        F.min_by("trade_pr", order).alias("open"),
+        F.max("trade_pr").alias("high"),
+        F.min("trade_pr").alias("low"),
+        F.max_by("trade_pr", order).alias("close"),
+        F.coalesce(F.sum("trade_size"), F.lit(0)).cast("bigint").alias("volume"),
+    )
+
+
 def prior_day_close(corrected: DataFrame, prior_day=previous_business_day) -> DataFrame:
     """For each (trade_dt, symbol, exchange) with corrected events, the close of the prior
     business day, where that day has one. Both sides are aggregates (one row per pair and

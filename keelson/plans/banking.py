@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import banking as B
 from keelson.session import read_table
+from keelson.sources.files import scan_csv_typed, sink_parquet
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,17 @@ def txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bank_txns")
 
 
+def import_statements(spark: SparkSession, csv_path: str, output_dir: str, replace: bool = False) -> DataFrame:
+    """Store the bank's headed CSV statements as a typed Parquet table and return it.
+
+    Columns are found by header name, whatever their order, capitals and spaces. An existing
+    table is an error unless ``replace`` is set.
+    """
+    statements = scan_csv_typed(spark, csv_path, B.STATEMENT_SCHEMA)
+    sink_parquet(statements, output_dir, "overwrite" if replace else "errorifexists")
+    return spark.read.schema(B.STATEMENT_SCHEMA).parquet(output_dir)
+
+
 def bank_customer_kpis_job(spark, data_dir):
     return B.customer_kpis(customers(spark, data_dir))
 

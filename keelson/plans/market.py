@@ -8,16 +8,28 @@ lineage of the returned DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import datetime as dt
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from keelson.functions.columns import bind_schema
 from keelson.functions.dates import previous_business_day, previous_trading_day
 from keelson.operators import market as M
 from keelson.session import fresh_path, read_table
-from keelson.sources.feeds import EVENT_SCHEMA, parse_feed_lines
-from keelson.sources.files import clear_partitions, partition_audit, sink_by_record_type, sink_replace_partitions
+from keelson.sources.feeds import EVENT_SCHEMA, parse_feed_lines, reject_report
+from keelson.sources.files import (
+    clear_partitions,
+    partition_audit,
+    scan_csv_inferred,
+    scan_partition,
+    scan_table_dates,
+    sink_by_record_type,
+    sink_replace_partitions,
+    sink_table_overwrite,
+)
 from keelson.sources.landed import landed_lines
 
 EOD_COLUMNS = [
@@ -167,6 +179,39 @@ def trades_with_latest_quote_job(spark: SparkSession, data_dir: str) -> DataFram
     return M.trades_asof_quote(M.corrected_trades(corrected), M.corrected_quotes(corrected))
 
 
+def market_day_report(spark: SparkSession, corrected_dir: str, trade_date: dt.date | None = None) -> DataFrame:
+    """Range, close, change and spread per symbol and exchange on one day, by default the last.
+
+    Reads the tables stored by :func:`end_of_day_load`: trades of the day and its previous
+    business day, quotes of the day.
+    """
+    if trade_date is None:
+        trade_date = spark.read.parquet(corrected_dir).agg(F.max("trade_dt")).first()[0]
+    days = [] if trade_date is None else [trade_date, _prev_weekday(trade_date)]
+    trades = scan_table_dates(spark, corrected_dir, days).where(F.col("rec_type") == "T")
+    quotes = scan_table_dates(spark, corrected_dir, days[:1]).where(F.col("rec_type") == "Q")
+    return M.day_report(trades.unionByName(quotes), trade_date)
+
+
+def market_day_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of the last day in ``market_events``, after its corrections are stored."""
+    folder = fresh_path(spark, "day_report")
+    end_of_day_load(market_events(spark, data_dir), folder)
+    return market_day_report(spark, folder)
+
+
+def trade_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute bars from the trade partition of the events, stored by record type."""
+    folder = fresh_path(spark, "events_by_type")
+    sink_by_record_type(market_events(spark, data_dir), folder)
+    return M.trade_minute_bars(scan_partition(spark, folder, "partition", "T"))
+
+
+def feed_reject_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lines of the exchange feeds were rejected, per file."""
+    return reject_report(landed_lines(spark, data_dir, "exchange/"))
+
+
 # ---- quote analytics (flagship) ------------------------------------------------------
 
 
@@ -184,8 +229,6 @@ def quote_analytics(
     wanted = None
     load_dates = None
     if dates is not None:
-        import datetime as dt
-
         wanted = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
         load_dates = sorted(set(wanted) | {_prev_weekday(d) for d in wanted})
     corrected = read_corrected(spark, corrected_dir, load_dates)
@@ -199,8 +242,6 @@ def quote_analytics(
 
 
 def _prev_weekday(d):
-    import datetime as dt
-
     back = {0: 3, 6: 2}.get(d.weekday(), 1)
     return d - dt.timedelta(days=back)
 
@@ -215,14 +256,11 @@ def quote_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- sized trades ----------------------------------------------------------------------
 
 
-def daily_load(events: DataFrame, output_dir: str, dates: Iterable | None = None) -> tuple[DataFrame, dict, dict]:
-    """Clean a day's sized trades, report quality before and after, store by trade date.
+def _store_cleaned(rows: DataFrame, store: Callable[[DataFrame], None]) -> tuple[dict, dict]:
+    """Store the distinct rows with every '_id' column known; reports before and after.
 
-    Returns (cleaned trades read back, report before cleaning, report after cleaning); a
-    report is {"total_rows", "null_counts" per column, "duplicate_rows"}, the after-report
-    covering the rows of this load. One grouping by all columns serves all three steps:
-    the grouped rows are the distinct rows with their copy counts, cleaning keeps those
-    with every '_id' column known, and both reports are observed on that data while the
+    One grouping by all columns serves all three steps: the grouped rows are the distinct
+    rows with their copy counts, and both reports are observed on that data while the
     cleaned rows are written.
     """
     from pyspark.sql import Observation
@@ -230,17 +268,13 @@ def daily_load(events: DataFrame, output_dir: str, dates: Iterable | None = None
     from keelson.functions.columns import id_columns
     from keelson.operators.profiling import row_copies
 
-    trades = M.sized_trades(events)
-    if dates is not None:
-        dates = list(dates)
-        trades = M._dates_filter(trades, dates, "trade_date")
-    cols = trades.columns
+    cols = rows.columns
 
     def col(c):
         return F.col(f"`{c}`")
 
     seen_before, seen_after = Observation("daily_load_before"), Observation("daily_load_after")
-    copies = row_copies(trades, "_n").observe(
+    copies = row_copies(rows, "_n").observe(
         seen_before,
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
@@ -250,7 +284,7 @@ def daily_load(events: DataFrame, output_dir: str, dates: Iterable | None = None
         ],
     )
     known_ids = F.lit(True)
-    for c in id_columns(trades):
+    for c in id_columns(rows):
         known_ids = known_ids & col(c).isNotNull()
     cleaned = (
         copies.where(known_ids)
@@ -261,9 +295,7 @@ def daily_load(events: DataFrame, output_dir: str, dates: Iterable | None = None
             *[F.count_if(col(c).isNull()).cast("bigint").alias(f"n{i}") for i, c in enumerate(cols)],
         )
     )
-    if dates is not None:
-        clear_partitions(cleaned, output_dir, [{"trade_date": d} for d in dates])
-    sink_replace_partitions(cleaned, output_dir, ["trade_date"])
+    store(cleaned)
     b, a = seen_before.get, seen_after.get
     before = {
         "total_rows": b["total_rows"],
@@ -275,7 +307,28 @@ def daily_load(events: DataFrame, output_dir: str, dates: Iterable | None = None
         "null_counts": {c: a[f"n{i}"] for i, c in enumerate(cols)},
         "duplicate_rows": 0,
     }
-    stored = events.sparkSession.read.parquet(output_dir).select(*cols)
+    return before, after
+
+
+def daily_load(events: DataFrame, output_dir: str, dates: Iterable | None = None) -> tuple[DataFrame, dict, dict]:
+    """Clean a day's sized trades, report quality before and after, store by trade date.
+
+    Returns (cleaned trades read back, report before cleaning, report after cleaning); a
+    report is {"total_rows", "null_counts" per column, "duplicate_rows"}, the after-report
+    covering the rows of this load.
+    """
+    trades = M.sized_trades(events)
+    if dates is not None:
+        dates = list(dates)
+        trades = M._dates_filter(trades, dates, "trade_date")
+
+    def store(cleaned: DataFrame) -> None:
+        if dates is not None:
+            clear_partitions(cleaned, output_dir, [{"trade_date": d} for d in dates])
+        sink_replace_partitions(cleaned, output_dir, ["trade_date"])
+
+    before, after = _store_cleaned(trades, store)
+    stored = events.sparkSession.read.parquet(output_dir).select(*trades.columns)
     if dates is not None:
         stored = M._dates_filter(stored, dates, "trade_date")
     return stored, before, after
@@ -286,6 +339,31 @@ def daily_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+QUOTE_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("quote_id", T.LongType()),
+        T.StructField("quote_date", T.DateType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("exchange", T.StringType()),
+        T.StructField("quote_time", T.TimestampNTZType()),
+        T.StructField("bid_pr", T.DecimalType(10, 2)),
+        T.StructField("bid_size", T.IntegerType()),
+        T.StructField("ask_pr", T.DecimalType(10, 2)),
+        T.StructField("ask_size", T.IntegerType()),
+    ]
+)
+
+
+def quote_load(spark: SparkSession, csv_path: str, output_dir: str) -> tuple[DataFrame, dict, dict]:
+    """Clean the quote files of ``csv_path`` and replace the whole quotes table with them.
+
+    Returns the table read back and the reports before and after cleaning, as the daily load.
+    """
+    quotes = bind_schema(scan_csv_inferred(spark, csv_path), QUOTE_FILE_SCHEMA)
+    before, after = _store_cleaned(quotes, lambda cleaned: sink_table_overwrite(cleaned, output_dir, ["quote_date"]))
+    return spark.read.schema(QUOTE_FILE_SCHEMA).parquet(output_dir).select(*quotes.columns), before, after
+
+
 def cleaned_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sized trades cleaned as by the daily load, without storing them."""
     return M.clean_trades(M.sized_trades(market_events(spark, data_dir)))
@@ -337,6 +415,36 @@ FROM (
 ) WHERE rn = 1
 """
 
+MARKET_DAY_REPORT_SQL = f"""
+WITH e AS (SELECT * FROM ({CORRECTED_EVENTS_SQL}) WHERE symbol IS NOT NULL AND exchange IS NOT NULL),
+d AS (SELECT max(trade_dt) AS day, max(trade_dt) - CASE isodow(max(trade_dt)) WHEN 1 THEN 3 WHEN 7 THEN 2 ELSE 1 END AS prior
+      FROM ({CORRECTED_EVENTS_SQL})),
+closes AS (
+  SELECT trade_dt, symbol, exchange, last(trade_pr ORDER BY event_tm NULLS FIRST, event_seq_nb NULLS FIRST) AS close_pr
+  FROM e WHERE rec_type = 'T' AND trade_pr IS NOT NULL GROUP BY ALL
+)
+SELECT e.trade_dt, e.symbol, e.exchange, count(*) FILTER (rec_type = 'T'), count(*) FILTER (rec_type = 'Q'),
+       max(trade_pr), min(trade_pr), any_value(c.close_pr), any_value(p.close_pr),
+       any_value(CASE WHEN p.close_pr <> 0 THEN 100 * (c.close_pr - p.close_pr)::DOUBLE / p.close_pr END),
+       avg((ask_pr - bid_pr)::DOUBLE)
+FROM e JOIN d ON e.trade_dt = d.day
+LEFT JOIN closes c ON c.trade_dt = d.day AND c.symbol = e.symbol AND c.exchange = e.exchange
+LEFT JOIN closes p ON p.trade_dt = d.prior AND p.symbol = e.symbol AND p.exchange = e.exchange
+GROUP BY ALL
+"""
+
+TRADE_MINUTE_BARS_SQL = """
+SELECT trade_dt, symbol, date_trunc('minute', event_tm) AS bar_time,
+       first(trade_pr ORDER BY event_tm, event_seq_nb NULLS FIRST, exchange NULLS FIRST), max(trade_pr), min(trade_pr),
+       last(trade_pr ORDER BY event_tm, event_seq_nb NULLS FIRST, exchange NULLS FIRST), coalesce(sum(trade_size), 0)::BIGINT
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb
+           ORDER BY arrival_tm DESC NULLS LAST, trade_pr DESC NULLS LAST, trade_size DESC NULLS LAST) AS rn
+  FROM market_events WHERE rec_type = 'T'
+) WHERE rn = 1 AND trade_pr IS NOT NULL AND event_tm IS NOT NULL
+GROUP BY ALL
+"""
+
 LATEST_CORRECTION_TIES_SQL = """
 SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm AS file_tm, trade_pr
 FROM (

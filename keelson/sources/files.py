@@ -17,6 +17,18 @@ from keelson.functions.columns import bind_schema
 
 # ---- sources -------------------------------------------------------------------------
 
+#: Headed CSV in which nothing gets lost: quotes are doubled inside quotes, line breaks may
+#: stand in quotes, an empty field is NULL and a quoted empty one is empty text. A file whose
+#: header differs from the first file's is an error. One task reads a file.
+CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "escape": '"',
+    "nullValue": "\0",
+    "enforceSchema": "false",
+}
+
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A headed CSV read as text and bound to ``schema`` by snake-cased header name.
@@ -24,13 +36,22 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     Binding by name (not position) keeps a file with reordered or extra columns correct;
     values that do not read as their type become NULL.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    return bind_schema(raw, schema)
+    return bind_schema(spark.read.options(**CSV_OPTIONS).csv(path), schema)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV with inferred types (costs an extra pass over the data)."""
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    """A headed CSV with inferred types, at the cost of two extra passes over the data.
+
+    A column gets another type than text only if every value can be written back as it
+    stands in the file; leading zeros, for one, keep it text.
+    """
+    text = spark.read.options(**CSV_OPTIONS).csv(path)
+    guess = spark.read.options(**CSV_OPTIONS, inferSchema="true").csv(path).schema
+    columns = [F.col("`" + c.replace("`", "``") + "`") for c in text.columns]
+    typed = [c.try_cast(f.dataType) for c, f in zip(columns, guess)]
+    altered = text.agg(*[F.count_if(~c.eqNullSafe(t.cast("string"))).alias(str(i)) for i, (c, t) in enumerate(zip(columns, typed))])
+    pick = zip(text.columns, columns, typed, altered.first())
+    return text.select(*[(c if changed else t).alias(name) for name, c, t, changed in pick])
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

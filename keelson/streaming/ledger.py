@@ -16,27 +16,13 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from keelson.operators.banking import STATEMENT_SCHEMA
 from keelson.operators.ledger import ACCOUNT_RULE, OUTPUT_SCHEMA, _apply, classify_operations
 from keelson.session import fresh_path
 from keelson.streaming.common import drain, stream_table
 
-TXN_SCHEMA = T.StructType(
-    [
-        T.StructField("txn_seq", T.LongType()),
-        T.StructField("account_no", T.StringType()),
-        T.StructField("txn_date", T.DateType()),
-        T.StructField("transaction_details", T.StringType()),
-        T.StructField("chq_no", T.StringType()),
-        T.StructField("value_date", T.StringType()),
-        T.StructField("withdrawal_amt", T.DecimalType(18, 2)),
-        T.StructField("deposit_amt", T.DecimalType(18, 2)),
-        T.StructField("balance_amt", T.DecimalType(18, 2)),
-    ]
-)
-
 STATE_SCHEMA = "balance_cents long, last_seq long"
 
 # The state function runs in Python workers; ship this module's code with it.
@@ -99,7 +85,7 @@ def stream_ledger(
     spark: SparkSession, data_dir: str, output_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Run the ledger stream over bank_txns; return (operation rows, final balances)."""
-    txns = stream_table(spark, data_dir, "bank_txns", TXN_SCHEMA, max_files_per_trigger)
+    txns = stream_table(spark, data_dir, "bank_txns", STATEMENT_SCHEMA, max_files_per_trigger)
     ops = classify_operations(txns, "withdraw", "deposit")
     out = ledger_stream(ops)
     writer = out.writeStream.format("parquet").option("path", output_dir).outputMode("append")

@@ -70,6 +70,44 @@ def stream_fraud_routing(
     return spark.read.parquet(output_dir).select(*OUTPUT_COLUMNS)
 
 
+def payment_totals(payments: DataFrame) -> DataFrame:
+    """Payments, their total amount and the suspicious ones per hour and currency.
+
+    ``payments`` are routed payments; the hour comes from a path ending in
+    ``/<yyyy-MM-dd>/<HHmm>.json`` and is NULL without one. Currencies are compared in upper case.
+    """
+    landed = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})([0-9]{2})\.json$"
+    day, hour, minute = (F.regexp_extract("file_path", landed, i) for i in (1, 2, 3))
+    time = F.concat(day, F.lit(" "), hour, F.lit(":"), minute).try_cast("timestamp_ntz")
+    start = F.when(time.isNotNull(), F.concat(day, F.lit(" "), hour, F.lit(":00")).try_cast("timestamp_ntz"))
+    return payments.groupBy(start.alias("window_start"), F.upper("currency").alias("currency")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"),
+        F.count_if(F.col("topic") == "suspicious").alias("suspicious_payments"),
+    )
+
+
+def stream_payment_totals(spark: SparkSession, data_dir: str, output_dir: str, checkpoint: str) -> DataFrame:
+    """Keep the payment totals up to date over a stream and return them as they stand.
+
+    The totals are streaming state, one row per hour and currency, so a late message still
+    counts in its hour. Every micro-batch replaces the stored totals; one that was cut short
+    is done again after a restart, with the same result.
+    """
+    totals = payment_totals(route(parse_payments(stream_landed_lines(spark, data_dir, "payments/")), threshold_rule()))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(output_dir)
+
+    drain(totals.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+    return spark.read.schema(totals.schema).parquet(output_dir)
+
+
+def stream_payment_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_path(spark, "payment_totals")
+    return stream_payment_totals(spark, data_dir, f"{root}/totals", f"{root}/checkpoint")
+
+
 def stream_fraud_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_path(spark, "payments")
     return stream_fraud_routing(spark, data_dir, f"{root}/out", f"{root}/checkpoint")
