@@ -13,8 +13,3 @@ def simple_interest(amount: Column, percent_rate: Column, years: Column) -> Colu
     """
     product = amount * percent_rate * years.cast("decimal(10,0)") * F.lit(0.01).cast("decimal(3,2)")
     return product.cast("decimal(38,6)")
-
-
-def order_value(a: Column, b: Column) -> Column:
-    """Per-row order value, the product of two amounts (kcal x trays, price x quantity)."""
-    return a * b

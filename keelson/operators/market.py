@@ -80,12 +80,6 @@ def project_trades(events: DataFrame) -> DataFrame:
     return events.where(F.col("rec_type") == "T").select(*RECORD_KEY, F.col("arrival_tm").alias("file_tm"), "trade_pr")
 
 
-def project_quotes(events: DataFrame) -> DataFrame:
-    return events.where(F.col("rec_type") == "Q").select(
-        *RECORD_KEY, F.col("arrival_tm").alias("file_tm"), "bid_pr", "bid_size", "ask_pr", "ask_size"
-    )
-
-
 def latest_correction(df: DataFrame, key: Sequence[str] = RECORD_KEY, newest: str = "file_tm") -> DataFrame:
     """Exactly one row per key: the newest by ``newest`` (NULL last), ties broken by the
     remaining columns, descending. ``row_number() == 1`` lets Spark limit each group before
@@ -216,20 +210,7 @@ def quote_analytics(
     """
     trades = trade_moving_average(corrected_trades(corrected), width_minutes, bucket_minutes)
     with_last = quotes_asof_trade(corrected_quotes(corrected), trades, bucket_minutes)
-    # Each quote looks up the close of its own prior business day directly, which gives the
-    # same rows as joining to prior_day_close (every quote's key is one of its days) without
-    # a second scan of the quotes to list those days.
-    keys = ["trade_dt", "symbol", "exchange"]
-    closes = daily_close(corrected_trades(corrected)).withColumnRenamed("trade_dt", "_prior_dt")
-    keyed = with_last.withColumn("_prior_dt", previous_business_day(F.col("trade_dt")))
-    joined = keyed.join(closes, ["_prior_dt", "symbol", "exchange"], "left")
-    close = F.col("close_pr")
-    return joined.select(
-        *keys,
-        *[c for c in with_last.columns if c not in keys],
-        quote_price_movement(F.col("bid_pr"), close, missing_close_as_zero).cast("decimal(11,2)").alias("bid_pr_mv"),
-        quote_price_movement(F.col("ask_pr"), close, missing_close_as_zero).cast("decimal(11,2)").alias("ask_pr_mv"),
-    )
+    return quotes_with_prior_close(with_last, daily_close(corrected_trades(corrected)), missing_close_as_zero)
 
 
 def quotes_asof_trade(quotes: DataFrame, trades: DataFrame, bucket_minutes: int = 60) -> DataFrame:
@@ -354,14 +335,18 @@ def trades_asof_quote(trades: DataFrame, quotes: DataFrame, bucket_minutes: int
 
 
 def quotes_with_prior_close(quotes: DataFrame, closes: DataFrame, missing_close_as_zero: bool = True) -> DataFrame:
-    """Left join of quotes to the prior day's closes on (trade_dt, symbol, exchange),
-    adding ``bid_pr_mv`` and ``ask_pr_mv``; the closes table is one row per key and its
-    join strategy is left to adaptive execution."""
+    """Quotes with ``bid_pr_mv`` and ``ask_pr_mv``, the movement from the prior business day's close.
+
+    ``closes`` has one row per trade_dt, symbol and exchange. Each quote looks up the close of
+    its own prior business day; the join strategy is left to adaptive execution.
+    """
     keys = ["trade_dt", "symbol", "exchange"]
-    joined = quotes.join(closes.select(*keys, "close_pr"), keys, "left")
+    keyed = quotes.withColumn("_prior_dt", previous_business_day(F.col("trade_dt")))
+    joined = keyed.join(closes.withColumnRenamed("trade_dt", "_prior_dt"), ["_prior_dt", "symbol", "exchange"], "left")
     close = F.col("close_pr")
     return joined.select(
-        *quotes.columns,
+        *keys,
+        *[c for c in quotes.columns if c not in keys],
         quote_price_movement(F.col("bid_pr"), close, missing_close_as_zero).cast("decimal(11,2)").alias("bid_pr_mv"),
         quote_price_movement(F.col("ask_pr"), close, missing_close_as_zero).cast("decimal(11,2)").alias("ask_pr_mv"),
     )
@@ -414,9 +399,9 @@ def timed_quotes(events: DataFrame) -> DataFrame:
 
 def clean_trades(trades: DataFrame) -> DataFrame:
     """Remove exact repeated rows, then rows with a NULL in any '_id' column."""
-    from keelson.operators.profiling import drop_null_ids
+    from keelson.operators.profiling import drop_duplicate_rows, drop_null_ids
 
-    return drop_null_ids(trades.dropDuplicates())
+    return drop_null_ids(drop_duplicate_rows(trades))
 
 
 def trade_analytics(trades: DataFrame, width_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
@@ -441,7 +426,7 @@ def trade_analytics(trades: DataFrame, width_minutes: int = 30, bucket_minutes:
         "price",
         bucket_minutes,
     )
-    return _prefix_measures(framed, keys, bucket_minutes)
+    return _prefix_measures(framed, trades, keys, bucket_minutes)
 
 
 # Trade order within a (trade_date, symbol) day: time, id, then the remaining columns so
@@ -449,10 +434,10 @@ def trade_analytics(trades: DataFrame, width_minutes: int = 30, bucket_minutes:
 _TRADE_ORDER = ["trade_time", "trade_id", "price", "exchange", "size"]
 
 
-def _prefix_measures(df: DataFrame, keys: list[str], bucket_minutes: int) -> DataFrame:
+def _prefix_measures(framed: DataFrame, trades: DataFrame, keys: list[str], bucket_minutes: int) -> DataFrame:
     """Running and whole-day trade measures, evaluated per (keys, time bucket).
 
-    A small per-(key, bucket) summary gives, for each bucket, the values of all earlier
+    A small per-(key, bucket) summary of the trades gives, for each bucket, the values of all earlier
     buckets of the same day (running max, min, volume, last price) and the day totals (open
     price, VWAP sums). Each bucket receives them as one extra row that sorts first, so one
     shuffle of the trades serves every measure and no join touches the trade rows.
@@ -460,13 +445,11 @@ def _prefix_measures(df: DataFrame, keys: list[str], bucket_minutes: int) -> Dat
     from keelson.operators.timeseries import MICROS_PER_MINUTE, micros
 
     bucket = bucket_minutes * MICROS_PER_MINUTE
-    staged = (
-        df.withColumn("_t", micros(F.col("trade_time")))
-        .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)).cast("bigint"))
-        .withColumn("_c", F.lit(1))
-    )
+    time = micros(F.col("trade_time"))
+    placed = {"_t": time, "_b": F.floor(time / F.lit(bucket)).cast("bigint")}
+    staged = framed.withColumns(placed | {"_c": F.lit(1)})
     row = F.struct(*[F.col(c) for c in _TRADE_ORDER])
-    summary = staged.groupBy(*keys, "_b").agg(
+    summary = trades.withColumns(placed).groupBy(*keys, "_b").agg(
         F.max("price").alias("_bhi"),
         F.min("price").alias("_blo"),
         F.sum("size").alias("_bvol"),

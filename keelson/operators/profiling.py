@@ -31,11 +31,6 @@ def drop_null_ids(df: DataFrame) -> DataFrame:
     return df.na.drop(how="any", subset=ids) if ids else df
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Drop rows with a NULL in any column."""
-    return df.na.drop(how="any")
-
-
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Remove exact duplicate rows (NULL equal to NULL)."""
     return df.dropDuplicates()

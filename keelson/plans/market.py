@@ -369,11 +369,19 @@ def cleaned_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.clean_trades(M.sized_trades(market_events(spark, data_dir)))
 
 
-def trade_analytics(trades: DataFrame, quotes: DataFrame, output_dir: str) -> DataFrame:
-    """Trade measures joined to same-instant quotes, stored by trade_date and read back."""
+def trade_analytics(trades: DataFrame, quotes: DataFrame, output_dir: str, dates: Iterable | None = None) -> DataFrame:
+    """Trade measures joined to same-instant quotes, stored by trade_date and read back.
+
+    With ``dates``, only these are analysed, replaced and returned.
+    """
+    if dates is not None:
+        dates = list(dates)
+        trades = M._dates_filter(trades, dates, "trade_date")
     joined = M.trades_with_same_time_quote(M.trade_analytics(trades), quotes)
+    if dates is not None:
+        clear_partitions(joined, output_dir, [{"trade_date": d} for d in dates])
     sink_replace_partitions(joined, output_dir, ["trade_date"])
-    return trades.sparkSession.read.parquet(output_dir).select(*joined.columns)
+    return M._dates_filter(trades.sparkSession.read.parquet(output_dir).select(*joined.columns), dates, "trade_date")
 
 
 def trade_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import profiling as P
 from keelson.session import fresh_path, read_table
+from keelson.sources.files import sink_csv
 
 # Tables profiled by the whole-folder jobs.
 PROFILED_TABLES = [
@@ -123,7 +124,7 @@ def clean_datasets(spark: SparkSession, data_dir: str, output_dir: str, datasets
                 F.count_if(complete).cast("bigint").alias("after"),
             )
             cleaned = copies.where(complete).drop("_n")
-            cleaned.write.mode("overwrite").option("header", "true").csv(f"{output_dir}/cleaned_{name}")
+            sink_csv(cleaned, f"{output_dir}/cleaned_{name}")
             seen = sizes.get
             report.append((name, seen["before"], len(df.columns), seen["after"], len(df.columns), "ok"))
         except Exception:

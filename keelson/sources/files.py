@@ -54,10 +54,6 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return text.select(*[(c if changed else t).alias(name) for name, c, t, changed in pick])
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def scan_partition(spark: SparkSession, root: str, column: str, value, fmt: str = "parquet") -> DataFrame:
     """One partition of a partitioned table: the root is read and filtered, so the partition
     column survives and only the matching directories are listed and scanned."""

@@ -53,7 +53,7 @@ def test_log_tree_glob_and_error_counts(spark, tmp_path):
 
 def test_csv_bound_by_header_name(spark, sf001, tmp_path):
     customers = read_table(spark, sf001, "bank_customers")
-    pdf = customers.toPandas()
+    pdf = customers.select(*[customers[c].cast("string") for c in customers.columns]).toPandas()
     # Headers as a spreadsheet would have them, in another order, with an extra column.
     renamed = {
         "customer_id": "CustomerId",
@@ -70,7 +70,7 @@ def test_csv_bound_by_header_name(spark, sf001, tmp_path):
     want = sorted(map(tuple, customers.select(*back.columns).collect()), key=str)
     got = sorted(map(tuple, back.collect()), key=str)
     assert len(got) == len(want)
-    assert sum(1 for g, w in zip(got, want) if g[0] == w[0]) == len(want)
+    assert got == want
 
 
 def test_partition_sinks_replace_only_their_partitions(spark, tmp_path):
