@@ -77,3 +77,12 @@ def test_posts_stream_matches_batch(spark, sf001):
     batch = posts.project_posts(landed_lines(spark, sf001, "posts/"))
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, batch.collect()))
     assert table.where(F.col("created_at").isNull()).count() == 0
+
+
+def test_payment_totals_survive_a_restart(spark, odd, tmp_path):
+    where = (odd, str(tmp_path / "totals"), str(tmp_path / "checkpoint"))
+    first = sorted(map(str, payments.stream_payment_totals(spark, *where).collect()))
+    assert sorted(map(str, payments.stream_payment_totals(spark, *where).collect())) == first
+    lines = landed_lines(spark, odd, "payments/")
+    batch = payments.payment_totals(payments.route(payments.parse_payments(lines), payments.threshold_rule()))
+    assert sorted(map(str, batch.collect())) == first and first
