@@ -3,8 +3,9 @@
 The hashes of all prefixes of a text, modulo a prime, give the hash of any span in one
 step: subtract two prefixes and divide by a power of the base. Equal spans have equal
 hashes wherever they stand, so a binary search over lengths finds how far two texts agree
-from two given places on. A fingerprint keeps the prefix hashes at up to 64 places that
-the text itself selects; two fingerprints can thus be matched span by span.
+from two given places on. A fingerprint keeps the prefix hashes at places that the text
+itself selects, one in about 32 characters and more in short texts; two fingerprints can
+thus be matched span by span, and an edit costs a long text no more than a short one.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from pyspark.sql.types import DoubleType, StringType
 
 PRIME = (1 << 31) - 1
 BASES = (911_382_323, 972_663_749)
+INVERSES = tuple(pow(base, -1, PRIME) for base in BASES)
 WINDOW = 8
-MOST_POINTS = 64
+#: Zero bits that select a place; texts with fewer than ``SHORT_POINTS`` such places need fewer bits.
+POINT_BITS = 5
+SHORT_POINTS = 64
 _POINT = np.dtype([("at", "<u4"), ("level", "u1"), ("first", "<u4"), ("second", "<u4")])
 
 
@@ -53,12 +57,12 @@ class PrefixHashes:
 
     def span(self, start: int, end: int) -> tuple[int, ...]:
         """The hash of one span."""
-        return tuple(_span(int(p[start]), int(p[end]), start, b) for p, b in zip(self.prefixes, BASES))
+        return tuple(_span(int(p[start]), int(p[end]), start, i) for p, i in zip(self.prefixes, INVERSES))
 
     def windows(self) -> np.ndarray:
         """The hash of the window that starts at each place, under the first base."""
         prefix = self.prefixes[0]
-        inverse = _powers(pow(BASES[0], -1, PRIME), max(self.size, 1))
+        inverse = _powers(INVERSES[0], max(self.size, 1))
         count = max(self.size - WINDOW + 1, 0)
         return (prefix[WINDOW:][:count] + PRIME - prefix[:count]) % PRIME * inverse[:count] % PRIME
 
@@ -74,21 +78,26 @@ class PrefixHashes:
         return low
 
 
-def _span(before: int, after: int, start: int, base: int) -> int:
-    return (after - before) * int(_powers(pow(base, -1, PRIME), start + 1)[start]) % PRIME
+def _span(before: int, after: int, start: int, inverse: int) -> int:
+    return (after - before) * int(_powers(inverse, start + 1)[start]) % PRIME
 
 
 def fingerprint_text(text: str | None) -> str:
     """The fingerprint of one text; NULL counts as empty. Equal texts have equal ones.
 
     A place is selected when the hash of the window there ends in at least ``level`` zero
-    bits, for the least level that selects at most 64 places. The end is always kept.
+    bits: five, or in short texts the least level that selects at most 64 places. The
+    number of places thus grows with the text. Where a few characters repeat over and
+    over, five-bit places count once. The end is always kept.
     """
     hashes = PrefixHashes(text or "")
     windows = hashes.windows().astype(np.int64)
     levels = np.bitwise_count((windows & -windows) - 1)
-    least = int(np.searchsorted(-np.cumsum(np.bincount(levels, minlength=66)[::-1])[::-1], -MOST_POINTS)) if len(levels) else 0
-    at = np.append(np.flatnonzero(levels >= least), hashes.size)
+    least = int(np.searchsorted(-np.cumsum(np.bincount(levels, minlength=66)[::-1])[::-1], -SHORT_POINTS)) if len(levels) else 0
+    least = min(least, POINT_BITS)
+    at = np.flatnonzero(levels >= least)
+    again = np.any([(at >= back) & (windows[at] == windows[np.maximum(at - back, 0)]) for back in range(1, WINDOW + 1)], axis=0)
+    at = np.append(at[~again | (levels[at] < POINT_BITS)], hashes.size)
     points = np.zeros(len(at), _POINT)
     points["at"], points["level"] = at, np.append(levels[at[:-1]], 255)
     points["first"], points["second"] = (p[at] for p in hashes.prefixes)
@@ -100,6 +109,16 @@ def _points(fingerprint: str) -> tuple[int, np.ndarray]:
     return data[0], np.frombuffer(data, _POINT, offset=1)
 
 
+def _neighbours(points: np.ndarray) -> tuple[list, list]:
+    """Places with their prefix hashes, from the start on; length and hashes of the spans between them."""
+    points = np.concatenate([np.zeros(1, _POINT), points[points["at"] > 0]])
+    at, *prefixes = (points[name].astype(np.int64) for name in ("at", "first", "second"))
+    starts, spans = at[:-1], [np.diff(at)]
+    for prefix, inverse in zip(prefixes, INVERSES):
+        spans.append(np.diff(prefix) % PRIME * _powers(inverse, int(at[-1]) + 1)[starts].astype(np.int64) % PRIME)
+    return list(zip(*(x.tolist() for x in (at, *prefixes)))), list(zip(*(x.tolist() for x in spans)))
+
+
 def fingerprint_likeness(one: str, two: str) -> float:
     """Share of two texts, from 0 to 1, that lies in spans found in both fingerprints.
 
@@ -109,21 +128,17 @@ def fingerprint_likeness(one: str, two: str) -> float:
     if one == two:
         return 1.0
     (level_a, a), (level_b, b) = _points(one), _points(two)
-    sides = []
-    for points in (a, b):
-        points = points[points["level"] >= max(level_a, level_b)]
-        rows = [(0, 0, 0)] + [(int(p["at"]), int(p["first"]), int(p["second"])) for p in points if p["at"]]
-        sides.append(rows)
+    least = max(level_a, level_b)
+    (left, spans), (right, others) = (_neighbours(points[points["level"] >= least]) for points in (a, b))
 
     def span(rows: list, i: int, j: int) -> tuple[int, int, int]:
         start, end = rows[i], rows[j]
-        return end[0] - start[0], *(_span(start[k + 1], end[k + 1], start[0], BASES[k]) for k in (0, 1))
+        return end[0] - start[0], *(_span(start[k + 1], end[k + 1], start[0], INVERSES[k]) for k in (0, 1))
 
-    left, right = sides
-    places = {span(right, j, j + 1): j for j in reversed(range(len(right) - 1))}
+    places = {other: j for j, other in reversed(list(enumerate(others)))}
     i = matched = 0
     while i < len(left) - 1:
-        j = places.get(span(left, i, i + 1))
+        j = places.get(spans[i])
         if j is None:
             i += 1
             continue
@@ -134,7 +149,9 @@ def fingerprint_likeness(one: str, two: str) -> float:
                 low = middle
             else:
                 high = middle - 1
-        matched += left[i + low][0] - left[i][0]
+        length = left[i + low][0] - left[i][0]
+        if length >= WINDOW or least < POINT_BITS:  # in long texts shorter spans agree by chance
+            matched += length
         i += low
     return min(1.0, 2 * matched / max(left[-1][0] + right[-1][0], 1))
 

@@ -35,12 +35,19 @@ def test_likeness():
     assert fingerprint_likeness(fingerprint_text(text), fingerprint_text(longer)) == pytest.approx(2 * n / (n + len(longer)), abs=0.08)
 
 
+def test_scattered_edits_cost_long_texts_no_more_than_short_ones():
+    for words in (250, 20_000):
+        text = prose(6, words)
+        edited = "".join(text[i : i + 494] + " other" for i in range(0, len(text), 500))
+        assert fingerprint_likeness(fingerprint_text(text), fingerprint_text(edited)) > 0.75
+
+
 def test_odd_texts(spark):
     texts = [None, "", "a", "short", "x" * 5000, "ab" * 3000, "😀é" * 40, prose(5, 60_000)]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
     prints = rows.select("id", fingerprint(F.col("text")).alias("f"))
     got = {r.id: r.f for r in prints.collect()}
     assert got[0] == got[1] and len(set(got.values())) == len(texts) - 1
-    assert all(len(f) < 1200 for f in got.values())
+    assert all(len(got[i]) < 1200 for i in range(7)) and len(got[7]) < len(texts[7])
     pairs = prints.crossJoin(prints.withColumnsRenamed({"id": "id2", "f": "f2"})).select("id", "id2", likeness(F.col("f"), F.col("f2")).alias("l")).collect()
     assert all(0 <= r.l <= 1 and (r.l == 1 or got[r.id] != got[r.id2]) for r in pairs)
