@@ -4,12 +4,13 @@ Fixed patterns find what stands alone. Numbers that run into each other, or are
 another notation, need a decision on where each begins and ends. There a semi-Markov
 conditional random field scores whole candidate spans (form, number of digits, check
 digit, neighbours) and picks the best division into spans and types at once. It is trained
-on spans that the patterns find in a bounded sample, rewritten and joined in ways the
+on a bounded number of spans that the patterns find, rewritten and joined in ways the
 patterns miss, and on spoiled copies that must be left alone.
 """
 
 from __future__ import annotations
 
+import heapq
 import random
 import re
 from collections.abc import Iterator
@@ -17,7 +18,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -36,7 +38,6 @@ UNITS = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 MOST_UNITS = 24
 #: Longer places are divided piece by piece.
 PIECE_CHARS = 2000
-SAMPLE_ROWS = 4000
 TRAINING_SPANS = 200
 EPOCHS = 6
 
@@ -262,21 +263,29 @@ def find_spans(text: str | None, model: SemiMarkovCrf | None) -> tuple[list[Span
     return base, sorted(added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
-def train_on(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SemiMarkovCrf | None:
-    """Train on at most 200 spans of each kind from about ``sample_rows`` documents."""
-    total = docs.count()
-    if not total:
-        return None
+def train_on(docs: DataFrame) -> SemiMarkovCrf | None:
+    """Train on at most 200 spans, equally many of each kind, chosen by hash from all documents.
+
+    None if the patterns find nothing in any document.
+    """
+    most = TRAINING_SPANS // len(KINDS)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[str, set[tuple[int, str]]] = {kind: set() for kind in KINDS}
         for batch in batches:
-            found = [(k, text[a:b]) for text in batch["text"].to_pylist() for k, a, b in pattern_spans(text or "") if b - a < 100]
-            yield pa.RecordBatch.from_pylist([{"kind": k, "span": s} for k, s in found], pa.schema([("kind", pa.string()), ("span", pa.string())]))
+            for text in batch["text"].to_pylist():
+                for kind, start, end in pattern_spans(text or ""):
+                    if end - start < 100:
+                        span = text[start:end]
+                        kept[kind].add((xxhash.xxh3_64_intdigest(span.encode()) >> 1, span))
+            kept = {kind: set(heapq.nsmallest(most, found)) for kind, found in kept.items()}
+        rows = [{"kind": kind, "place": place, "span": span} for kind, found in kept.items() for place, span in found]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("kind", pa.string()), ("place", pa.int64()), ("span", pa.string())]))
 
-    chosen = docs.select(F.col("text").cast("string")).sample(min(1.0, sample_rows / total), seed=5)
-    found = chosen.mapInArrow(spans, "kind string, span string").distinct()
-    rows = [r for kind in KINDS for r in found.where(F.col("kind") == kind).orderBy(F.xxhash64("span"), "span").limit(TRAINING_SPANS // len(KINDS)).collect()]
-    return train([(r.kind, r.span) for r in rows])
+    found = docs.select(F.col("text").cast("string")).mapInArrow(spans, "kind string, place long, span string").distinct()
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy("place", "span"))
+    rows = found.withColumn("rank", rank).where(F.col("rank") <= most).collect()
+    return train([(r.kind, r.span) for r in sorted(rows, key=lambda r: (KINDS.index(r.kind), r.rank))])
 
 
 def find_personal_data(docs: DataFrame, model: SemiMarkovCrf | None = None) -> DataFrame:
@@ -284,7 +293,7 @@ def find_personal_data(docs: DataFrame, model: SemiMarkovCrf | None = None) -> D
 
     ``base`` has the patterns' matches, ``added`` what the model finds besides; both are
     ordered by kind and start, and no added span overlaps another. Without a model one is
-    trained on a sample of ``docs``. Input columns with these names are replaced. A NULL
+    trained on what the patterns find in ``docs``. Input columns with these names are replaced. A NULL
     text has no spans; an empty table stays empty.
     """
     model = model or train_on(docs)

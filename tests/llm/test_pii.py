@@ -1,7 +1,8 @@
 import random
 
 import pytest
-from keelson.llm.pii import PATTERNS, find_personal_data, find_spans, luhn_valid, pattern_spans, train
+from keelson.llm.pii import PATTERNS, find_personal_data, find_spans, luhn_valid, pattern_spans, train, train_on
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, base string"
 
@@ -69,6 +70,13 @@ def test_other_numbers_are_left_alone(model):
         assert find_spans(text, model) == ([], [])
 
 
+def test_rare_data_in_a_large_table_is_trained_on(spark):
+    made_up = F.when(F.col("id") == 31_000, "call +1 (212) 555-0123").otherwise("nothing here")
+    model = train_on(spark.range(40_000).select(made_up.alias("text")))
+    text = "call 213-555-0188 now"
+    assert [text[a:b] for _, a, b in find_spans(text, model)[1]] == ["213-555-0188"]
+
+
 def test_table(spark, model):
     rng = random.Random(4)
     rows = [(i, f"text {span} end", "x") for i, (_, span) in enumerate(samples(3, 10))]
