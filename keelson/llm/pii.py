@@ -36,8 +36,8 @@ NATIONAL_PHONE = re.compile(r"\([0-9]{3}\) ?[0-9]{3}[-. ][0-9]{4}|[0-9]{3}([-. ]
 NUMBERS = re.compile(r"[+(]?[0-9][\x20().0-9+-]*[0-9]")
 UNITS = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 MOST_UNITS = 24
-#: Longer places are divided piece by piece.
-PIECE_CHARS = 2000
+#: Units whose spans are scored at a time.
+BLOCK_UNITS = 1000
 TRAINING_SPANS = 200
 EPOCHS = 6
 
@@ -112,11 +112,13 @@ class SemiMarkovCrf:
         self.weights = np.zeros((len(KINDS) + 1, size))
         self.moves = np.zeros((len(KINDS) + 1, len(KINDS) + 1))
 
-    def lattice(self, text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
-        """Single units and longer intervals ``(i, j)`` with the form of a span; their features."""
-        units = [m.span() for m in UNITS.finditer(text)]
+    def lattice(self, text: str, units: list[tuple[int, int]], first: int = 0, last: int | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
+        """Single units and longer intervals ``(i, j)`` with the form of a span; their features.
+
+        Only those that start at the units from ``first`` up to ``last``.
+        """
         edges, rows = [], []
-        for i, (start, _) in enumerate(units):
+        for i, (start, _) in enumerate(units[first:last], first):
             for j in range(i + 1, min(i + MOST_UNITS, len(units)) + 1):
                 end = units[j - 1][1]
                 forms = _forms(text[start:end])
@@ -158,22 +160,21 @@ class SemiMarkovCrf:
             values += 0.5 * step / np.sqrt(square + 1e-6) - 1e-4 * values
 
     def divide(self, text: str) -> list[Span]:
-        """The spans of the most likely division."""
-        edges, features = self.lattice(text)
-        if not edges:
-            return []
-        n, labels = max(j for _, j in edges), len(self.weights)
-        best, back = np.full((n + 1, labels), -np.inf), {}
-        best[0, 0] = 0.0
-        for (i, j), score in zip(edges, self._scores(edges, features)):
-            ways = best[i][:, None] + self.moves + score
-            top = ways.max(axis=0)
-            for label in np.flatnonzero(top > best[j]):
-                best[j, label], back[j, label] = top[label], (i, int(ways[:, label].argmax()))
+        """The spans of the most likely division; memory for features does not grow with the text."""
         units = [m.span() for m in UNITS.finditer(text)]
+        n, labels = len(units), len(self.weights)
+        best, back = np.full((n + 1, labels), -np.inf), np.zeros((n + 1, labels, 2), np.int32)
+        best[0, 0] = 0.0
+        for first in range(0, n, BLOCK_UNITS):
+            edges, features = self.lattice(text, units, first, first + BLOCK_UNITS)
+            for (i, j), score in zip(edges, self._scores(edges, features)):
+                ways = best[i][:, None] + self.moves + score
+                top = ways.max(axis=0)
+                for label in np.flatnonzero(top > best[j]):
+                    best[j, label], back[j, label] = top[label], (i, ways[:, label].argmax())
         spans, at, label = [], n, int(best[n].argmax())
         while at:
-            start, previous = back[at, label]
+            start, previous = back[at, label].tolist()
             if label:
                 spans.append((KINDS[label - 1], units[start][0], units[at - 1][1]))
             at, label = start, previous
@@ -216,7 +217,7 @@ def train(found: list[tuple[str, str]]) -> SemiMarkovCrf | None:
             size = len(UNITS.findall(part))
             truth |= {(at, at + size): KINDS.index(kind) + 1} if kind else {(at + i, at + i + 1): 0 for i in range(size)}
             at += size
-        edges, features = model.lattice(text)
+        edges, features = model.lattice(text, [m.span() for m in UNITS.finditer(text)])
         if set(truth) <= set(edges):
             ready.append((edges, features, truth))
     state = [np.zeros_like(model.weights), np.zeros_like(model.moves)]
@@ -255,11 +256,10 @@ def find_spans(text: str | None, model: SemiMarkovCrf | None) -> tuple[list[Span
     for _, start, end in base:
         taken[start:end] = b"\1" * (end - start)
     for start, end in _doubtful(text, taken):
-        for low in range(start, end, PIECE_CHARS):
-            for kind, a, b in model.divide(text[low : min(end, low + PIECE_CHARS)]):
-                if not any(taken[low + a : low + b]):
-                    added.append((kind, low + a, low + b))
-                    taken[low + a : low + b] = b"\1" * (b - a)
+        for kind, a, b in model.divide(text[start:end]):
+            if not any(taken[start + a : start + b]):
+                added.append((kind, start + a, start + b))
+                taken[start + a : start + b] = b"\1" * (b - a)
     return base, sorted(added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

@@ -70,6 +70,14 @@ def test_other_numbers_are_left_alone(model):
         assert find_spans(text, model) == ([], [])
 
 
+def test_long_places_are_divided_as_a_whole(model):
+    rng = random.Random(6)
+    numbers = [f"({rng.randrange(200, 999)}) 555-{rng.randrange(10000):04d}" for _ in range(600)]
+    text = " ".join(numbers)
+    assert [text[a:b] for _, a, b in find_spans(text, model)[1]] == numbers
+    assert find_spans("7" * 2000 + card(rng), model) == ([], [])
+
+
 def test_rare_data_in_a_large_table_is_trained_on(spark):
     made_up = F.when(F.col("id") == 31_000, "call +1 (212) 555-0123").otherwise("nothing here")
     model = train_on(spark.range(40_000).select(made_up.alias("text")))
