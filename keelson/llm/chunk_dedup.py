@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 MIN_CHUNK = 16
 CUT_BITS = 4
 MIN_BYTES = 120
+#: An edge of a passage moves at most this far to keep a word whole.
+WORD_BYTES = 56
 #: A random number for each byte value.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
 _DOC = ["doc_id", "text_hash"]
@@ -79,7 +81,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 def delete_passages(text: str, chunks: list[tuple[int, int]], min_bytes: int) -> tuple[str, list[tuple[int, int]]]:
     """The text without runs of repeated chunks of at least ``min_bytes``; and these runs.
 
-    Words cut by a run's edge stay whole. Runs are given in code points of ``text``.
+    Words cut by a run's edge stay whole; where no white space is near, as in text written
+    without spaces, the run is cut between characters. Runs are given in code points of ``text``.
     """
     data, runs = text.encode(), []
     for start, end in sorted(set(chunks)):
@@ -91,10 +94,14 @@ def delete_passages(text: str, chunks: list[tuple[int, int]], min_bytes: int) ->
     for start, end in runs:
         if end - start < min_bytes:
             continue
-        while 0 < start < end and not data[start - 1 : start].isspace():
-            start += 1
-        while start < end < len(data) and not data[end - 1 : end].isspace():
-            end -= 1
+        at = start
+        while 0 < at < end and not data[at - 1 : at].isspace():
+            at += 1
+        start = at if at - start <= WORD_BYTES else start
+        at = end
+        while start < at < len(data) and not data[at - 1 : at].isspace():
+            at -= 1
+        end = at if end - at <= WORD_BYTES else end
         if start < end:
             kept.append(data[last:start].decode())
             length = len(data[start:end].decode())

@@ -41,6 +41,17 @@ def test_shared_passages_go_from_later_documents(spark):
     assert out[900].text == texts[900] and out[901].text == ""
 
 
+def test_passages_without_spaces_go(spark):
+    rng = random.Random(3)
+    passage, *others = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(200)) for _ in range(5))
+    texts = [others[0] + passage + others[1], others[2] + passage + others[3]]
+    first, second = dedup_passages(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).orderBy("doc_id").collect()
+    assert first.text == texts[0] and len(second.deleted) == 1
+    start, end = second.deleted[0]
+    assert texts[1][start:end] in passage and end - start > 150
+    assert second.text == texts[1][:start] + texts[1][end:]
+
+
 def test_odd_rows(spark):
     text = prose(7, 100)
     rows = [(None, text, None), (1, text, None), (1, text, None), (2, None, None), (3, "", None), (4, "z" * 100_000, None)]
