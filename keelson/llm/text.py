@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelson.session import fresh_path
+from keelson.session import stored
+
+__all__ = ["WHITE_SPACE", "WORD", "stored", "word_count", "words"]
 
 #: A word is a longest run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -20,15 +22,3 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """How many words a text has; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Later steps then start from the files, so a lost executor costs a re-read and not the
-    work before it.
-    """
-    spark = df.sparkSession
-    path = fresh_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
