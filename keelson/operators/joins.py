@@ -19,6 +19,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     it gets a shuffle of its own, and adaptive execution splits busy keys over several tasks
     or, where ``groups`` is small, sends it to all tasks and leaves ``rows`` where they are.
     """
-    other = stored(groups, "groups").withColumnsRenamed({key: f"_group_{key}" for key in keys})
+    return join_stored(rows, stored(groups, "groups"), keys, how)
+
+
+def join_stored(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_groups`` for ``groups`` that are read from files already."""
+    other = groups.withColumnsRenamed({key: f"_group_{key}" for key in keys})
     same = reduce(lambda a, b: a & b, (rows[key].eqNullSafe(other[f"_group_{key}"]) for key in keys))
     return rows.join(other, same, how).drop(*(f"_group_{key}" for key in keys))
