@@ -13,6 +13,7 @@ from keelson.llm.mixing import plan_mix
 from keelson.llm.packing import pack_documents
 from keelson.llm.pii import KINDS, find_personal_data
 from keelson.llm.quality import judge_quality
+from keelson.llm.sharding import balance_shards
 from keelson.llm.simhash import near_duplicate_groups
 from keelson.llm.token_files import read_token_files, write_token_files
 from keelson.session import fresh_path, read_table
@@ -89,3 +90,14 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(number, KINDS), F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(every).alias("spans"), F.size("added").alias("n_added")
     )
+
+
+def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document; equal texts stay together, and counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")
+    )
+    return balance_shards(docs, ["text_hash"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
