@@ -21,10 +21,10 @@ from keelson.operators import market as M
 from keelson.session import fresh_path, read_table
 from keelson.sources.feeds import EVENT_SCHEMA, parse_feed_lines, reject_report
 from keelson.sources.files import (
-    clear_partitions,
     partition_audit,
     scan_csv_inferred,
     scan_partition,
+    scan_table,
     scan_table_dates,
     sink_by_record_type,
     sink_replace_partitions,
@@ -93,23 +93,22 @@ def end_of_day_load(events: DataFrame, output_dir: str, dates: Iterable | None =
     scanned and shuffled once.
     """
     corrected = M.corrected_events(events, dates)
-    if dates is not None:
-        dates = list(dates)
-        clear_partitions(corrected, output_dir, [{"rec_type": r, "trade_dt": d} for r in ("T", "Q") for d in dates])
-    sink_replace_partitions(corrected, output_dir, ["rec_type", "trade_dt"])
+    dates = None if dates is None else list(dates)
+    loaded = [{"rec_type": r, "trade_dt": d} for r in ("T", "Q") for d in dates or []]
+    sink_replace_partitions(corrected, output_dir, ["rec_type", "trade_dt"], loaded)
     return read_corrected(events.sparkSession, output_dir, dates)
 
 
 def read_corrected(spark: SparkSession, output_dir: str, dates: Iterable | None = None) -> DataFrame:
     """Corrected trades and quotes of the stored tables, in one event layout; a filter on
     rec_type or trade_dt prunes to the matching folders."""
-    stored = spark.read.parquet(output_dir)
-    if dates is not None:
-        stored = M._dates_filter(stored, dates)
-    return stored.select(*[F.col(c).cast(_EOD_TYPES[c]) for c in EOD_COLUMNS])
+    stored = scan_table(spark, output_dir, EOD_SCHEMA)
+    return stored if dates is None else M._dates_filter(stored, dates)
 
 
-_EOD_TYPES = {c: (EVENT_SCHEMA[c].dataType if c in EVENT_SCHEMA.names else "timestamp_ntz") for c in EOD_COLUMNS}
+EOD_SCHEMA = T.StructType(
+    [T.StructField(c, EVENT_SCHEMA[c].dataType if c in EVENT_SCHEMA.names else T.TimestampNTZType()) for c in EOD_COLUMNS]
+)
 
 
 def end_of_day_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,10 +185,10 @@ def market_day_report(spark: SparkSession, corrected_dir: str, trade_date: dt.da
     business day, quotes of the day.
     """
     if trade_date is None:
-        trade_date = spark.read.parquet(corrected_dir).agg(F.max("trade_dt")).first()[0]
+        trade_date = read_corrected(spark, corrected_dir).agg(F.max("trade_dt")).first()[0]
     days = [] if trade_date is None else [trade_date, _prev_weekday(trade_date)]
-    trades = scan_table_dates(spark, corrected_dir, days).where(F.col("rec_type") == "T")
-    quotes = scan_table_dates(spark, corrected_dir, days[:1]).where(F.col("rec_type") == "Q")
+    trades = scan_table_dates(spark, corrected_dir, days, schema=EOD_SCHEMA).where(F.col("rec_type") == "T")
+    quotes = scan_table_dates(spark, corrected_dir, days[:1], schema=EOD_SCHEMA).where(F.col("rec_type") == "Q")
     return M.day_report(trades.unionByName(quotes), trade_date)
 
 
@@ -203,8 +202,9 @@ def market_day_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars from the trade partition of the events, stored by record type."""
     folder = fresh_path(spark, "events_by_type")
-    sink_by_record_type(market_events(spark, data_dir), folder)
-    return M.trade_minute_bars(scan_partition(spark, folder, "partition", "T"))
+    events = market_events(spark, data_dir)
+    sink_by_record_type(events, folder)
+    return M.trade_minute_bars(scan_partition(spark, folder, "partition", "T", events.schema))
 
 
 def feed_reject_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,9 +235,8 @@ def quote_analytics(
     result = M.quote_analytics(corrected)
     if wanted is not None:
         result = M._dates_filter(result, wanted)
-        clear_partitions(result, output_dir, [{"trade_dt": d} for d in wanted])
-    sink_replace_partitions(result, output_dir, ["trade_dt"])
-    stored = spark.read.parquet(output_dir).select(*result.columns)
+    sink_replace_partitions(result, output_dir, ["trade_dt"], [{"trade_dt": d} for d in wanted or []])
+    stored = scan_table(spark, output_dir, result.schema)
     return stored if wanted is None else M._dates_filter(stored, wanted)
 
 
@@ -323,12 +322,10 @@ def daily_load(events: DataFrame, output_dir: str, dates: Iterable | None = None
         trades = M._dates_filter(trades, dates, "trade_date")
 
     def store(cleaned: DataFrame) -> None:
-        if dates is not None:
-            clear_partitions(cleaned, output_dir, [{"trade_date": d} for d in dates])
-        sink_replace_partitions(cleaned, output_dir, ["trade_date"])
+        sink_replace_partitions(cleaned, output_dir, ["trade_date"], [{"trade_date": d} for d in dates or []])
 
     before, after = _store_cleaned(trades, store)
-    stored = events.sparkSession.read.parquet(output_dir).select(*trades.columns)
+    stored = scan_table(events.sparkSession, output_dir, trades.schema)
     if dates is not None:
         stored = M._dates_filter(stored, dates, "trade_date")
     return stored, before, after
@@ -378,10 +375,8 @@ def trade_analytics(trades: DataFrame, quotes: DataFrame, output_dir: str, dates
         dates = list(dates)
         trades = M._dates_filter(trades, dates, "trade_date")
     joined = M.trades_with_same_time_quote(M.trade_analytics(trades), quotes)
-    if dates is not None:
-        clear_partitions(joined, output_dir, [{"trade_date": d} for d in dates])
-    sink_replace_partitions(joined, output_dir, ["trade_date"])
-    return M._dates_filter(trades.sparkSession.read.parquet(output_dir).select(*joined.columns), dates, "trade_date")
+    sink_replace_partitions(joined, output_dir, ["trade_date"], [{"trade_date": d} for d in dates or []])
+    return M._dates_filter(scan_table(trades.sparkSession, output_dir, joined.schema), dates, "trade_date")
 
 
 def trade_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ a ``fmt`` argument and need their connector on the classpath.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,20 +56,26 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return text.select(*[(c if changed else t).alias(name) for name, c, t, changed in pick])
 
 
-def scan_partition(spark: SparkSession, root: str, column: str, value, fmt: str = "parquet") -> DataFrame:
+def scan_table(spark: SparkSession, root: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+    """A stored table. With its ``schema`` it can be read even where no row was ever written."""
+    reader = spark.read.format(fmt)
+    return reader.schema(schema).load(root).select(*schema.names) if schema else reader.load(root)
+
+
+def scan_partition(
+    spark: SparkSession, root: str, column: str, value, schema: T.StructType | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """One partition of a partitioned table: the root is read and filtered, so the partition
     column survives and only the matching directories are listed and scanned."""
-    return spark.read.format(fmt).load(root).where(F.col(column) == F.lit(value))
+    return scan_table(spark, root, schema, fmt).where(F.col(column) == F.lit(value))
 
 
 def scan_table_dates(
-    spark: SparkSession, root: str, dates: Sequence, column: str = "trade_dt", fmt: str = "parquet"
+    spark: SparkSession, root: str, dates: Sequence, column: str = "trade_dt", schema: T.StructType | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Some dates of a date-partitioned table (partition pruning from the filter)."""
-    import datetime as dt
-
     values = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
-    return spark.read.format(fmt).load(root).where(F.col(column).isin(*[F.lit(v) for v in values]))
+    return scan_table(spark, root, schema, fmt).where(F.col(column).isin(*[F.lit(v) for v in values]))
 
 
 def scan_jdbc(
@@ -110,13 +118,23 @@ def sink_table_overwrite(df: DataFrame, path: str, partition_cols: Sequence[str]
     writer.save(path)
 
 
-def sink_replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
+def sink_replace_partitions(
+    df: DataFrame, path: str, partition_cols: Sequence[str], loaded: Sequence[dict[str, object]] = (), fmt: str = "parquet"
+) -> None:
     """Replace only the partitions present in ``df``; all other partitions stay untouched.
 
+    ``loaded`` names partitions that ``df`` stands for, whether it has rows of them or not;
+    those without rows are emptied. New files are written aside and take the place of the old
+    ones when all are complete, so a load that fails leaves every partition as it was.
+
     A rebalance on the partition columns clusters rows so each task writes few files, while
     adaptive execution splits a partition value with too many rows across tasks (a plain
     repartition by date would send a whole day to one task).
     """
+    rows = Observation()
+    found = [reduce(lambda a, b: a & b, (F.col(c) == F.lit(v) for c, v in values.items())) for values in loaded]
+    if found:
+        df = df.observe(rows, *(F.count_if(here).alias(str(i)) for i, here in enumerate(found)))
     (
         df.hint("rebalance", *partition_cols)
         .write.format(fmt)
@@ -125,17 +143,11 @@ def sink_replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[s
         .partitionBy(*partition_cols)
         .save(path)
     )
-
-
-def clear_partitions(df: DataFrame, path: str, partitions: Sequence[dict[str, object]]) -> None:
-    """Leave the given partitions of a table without rows, ahead of a load that may bring none.
-
-    Each is overwritten with no rows of ``df``'s other columns.
-    """
-    for values in partitions:
-        empty = df.sparkSession.createDataFrame([], df.drop(*values).schema)
-        folder = "/".join(f"{column}={value}" for column, value in values.items())
-        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{folder}")
+    for i, values in enumerate(loaded):
+        if not rows.get.get(str(i)):
+            nothing = df.sparkSession.createDataFrame([], df.drop(*values).schema)
+            folder = "/".join(f"{column}={values[column]}" for column in partition_cols)
+            nothing.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static").save(f"{path}/{folder}")
 
 
 def sink_by_record_type(df: DataFrame, path: str, column: str = "partition") -> None:

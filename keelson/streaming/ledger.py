@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from keelson.operators.banking import STATEMENT_SCHEMA
 from keelson.operators.ledger import ACCOUNT_RULE, OUTPUT_SCHEMA, _apply, classify_operations
 from keelson.session import fresh_path
+from keelson.sources.files import scan_table
 from keelson.streaming.common import drain, stream_table
 
 STATE_SCHEMA = "balance_cents long, last_seq long"
@@ -90,7 +91,7 @@ def stream_ledger(
     out = ledger_stream(ops)
     writer = out.writeStream.format("parquet").option("path", output_dir).outputMode("append")
     drain(writer, checkpoint)
-    rows = spark.read.parquet(output_dir)
+    rows = scan_table(spark, output_dir, out.schema)
     return rows, final_balances(rows)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.session import fresh_path
+from keelson.sources.files import scan_table
 from keelson.streaming.common import drain, stream_landed_lines
 
 # The amount is read as a decimal, exact for a number of any size and for a numeric string.
@@ -67,7 +68,7 @@ def stream_fraud_routing(
     routed = route(parse_payments(lines), rule if rule is not None else threshold_rule())
     writer = routed.writeStream.format("parquet").option("path", output_dir).partitionBy("topic").outputMode("append")
     drain(writer, checkpoint)
-    return spark.read.parquet(output_dir).select(*OUTPUT_COLUMNS)
+    return scan_table(spark, output_dir, routed.schema)
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

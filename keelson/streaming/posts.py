@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.session import fresh_path
+from keelson.sources.files import scan_table
 from keelson.streaming.common import drain, stream_landed_lines
 
 POST_SCHEMA = T.StructType(
@@ -62,7 +63,7 @@ def stream_posts(spark: SparkSession, data_dir: str, table_dir: str, checkpoint:
     projected = project_posts(stream_landed_lines(spark, data_dir, "posts/"))
     writer = projected.writeStream.format("parquet").option("path", table_dir).outputMode("append")
     drain(writer, checkpoint)
-    return spark.read.parquet(table_dir).select(*OUTPUT_COLUMNS)
+    return scan_table(spark, table_dir, projected.schema)
 
 
 def stream_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:

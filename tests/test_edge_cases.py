@@ -6,13 +6,19 @@ import glob
 import tempfile
 import time
 
+import pytest
 from keelson.functions.dates import previous_trading_day
 from keelson.operators.profiling import correlation_matrix
 from keelson.plans.activity import accident_report, daily_bar_report, land_symbol_bars
+from keelson.plans import market
 from keelson.plans.market import end_of_day_load
+from keelson.session import read_table
 from keelson.sources.feeds import EVENT_SCHEMA, parse_feed_lines
+from keelson.sources.files import scan_table, sink_replace_partitions
 from keelson.sources.textfiles import parse_sale_lines
-from keelson.streaming.payments import parse_payments
+from keelson.streaming.ledger import stream_ledger_job
+from keelson.streaming.payments import parse_payments, stream_fraud_routing_job
+from keelson.streaming.posts import stream_posts_job
 from pyspark.sql import functions as F
 
 LINES = "file_path string, line_no long, line string"
@@ -107,3 +113,38 @@ def test_reload_replaces_exactly_the_loaded_dates(spark):
     assert [(r.rec_type, str(r.trade_dt)) for r in loaded] == [("T", "2026-03-04")]
     assert end_of_day_load(first.limit(0), folder, []).count() == 0
     assert spark.read.parquet(folder).where("trade_dt = '2026-03-03'").count() == 2
+
+
+def test_failed_load_leaves_the_old_day(spark):
+    folder = tempfile.mkdtemp() + "/table"
+    old = spark.createDataFrame([(1, "2026-03-02"), (2, "2026-03-03")], "v int, day string")
+    sink_replace_partitions(old, folder, ["day"])
+    broken = old.withColumn("v", F.when(F.col("v") == 1, F.raise_error(F.lit("lost file"))).otherwise(9))
+    loaded = [{"day": "2026-03-02"}, {"day": "2026-03-03"}]
+    with pytest.raises(Exception, match="lost file"):
+        sink_replace_partitions(broken, folder, ["day"], loaded)
+    assert {tuple(r) for r in scan_table(spark, folder, old.schema).collect()} == {(1, "2026-03-02"), (2, "2026-03-03")}
+    sink_replace_partitions(old.where("v = 2"), folder, ["day"], loaded)
+    assert {tuple(r) for r in scan_table(spark, folder, old.schema).collect()} == {(2, "2026-03-03")}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        market.end_of_day_load_job,
+        market.prior_day_close_job,
+        market.trades_with_latest_quote_job,
+        market.quote_analytics_job,
+        market.daily_load_job,
+        market.trade_analytics_job,
+        market.market_day_report_job,
+        market.trade_minute_bars_job,
+        stream_fraud_routing_job,
+        stream_posts_job,
+        stream_ledger_job,
+    ],
+)
+def test_tables_without_rows(spark, odd, job, tmp_path):
+    for table in ("market_events", "landed_lines", "bank_txns"):
+        read_table(spark, odd, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert job(spark, str(tmp_path)).collect() == []
