@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from keelson.functions.columns import bind_schema
 from keelson.functions.dates import previous_business_day, previous_trading_day
 from keelson.operators import market as M
+from keelson.operators.consolidated import consolidated_quotes
 from keelson.session import fresh_path, read_table
 from keelson.sources.feeds import EVENT_SCHEMA, parse_feed_lines, reject_report
 from keelson.sources.files import (
@@ -178,6 +179,12 @@ def trades_with_latest_quote_job(spark: SparkSession, data_dir: str) -> DataFram
     return M.trades_asof_quote(M.corrected_trades(corrected), M.corrected_quotes(corrected))
 
 
+def consolidated_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market-wide best bid and ask at every corrected quote."""
+    corrected = end_of_day_load(market_events(spark, data_dir), fresh_path(spark, "consolidated"))
+    return consolidated_quotes(corrected.where("rec_type = 'Q'"))
+
+
 def market_day_report(spark: SparkSession, corrected_dir: str, trade_date: dt.date | None = None) -> DataFrame:
     """Range, close, change and spread per symbol and exchange on one day, by default the last.
 
@@ -668,3 +675,24 @@ SELECT CASE WHEN ok THEN d_dt END AS trade_dt, CASE WHEN ok THEN rec ELSE 'B' EN
        CASE WHEN ok THEN rec ELSE 'B' END AS partition, CASE WHEN NOT ok THEN line END AS raw_line
 FROM v
 """
+
+CONSOLIDATED_QUOTES_SQL = f"""
+WITH q AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_dt, symbol ORDER BY event_tm, event_seq_nb NULLS FIRST, exchange) AS i
+  FROM ({CORRECTED_EVENTS_SQL})
+  WHERE rec_type = 'Q' AND trade_dt IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL AND event_tm IS NOT NULL
+),
+e AS (SELECT DISTINCT trade_dt, symbol, exchange AS ex FROM q),
+standing AS (
+  SELECT trade_dt, symbol, i, ex, max(CASE WHEN exchange = ex THEN i END) OVER (PARTITION BY trade_dt, symbol, ex ORDER BY i) AS j
+  FROM q JOIN e USING (trade_dt, symbol)
+),
+best AS (
+  SELECT s.trade_dt, s.symbol, s.i, max(o.bid_pr) AS bid, min(o.ask_pr) AS ask,
+         first(ex ORDER BY o.bid_pr DESC, ex) FILTER (o.bid_pr IS NOT NULL) AS bid_ex,
+         first(ex ORDER BY o.ask_pr, ex) FILTER (o.ask_pr IS NOT NULL) AS ask_ex
+  FROM standing s JOIN q o ON o.trade_dt = s.trade_dt AND o.symbol = s.symbol AND o.i = s.j GROUP BY ALL
+)
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, bid_pr, ask_pr, bid, bid_ex, ask, ask_ex, ask - bid
+FROM q JOIN best USING (trade_dt, symbol, i)
+"""

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.operators import profiling as P
 from keelson.operators import retail as R
-from keelson.session import read_table
+from keelson.operators.baskets import baskets_of, frequent_pairs
+from keelson.operators.segments import customer_figures, segment_rows
+from keelson.operators.subscriptions import feature_influence, model_quality, score_orders, train_model
+from keelson.session import fresh_path, read_table, stored
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,6 +76,21 @@ def products_by_department_job(spark, data_dir):
     return R.products_by_department(_t(spark, data_dir, "grocery_products"), _t(spark, data_dir, "grocery_departments"))
 
 
+def frequent_product_pairs_job(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Products often bought together, with their names (NULL outside the catalog)."""
+    pairs = frequent_pairs(baskets_of(_t(spark, data_dir, "grocery_orders"), _t(spark, data_dir, "grocery_lines")), min_support)
+    names = _t(spark, data_dir, "grocery_products")
+    for x in "ab":
+        pairs = pairs.join(names.select(F.col("product_id").alias(f"product_{x}"), F.col("product_name").alias(f"name_{x}")), f"product_{x}", "left")
+    return pairs.select("product_a", "product_b", "name_a", "name_b", "orders_together", "support", "confidence_ab", "confidence_ba", "lift")
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Grocery customers in ``k`` segments by number of orders, days between them and spending."""
+    figures = customer_figures(_t(spark, data_dir, "grocery_orders"), customer_lifetime_value_job(spark, data_dir))
+    return segment_rows(stored(figures, "customer-figures"), ["orders", "avg_gap_days", "value"], k)
+
+
 # ---- pet-food orders -------------------------------------------------------------------
 
 
@@ -133,6 +153,39 @@ def stratified_split_job(spark, data_dir, seed: int = 42):
     return P.stratified_split(features_and_label_job(spark, data_dir), "label", 0.2, seed)
 
 
+def subscription_model(orders: DataFrame, output_dir: str, seed: int = 42) -> DataFrame:
+    """Learn from four fifths of the orders whether one belongs to an active subscription; score all.
+
+    Stores under ``output_dir`` the fitted ``model``, its ``quality`` on the test rows (accuracy and
+    log loss) and the ``influence`` of each feature. Later orders are scored by
+    :func:`score_new_orders`. Without training rows every probability is one half.
+    """
+    ids = ["customer_id", "pet_id"]
+    rows = P.features_and_label(orders, MODEL_LABEL, [c for c in MODEL_DROP_COLUMNS if c not in ids])
+    rows = stored(P.stratified_split(rows, "label", 0.2, seed), "split")
+    features = [c for c in rows.columns if c not in (*ids, "label", "split")]
+    train = rows.where("split = 'train'")
+    if train.isEmpty():
+        scored = rows.withColumn("probability", F.lit(0.5))
+    else:
+        train_model(train, features, seed=seed).write().overwrite().save(f"{output_dir}/model")
+        model = PipelineModel.load(f"{output_dir}/model")
+        scored = score_orders(rows, features, model)
+        feature_influence(model, orders.sparkSession).write.mode("overwrite").parquet(f"{output_dir}/influence")
+    model_quality(scored.where("split = 'test'")).write.mode("overwrite").parquet(f"{output_dir}/quality")
+    return scored.select(*ids, "pet_order_number", "label", "split", "probability")
+
+
+def score_new_orders(orders: DataFrame, output_dir: str) -> DataFrame:
+    """``orders`` with the ``probability`` that the model stored under ``output_dir`` gives them."""
+    features = [c for c in orders.columns if c not in (*MODEL_DROP_COLUMNS, MODEL_LABEL)]
+    return score_orders(orders, features, PipelineModel.load(f"{output_dir}/model"))
+
+
+def subscription_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscription_model(pet_orders(spark, data_dir), fresh_path(spark, "subscriptions"))
+
+
 # ---- the same results in DuckDB SQL ------------------------------------------------------
 
 AISLE_SEARCH_SQL = "SELECT aisle_id, aisle FROM grocery_aisles WHERE regexp_matches(aisle, 'dog')"
@@ -217,3 +270,15 @@ SELECT * EXCLUDE (customer_id, pet_id, pet_signup_datetime, order_payment_date,
        pet_has_active_subscription AS label
 FROM pet_orders
 """
+
+FREQUENT_PRODUCT_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM grocery_lines JOIN grocery_orders USING (order_id) WHERE eval_set IN ('prior', 'train')),
+n AS (SELECT count(DISTINCT order_id) AS n FROM b),
+p AS (SELECT product_id, count(*) AS k FROM b GROUP BY ALL),
+t AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS k FROM b x JOIN b y USING (order_id) WHERE x.product_id < y.product_id GROUP BY ALL)
+SELECT a, b, na.product_name, nb.product_name, t.k, t.k::DOUBLE / n, t.k::DOUBLE / pa.k, t.k::DOUBLE / pb.k,
+       (t.k::DOUBLE / n) / ((pa.k::DOUBLE / n) * (pb.k::DOUBLE / n))
+FROM t CROSS JOIN n JOIN p pa ON pa.product_id = a JOIN p pb ON pb.product_id = b
+LEFT JOIN grocery_products na ON na.product_id = a LEFT JOIN grocery_products nb ON nb.product_id = b
+WHERE 100 * t.k >= n
+"""
