@@ -2,8 +2,9 @@
 
 Texts are cut into chunks where a gear hash of the last 32 bytes ends in zero bits. Cuts
 depend on the text around them only, so after an insertion the same chunks appear again.
-Chunks are compared by digest; all but the first occurrence are repeats. Repeats that
-follow each other make a passage, and passages of at least ``min_bytes`` bytes go.
+From each cut on, as many chunks as make up ``min_bytes`` bytes are a passage. Passages are
+compared by digest, and all but the first occurrence go. Short phrases that are known
+from different places are no repeat, since the whole passage must have occurred.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.operators.joins import join_groups
+
 MIN_CHUNK = 16
 CUT_BITS = 4
 MIN_BYTES = 120
@@ -44,17 +47,32 @@ def chunk_bounds(data: bytes) -> list[int]:
     return [*bounds, len(data)]
 
 
-def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def passage_spans(bounds: list[int], min_bytes: int) -> tuple[list[int], list[int]]:
+    """Starts and ends of the shortest runs of whole chunks with ``min_bytes`` bytes.
+
+    One begins at every cut that has enough text after it, and one more ends with the text.
+    """
+    cuts = np.array(bounds)
+    starts = cuts[cuts + min_bytes <= cuts[-1]]
+    if not len(starts):
+        return [], []
+    ends = cuts[np.searchsorted(cuts, starts + min_bytes)]
+    if ends[-1] < cuts[-1]:
+        starts, ends = np.append(starts, starts[-1]), np.append(ends, cuts[-1])
+    return starts.tolist(), ends.tolist()
+
+
+def _passage_batches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     digest = xxhash.xxh3_64_intdigest
     for batch in batches:
         counts, starts, ends, digests = [], [], [], []
         for text in batch["text"]:
             data = (text.as_py() or "").encode()
-            bounds = chunk_bounds(data)
-            counts.append(len(bounds) - 1)
-            starts += bounds[:-1]
-            ends += bounds[1:]
-            digests += [digest(data[a:b]) for a, b in zip(bounds, bounds[1:])]
+            first, last = passage_spans(chunk_bounds(data), min_bytes)
+            counts.append(len(first))
+            starts += first
+            ends += last
+            digests += [digest(data[a:b]) for a, b in zip(first, last)]
         rows = pa.array(np.repeat(np.arange(len(counts)), counts))
         yield pa.RecordBatch.from_arrays(
             [
@@ -68,32 +86,32 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, start, end`` of chunks that occur at an earlier place."""
-    chunks = docs.select(*_DOC, "text").mapInArrow(_chunk_batches, "doc_id long, text_hash long, start int, length int, digest long")
+def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``doc_id, text_hash, start, end`` of passages that occur at an earlier place."""
+    passages = docs.select(*_DOC, "text").mapInArrow(
+        lambda batches: _passage_batches(batches, min_bytes), "doc_id long, text_hash long, start int, length int, digest long"
+    )
     place = F.struct(*_DOC, "start")
-    first = chunks.groupBy("digest").agg(F.min(place).alias("first"))
-    return chunks.join(first, "digest").where(place > F.col("first")).select(
+    known = passages.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return join_groups(passages, known, ["digest"]).where(place > F.col("first")).select(
         *_DOC, "start", (F.col("start") + F.col("length")).alias("end")
     )
 
 
-def delete_passages(text: str, chunks: list[tuple[int, int]], min_bytes: int) -> tuple[str, list[tuple[int, int]]]:
-    """The text without runs of repeated chunks of at least ``min_bytes``; and these runs.
+def delete_passages(text: str, passages: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
+    """The text without its repeated passages, and runs of such passages that were deleted.
 
     Words cut by a run's edge stay whole; where no white space is near, as in text written
     without spaces, the run is cut between characters. Runs are given in code points of ``text``.
     """
     data, runs = text.encode(), []
-    for start, end in sorted(set(chunks)):
-        if runs and runs[-1][1] == start:
-            runs[-1][1] = end
+    for start, end in sorted(set(passages)):
+        if runs and runs[-1][1] >= start:
+            runs[-1][1] = max(runs[-1][1], end)
         else:
             runs.append([start, end])
     kept, deleted, last, chars = [], [], 0, 0
     for start, end in runs:
-        if end - start < min_bytes:
-            continue
         at = start
         while 0 < at < end and not data[at - 1 : at].isspace():
             at += 1
@@ -122,8 +140,8 @@ def dedup_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     keyed = docs.select(
         F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").alias("text")
     )
-    chunks = repeated_chunks(keyed).groupBy(*_DOC).agg(F.collect_set(F.struct("start", "end")).alias("chunks"))
-    chunks = chunks.withColumnsRenamed({"doc_id": "cut_id", "text_hash": "cut_hash"})
+    passages = repeated_passages(keyed, min_bytes).groupBy(*_DOC).agg(F.collect_set(F.struct("start", "end")).alias("passages"))
+    passages = passages.withColumnsRenamed({"doc_id": "cut_id", "text_hash": "cut_hash"})
     same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash"))
 
     @F.pandas_udf("text string, deleted array<struct<start: int, end: int>>")
@@ -133,11 +151,11 @@ def dedup_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
             if text is None or ranges is None:
                 rows.append((text, []))
             else:
-                left, spans = delete_passages(text, [(r["start"], r["end"]) for r in ranges], min_bytes)
+                left, spans = delete_passages(text, [(r["start"], r["end"]) for r in ranges])
                 rows.append((left, [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(rows, columns=["text", "deleted"])
 
-    whole = keyed.drop("text").join(chunks, same, "left")  # the text travels once, inside doc
-    result = whole.select("doc", cut("doc.text", "chunks").alias("cut"))
+    whole = keyed.drop("text").join(passages, same, "left")  # the text travels once, inside doc
+    result = whole.select("doc", cut("doc.text", "passages").alias("cut"))
     own = [(F.col("cut.text") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns if c != "deleted"]
     return result.select(*own, F.col("cut.deleted").alias("deleted"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.text import stored
+from keelson.operators.joins import join_groups
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,11 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.select(F.col("hi").alias("node"), F.col("lo").alias("other")).union(edges.select("lo", "hi"))
         least = both.groupBy("node").agg(F.min("other").alias("least"))
         handed = (
-            both.join(least, "node")
+            join_groups(both, least, ["node"])
             .where("other > node")
             .select(F.col("other").alias("hi"), F.least("node", "least").alias("lo"))
             .distinct()
         )
         lowest = handed.groupBy("hi").agg(F.min("lo").alias("least"))
-        pointed = handed.join(lowest, "hi").select(F.explode(F.array(F.struct("hi", F.col("least").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("least").alias("lo")))).alias("e"))
+        pointed = join_groups(handed, lowest, ["hi"]).select(F.explode(F.array(F.struct("hi", F.col("least").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("least").alias("lo")))).alias("e"))
         edges = stored(pointed.select("e.*").where("hi != lo").distinct(), "edges")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.text import word_count
+from keelson.operators.joins import join_groups
 
 MIN_WORDS = 50
 _DOC = ["doc_id", "text_hash"]
@@ -76,9 +77,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .where("first != last")
         .select("fingerprint")
     )
-    matched = windows.join(shared, "fingerprint", "left_semi")
+    matched = join_groups(windows, shared, ["fingerprint"], "left_semi")
     first = matched.groupBy("lines_hash").agg(F.min(_place("start")).alias("first"), F.max(_place("start")).alias("last"))
-    return matched.join(first.where("first != last"), "lines_hash").where(_place("start") > F.col("first")).select(*_DOC, "start", "end")
+    return join_groups(matched, first.where("first != last"), ["lines_hash"]).where(_place("start") > F.col("first")).select(*_DOC, "start", "end")
 
 
 def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -110,4 +111,4 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         for c in docs.columns
         if c != "deleted_lines"
     ]
-    return joined.select(*own, F.coalesce(F.size("deleted"), F.lit(0)).alias("deleted_lines"))
+    return joined.select(*own, F.when(F.col("deleted").isNull(), 0).otherwise(F.size("deleted")).alias("deleted_lines"))

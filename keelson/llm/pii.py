@@ -56,7 +56,7 @@ def luhn_valid(digits: str) -> bool:
 
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(int(part) <= 255 for part in found.split("."))
+        return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in found.split("."))
     digits = _digits(found) if kind in ("card", "phone") else ""
     return kind == "email" or (13 <= len(digits) <= 19 and luhn_valid(digits) if kind == "card" else 9 <= len(digits) <= 15)
 

@@ -7,9 +7,9 @@ reachable over links form a group.
 Candidates come from an embedding: a fingerprint is cut into segments of two bits, and
 each becomes its number of ones. One differing bit changes one count by one, so the
 Manhattan distance between count vectors never exceeds the number of differing bits. Cut
-the vector into ``max_bits + 2`` groups: two linked fingerprints have equal counts in at
-least two groups. Every pair of groups thus spans a grid, linked fingerprints meet in a
-cell of some grid, and only there are they compared, bit by bit.
+the vector into twice as many groups as bits may differ: two linked fingerprints have equal
+counts in at least half of them. Every half of the groups thus spans a grid, linked fingerprints
+meet in a cell of some grid, and only there are they compared, bit by bit.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components
 from keelson.llm.text import stored
+from keelson.operators.joins import join_groups
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -67,9 +68,9 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def _grid_cells(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """``(cell, fingerprint)``: the cell of each fingerprint in every grid."""
-    segments = np.array_split(np.arange(32), max_bits + 2)
-    masks = [sum(3 << (2 * int(s)) for s in group) for group in segments]
-    signed = [int(np.uint64(a | b).astype(np.int64)) for a, b in combinations(masks, 2)]
+    groups = max(1, 2 * max_bits)
+    masks = [sum(3 << (2 * int(s)) for s in group) for group in np.array_split(np.arange(32), groups)]
+    signed = [int(np.uint64(sum(half)).astype(np.int64)) for half in combinations(masks, groups - max_bits)]
     even = F.col("fingerprint").bitwiseAND(F.lit(_EVEN_BITS))
     odd = F.shiftrightunsigned("fingerprint", 1).bitwiseAND(F.lit(_EVEN_BITS))
     counts = even.bitwiseXOR(odd).bitwiseOR(F.shiftleft(even.bitwiseAND(odd), 1))  # 0, 1 or 2 in each pair of bits
@@ -134,7 +135,7 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     cells = _grid_cells(fingerprints, max_bits)
     crowd = cells.groupBy("cell").count().where("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK_ROWS)
-    placed = cells.join(crowd, "cell").select("cell", "fingerprint", blocks.alias("blocks"))
+    placed = join_groups(cells, crowd, ["cell"]).select("cell", "fingerprint", blocks.alias("blocks"))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
     other = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = other.select(

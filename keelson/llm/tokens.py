@@ -13,6 +13,8 @@ _GAP = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=\S\n)(?=\S)")
 #: Latin letters end here in Unicode. What a tokenizer makes of them does not depend on their neighbours.
 _LATIN_END = 0x250
+#: Longer pieces, such as text without spaces, rarely repeat and are not remembered.
+LONGEST_KNOWN = 64
 
 
 class _Pieces(dict):
@@ -47,16 +49,18 @@ class _Pieces(dict):
         found = self.older.get(piece)
         if found is None:
             word = self._word.fullmatch(piece)
-            if word is None:
-                ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-            elif word[2]:
-                return self.setdefault(piece, self[word[1]] + self[word[2]])
+            if word and word[2]:
+                found = self[word[1]] + self[word[2]]
             else:
-                ids = [token.id for token in self._model.tokenize(piece.translate(self._letters))]
-            found = b"".join([i.to_bytes(self.width, "little") for i in ids])
-        self[piece] = found
+                ids = self._tokenizer.encode(piece, add_special_tokens=False).ids if word is None else self._word_ids(piece)
+                found = b"".join([i.to_bytes(self.width, "little") for i in ids])
+        if len(piece) <= LONGEST_KNOWN:
+            self[piece] = found
         return found
 
+    def _word_ids(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word.translate(self._letters))]
+
 
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces.

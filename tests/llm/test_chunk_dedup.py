@@ -1,6 +1,6 @@
 import random
 
-from keelson.llm.chunk_dedup import GEAR, chunk_bounds, dedup_passages
+from keelson.llm.chunk_dedup import GEAR, chunk_bounds, dedup_passages, delete_passages, passage_spans
 
 SCHEMA = "doc_id long, text string, chunks string"
 
@@ -61,3 +61,33 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.text) for r in out.collect()), key=str)
     assert got == sorted([(None, text), (1, ""), (1, ""), (2, None), (3, ""), (4, "z" * 100_000)], key=str)
     assert dedup_passages(table.limit(0)).count() == 0
+
+
+def test_text_of_known_phrases_stays(spark):
+    """Each phrase occurred earlier, but in another document."""
+    phrases = [prose(200 + i, 16) for i in range(12)]
+    rows = [(i, f"{prose(600 + i, 50)} {phrase} {prose(800 + i, 50)}", None) for i, phrase in enumerate(phrases)]
+    assert max(map(len, phrases)) < 115
+    rows.append((50, " ".join(phrases), None))
+    assert dedup_passages(spark.createDataFrame(rows, SCHEMA)).where("doc_id = 50").first().text == rows[-1][1]
+
+
+def plain_dedup(texts, min_bytes):
+    """Documents in order, compared passage by passage with all before them."""
+    known, out = set(), []
+    for text in texts:
+        data = text.encode()
+        spans = list(zip(*passage_spans(chunk_bounds(data), min_bytes)))
+        gone = []
+        for a, b in sorted(spans):
+            (gone.append((a, b)) if data[a:b] in known else known.add(data[a:b]))
+        out.append(delete_passages(text, gone)[0])
+    return out
+
+
+def test_equals_a_plain_pass(spark):
+    rng = random.Random(5)
+    parts = [prose(i, 30) for i in range(25)]
+    texts = [" ".join(rng.choice(parts) for _ in range(rng.randint(1, 5))) + prose(900 + i, 9) for i in range(60)]
+    got = dedup_passages(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == plain_dedup(texts, 120)

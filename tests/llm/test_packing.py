@@ -81,3 +81,10 @@ def test_packing_is_gapless_and_lossless(spark):
     assert all(docs[k] == v for k, v in want if k > 0)
     assert docs[7].count(2) >= 3
     assert pack_documents(table.limit(0), name).count() == 0
+
+
+def test_text_without_spaces_is_not_remembered():
+    encoder, rng = PieceEncoder(tokenizer_file("byte_bpe_50k.json")), random.Random(2)
+    for _ in range(50):
+        encoder.encode("".join(rng.choices("abcdefgh1234", k=20_000)))
+    assert sum(map(len, encoder._known)) < 1000

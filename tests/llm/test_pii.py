@@ -1,7 +1,8 @@
 import random
 
+import numpy as np
 import pytest
-from keelson.llm.pii import PATTERNS, find_personal_data, find_spans, luhn_valid, pattern_spans, train, train_on
+from keelson.llm.pii import KINDS, PATTERNS, UNITS, find_personal_data, find_spans, luhn_valid, pattern_spans, train, train_on
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, base string"
@@ -78,6 +79,53 @@ def test_long_places_are_divided_as_a_whole(model):
     assert find_spans("7" * 2000 + card(rng), model) == ([], [])
 
 
+def test_numbers_of_any_length(model):
+    for text in ["9" * 5000 + ".1.1.1", "1.1.1." + "7" * 5000, "call " + "1 2" * 3000]:
+        assert find_spans(text, model)[0] == []
+    padded = "0" * 5000 + "12.1.1.1"
+    assert find_spans(padded, None)[0] == [("ip", 0, len(padded))]
+
+
+def every_division(n):
+    """All ways to cut ``n`` units into neighbouring intervals."""
+    if n == 0:
+        yield []
+    for first in range(1, n + 1):
+        for rest in every_division(n - first):
+            yield [(0, first), *((i + first, j + first) for i, j in rest)]
+
+
+def test_best_division_of_all(model):
+    rng = random.Random(12)
+    texts = ["1.2.3.4 5.6", "a@b.c d", "10.1.1.1.2", "(212) 555-0123 4", "x@y.z@q.r"]
+    texts += ["".join(rng.choice(["10", "7", ".", "@", "a", " "]) for _ in range(9)) for _ in range(25)]
+    for text in texts:
+        units = [m.span() for m in UNITS.finditer(text)]
+        edges, features = model.lattice(text, units)
+        scores = dict(zip(edges, model._scores(edges, features)))
+
+        def total(spans):
+            labels = {(a, b): 1 + KINDS.index(kind) for kind, a, b in spans}
+            cuts, last, value = [], 0, 0.0
+            starts = {units[i][0]: i for i in range(len(units))}
+            ends = {units[i][1]: i + 1 for i in range(len(units))}
+            inside = {i for a, b in labels for i in range(starts[a], ends[b])}
+            cuts = sorted([(starts[a], ends[b], label) for (a, b), label in labels.items()] + [(i, i + 1, 0) for i in range(len(units)) if i not in inside])
+            for i, j, label in cuts:
+                value += model.moves[last, label] + scores[i, j][label]
+                last = label
+            return value
+
+        best = -np.inf
+        for division in every_division(len(units)):
+            if all(edge in scores for edge in division):
+                values = np.array([0.0] + [-np.inf] * len(KINDS))
+                for edge in division:
+                    values = (values[:, None] + model.moves).max(axis=0) + scores[edge]
+                best = max(best, values.max())
+        assert abs(total(model.divide(text)) - best) < 1e-9
+
+
 def test_rare_data_in_a_large_table_is_trained_on(spark):
     made_up = F.when(F.col("id") == 31_000, "call +1 (212) 555-0123").otherwise("nothing here")
     model = train_on(spark.range(40_000).select(made_up.alias("text")))

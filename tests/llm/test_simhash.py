@@ -3,7 +3,8 @@ import random
 import numpy as np
 import xxhash
 from keelson.llm.components import connected_components
-from keelson.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, simhash_text
+from keelson.llm.simhash import _grid_cells, drop_near_duplicates, link_fingerprints, near_duplicate_groups, simhash_text
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, fingerprint string"
 
@@ -83,3 +84,10 @@ def test_groups_and_dedup(spark):
     assert out.columns == table.columns
     assert sorted(r.doc_id for r in out.collect()) == sorted(set(groups.values()))
     assert near_duplicate_groups(table.limit(0)).count() == 0
+
+
+def test_few_fingerprints_are_compared(spark):
+    """For a million random fingerprints these would be ten million comparisons."""
+    prints = spark.range(30_000).select(F.xxhash64("id").alias("fingerprint"))
+    sizes = _grid_cells(prints, 4).groupBy("cell").count()
+    assert sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] < 10_000_000 * 0.03**2
