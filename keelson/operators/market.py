@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import previous_business_day
-from keelson.operators.timeseries import _null_safe_join, order_key, running_last, trailing_window
+from keelson.operators.joins import join_groups
+from keelson.operators.timeseries import order_key, running_last, trailing_window
 
 RECORD_KEY = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"]
 TRADE_COLUMNS = [*RECORD_KEY, "file_tm", "trade_pr"]
@@ -93,12 +94,12 @@ def latest_correction(df: DataFrame, key: Sequence[str] = RECORD_KEY, newest: st
 def latest_correction_ties(trades: DataFrame, key: Sequence[str] = RECORD_KEY, newest: str = "file_tm") -> DataFrame:
     """Every row tied for the newest ``newest`` per key; rows with NULL ``newest`` dropped.
 
-    The newest time per key is aggregated (map-side) and joined back null-safely, so a key
-    with very many copies is split by adaptive skew handling instead of buffered in a window.
+    The newest time per key is aggregated, stored and joined back, so the rows of a key with
+    very many copies are spread over several tasks instead of buffered in one window.
     """
     live = trades.where(F.col(newest).isNotNull())
     newest_per_key = live.groupBy(*key).agg(F.max(newest).alias("_newest"))
-    joined = _null_safe_join(live, newest_per_key, list(key), "inner")
+    joined = join_groups(live, newest_per_key, key)
     return joined.where(F.col(newest) == F.col("_newest")).drop("_newest")
 
 

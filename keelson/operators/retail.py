@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.operators.joins import join_groups
+
 LINE_COLUMNS = [
     "order_id",
     "user_id",
@@ -179,17 +181,16 @@ def regulars_by_promo(regular_orders: DataFrame) -> DataFrame:
 def order_frequency(orders: DataFrame) -> DataFrame:
     """Each row with its customer's count of non-NULL order numbers; NULL customers get NULL.
 
-    The count is aggregated per customer and joined back, so a customer with very many
-    rows is reduced map-side instead of buffered whole in one window task.
+    The count is aggregated per customer, stored and joined back, so the rows of a customer
+    with very many are spread over several tasks instead of buffered in one window.
     """
     counts = (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count("pet_order_number").alias("order_frequency"))
     )
-    return orders.select("customer_id", "pet_id", "pet_order_number", "order_payment_date").join(
-        counts, "customer_id", "left"
-    ).select("customer_id", "pet_id", "pet_order_number", "order_payment_date", "order_frequency")
+    rows = orders.select("customer_id", "pet_id", "pet_order_number", "order_payment_date")
+    return join_groups(rows, counts, ["customer_id"], "left")
 
 
 def top_values(df: DataFrame, column: str, n: int = 10, name: str = "row_count") -> DataFrame:

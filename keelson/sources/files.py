@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,8 @@ from keelson.functions.columns import bind_schema
 
 #: Headed CSV in which nothing gets lost: quotes are doubled inside quotes, line breaks may
 #: stand in quotes, an empty field is NULL and a quoted empty one is empty text. A file whose
-#: header differs from the first file's is an error. One task reads a file.
+#: header differs from the first file's is an error. One task reads a file, unless the caller
+#: says that no value holds a line break.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -32,23 +33,28 @@ CSV_OPTIONS = {
 }
 
 
-def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _csv_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", str(line_breaks).lower())
+
+
+def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """A headed CSV read as text and bound to ``schema`` by snake-cased header name.
 
+    Where no value holds a line break, ``line_breaks=False`` lets several tasks share a file.
     Binding by name (not position) keeps a file with reordered or extra columns correct;
     values that do not read as their type become NULL.
     """
-    return bind_schema(spark.read.options(**CSV_OPTIONS).csv(path), schema)
+    return bind_schema(_csv_reader(spark, line_breaks).csv(path), schema)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """A headed CSV with inferred types, at the cost of two extra passes over the data.
 
     A column gets another type than text only if every value can be written back as it
-    stands in the file; leading zeros, for one, keep it text.
+    stands in the file; leading zeros, for one, keep it text. ``line_breaks`` as above.
     """
-    text = spark.read.options(**CSV_OPTIONS).csv(path)
-    guess = spark.read.options(**CSV_OPTIONS, inferSchema="true").csv(path).schema
+    text = _csv_reader(spark, line_breaks).csv(path)
+    guess = _csv_reader(spark, line_breaks).option("inferSchema", "true").csv(path).schema
     columns = [F.col("`" + c.replace("`", "``") + "`") for c in text.columns]
     typed = [c.try_cast(f.dataType) for c, f in zip(columns, guess)]
     altered = text.agg(*[F.count_if(~c.eqNullSafe(t.cast("string"))).alias(str(i)) for i, (c, t) in enumerate(zip(columns, typed))])
