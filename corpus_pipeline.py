@@ -41,7 +41,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids in sequences of 4096, all sources in proportion."""
+    """Token ids in sequences of 4096; over every 64 of them all sources are in proportion."""
     return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 
