@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.text import word_count
+from keelson.llm.text import stored, word_count
 from keelson.operators.joins import join_groups
 
 MIN_WORDS = 50
@@ -70,7 +70,7 @@ def _place(line: str) -> Column:
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Windows whose lines occur, in the same order, at an earlier place."""
-    windows = line_windows(docs, min_words)
+    windows = stored(line_windows(docs, min_words), "line-windows")
     shared = (
         windows.groupBy("fingerprint")
         .agg(F.min(_place("at")).alias("first"), F.max(_place("at")).alias("last"))
