@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.operators.timeseries import running_last
+
 DAY = ["trade_dt", "symbol"]
 _BEST = ["best_bid", "best_bid_exchange", "best_ask", "best_ask_exchange"]
 
@@ -95,5 +97,32 @@ def consolidated_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
+def execution_quality(trades: DataFrame, market: DataFrame) -> DataFrame:
+    """How each exchange's trades compare with the best bid and ask of the whole market.
+
+    ``market`` holds consolidated quotes. A trade meets the last of them at or before its time,
+    whatever the exchange. Per trade date, symbol and exchange: number of trades, those that meet a
+    bid and an ask, those of them priced outside the two, and the mean effective spread (twice the
+    distance from the middle). Trades without date, symbol, exchange, time or price are left out.
+    """
+    best = ["best_bid_pr", "best_ask_pr"]
+    # One row per instant: the last quote in order of sequence number (NULL first) and exchange.
+    last = F.max(F.struct("event_seq_nb", "exchange", *best)).alias("last")
+    moments = market.groupBy(*DAY, "event_tm").agg(last).select(*DAY, "event_tm", *(f"last.{c}" for c in best))
+    traded = trades.dropna(subset=[*DAY, "exchange", "event_tm", "trade_pr"]).select(*DAY, "event_tm", "exchange", "trade_pr")
+    timeline = moments.withColumn("is_trade", F.lit(0)).unionByName(traded.withColumn("is_trade", F.lit(1)), allowMissingColumns=True)
+    timeline = timeline.withColumn("no_seq", F.lit(None).cast("long"))
+    order = ["event_tm", "is_trade", "no_seq"]
+    met = running_last(timeline, DAY, "event_tm", order, "no_seq", F.col("is_trade") == 0, best, "market").where("is_trade = 1")
+    bid, ask, price = F.col("market.best_bid_pr"), F.col("market.best_ask_pr"), F.col("trade_pr")
+    spread = F.abs(price * 2 - bid - ask)
+    return met.groupBy(*DAY, "exchange").agg(
+        F.count("*").alias("trades"),
+        F.count(spread).alias("compared_trades"),
+        F.count_if(spread.isNotNull() & ((price < bid) | (price > ask))).alias("outside_trades"),
+        F.try_divide(F.sum(spread).cast("double"), F.count(spread)).alias("avg_effective_spread"),
+    )
+
+
 def _fields(df: DataFrame) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)

@@ -8,10 +8,12 @@ aggregation and adaptive skew-join splitting rather than by a single hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.joins import join_groups
+from keelson.operators.joins import join_groups, join_stored
+from keelson.operators.medians import group_medians
+from keelson.session import stored
 
 LINE_COLUMNS = [
     "order_id",
@@ -197,3 +199,58 @@ def top_values(df: DataFrame, column: str, n: int = 10, name: str = "row_count")
     """The ``n`` most frequent non-NULL values of a column, taken whole; ties by value."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(name))
     return counts.orderBy(F.col(name).desc(), F.col(column).asc()).limit(n)
+
+
+def repair_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with missing prices and quantities filled, and a ``reason`` where that can't be.
+
+    Exact repeats count once. A NULL price or quantity becomes the median of those given for the same
+    product (of two middle values the smaller). Lines of unknown orders or products, or with a price
+    below 0 or a quantity below 1, keep their values and don't count in medians.
+    """
+    known = {"order_id": orders.select("order_id", F.lit(True).alias("has_order_id"))}
+    known["product_id"] = products.select("product_id", F.lit(True).alias("has_product_id"))
+    rows = lines.distinct()
+    for key, table in known.items():
+        rows = join_stored(rows, table, [key], "left")
+    wrong = (
+        F.when(F.col("has_order_id").isNull(), "unknown_order")
+        .when(F.col("has_product_id").isNull(), "unknown_product")
+        .when((F.col("price") < 0) | (F.col("quantity") < 1), "out_of_range")
+    )
+    rows = stored(rows.withColumn("wrong", wrong), "checked-lines")
+    given = {}
+    for column in ("price", "quantity"):
+        usual = group_medians(rows.where("wrong IS NULL"), ["product_id"], column)
+        rows = join_groups(rows, usual.select("product_id", F.col("low").alias(f"usual_{column}")), ["product_id"], "left")
+        given[column] = F.coalesce(column, f"usual_{column}")
+    no_value = given["price"].isNull() | given["quantity"].isNull()
+    rows = rows.withColumn("reason", F.coalesce("wrong", F.when(no_value, "no_value")))
+    kept = F.col("reason").isNull()
+    filled = kept & (F.col("price").isNull() | F.col("quantity").isNull())
+    values = [F.when(kept, given[c]).otherwise(F.col(c)).alias(c) if c in given else F.col(c) for c in lines.columns]
+    return rows.select(*values, filled.alias("filled"), "reason")
+
+
+def signup_cohorts(orders: DataFrame) -> DataFrame:
+    """The share of each month's newly signed-up pets that get orders in later months.
+
+    A pet belongs to the month of its first sign-up and is active in each month that holds one of its
+    payments. ``month_no`` counts months from sign-up; activity before it is left out.
+    """
+
+    def month(time: str) -> Column:
+        return F.year(time) * 12 + F.month(time)
+
+    pets = orders.dropna(subset=["pet_id"]).groupBy("pet_id").agg(
+        F.min("pet_signup_datetime").alias("signup"), F.collect_set(month("order_payment_date")).alias("months")
+    )
+    # Number -1 stands for the pet itself, so one grouping counts all pets and the active ones.
+    numbers = F.filter(F.transform("months", lambda m: m - month("signup")), lambda n: n >= 0)
+    pets = pets.where(F.col("signup").isNotNull()).select(
+        F.trunc("signup", "month").alias("cohort"), F.explode(F.array_append(numbers, F.lit(-1))).alias("month_no")
+    )
+    counts = pets.groupBy("cohort", "month_no").agg(F.count("*").alias("active_pets"))
+    everyone = F.max(F.when(F.col("month_no") == -1, F.col("active_pets"))).over(Window.partitionBy("cohort"))
+    shares = counts.withColumn("cohort_pets", everyone).where("month_no >= 0")
+    return shares.select("cohort", "month_no", "cohort_pets", "active_pets", (F.col("active_pets") / F.col("cohort_pets")).alias("retention"))

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from keelson.functions.columns import bind_schema
 from keelson.functions.dates import previous_business_day, previous_trading_day
 from keelson.operators import market as M
-from keelson.operators.consolidated import consolidated_quotes
-from keelson.session import fresh_path, read_table
+from keelson.operators.consolidated import consolidated_quotes, execution_quality
+from keelson.session import fresh_path, read_table, stored
 from keelson.sources.feeds import EVENT_SCHEMA, parse_feed_lines, reject_report
 from keelson.sources.files import (
     partition_audit,
@@ -185,6 +185,13 @@ def consolidated_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidated_quotes(corrected.where("rec_type = 'Q'"))
 
 
+def execution_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade prices of each exchange against the market-wide best bid and ask at that moment."""
+    corrected = end_of_day_load(market_events(spark, data_dir), fresh_path(spark, "execution"))
+    market = stored(consolidated_quotes(corrected.where("rec_type = 'Q'")), "best-quotes")
+    return execution_quality(M.corrected_trades(corrected), market)
+
+
 def market_day_report(spark: SparkSession, corrected_dir: str, trade_date: dt.date | None = None) -> DataFrame:
     """Range, close, change and spread per symbol and exchange on one day, by default the last.
 
@@ -696,3 +703,22 @@ best AS (
 SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, bid_pr, ask_pr, bid, bid_ex, ask, ask_ex, ask - bid
 FROM q JOIN best USING (trade_dt, symbol, i)
 """
+
+EXECUTION_QUALITY_SQL = f"""
+WITH t AS (
+  SELECT trade_dt, symbol, exchange, event_tm, trade_pr FROM ({CORRECTED_EVENTS_SQL})
+  WHERE rec_type = 'T' AND trade_dt IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
+    AND event_tm IS NOT NULL AND trade_pr IS NOT NULL
+),
+m AS (
+  SELECT trade_dt, symbol, event_tm, bid, ask FROM ({CONSOLIDATED_QUOTES_SQL})
+  QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, event_tm ORDER BY event_seq_nb DESC NULLS LAST, exchange DESC) = 1
+),
+met AS (
+  SELECT t.*, bid, ask, 2 * abs(trade_pr - (bid + ask)::DOUBLE / 2) AS spread
+  FROM t ASOF LEFT JOIN m ON t.trade_dt = m.trade_dt AND t.symbol = m.symbol AND t.event_tm >= m.event_tm
+)
+SELECT trade_dt, symbol, exchange, count(*), count(spread),
+       count(*) FILTER (spread IS NOT NULL AND (trade_pr < bid OR trade_pr > ask)), avg(spread)
+FROM met GROUP BY ALL
+"""

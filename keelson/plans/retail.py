@@ -12,6 +12,7 @@ from keelson.operators.baskets import baskets_of, frequent_pairs
 from keelson.operators.segments import customer_figures, segment_rows
 from keelson.operators.subscriptions import feature_influence, model_quality, score_orders, train_model
 from keelson.session import fresh_path, read_table, stored
+from keelson.sources.files import scan_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,6 +86,25 @@ def frequent_product_pairs_job(spark: SparkSession, data_dir: str, min_support:
     return pairs.select("product_a", "product_b", "name_a", "name_b", "orders_together", "support", "confidence_ab", "confidence_ba", "lift")
 
 
+def repair_grocery_lines(lines: DataFrame, orders: DataFrame, products: DataFrame, output_dir: str) -> DataFrame:
+    """Fill missing prices and quantities of order lines and set lines aside that can't be right.
+
+    Stores under ``output_dir`` the ``missing`` values per column before the repair, and all ``lines``
+    by ``table``: ``clean`` ones and those in ``quarantine``, with their reason. Returns both kinds.
+    """
+    P.null_profile(lines.distinct()).write.mode("overwrite").parquet(f"{output_dir}/missing")
+    repaired = R.repair_lines(lines, orders, products)
+    repaired = repaired.withColumn("table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    # One pass writes both tables: each has a folder of its own.
+    repaired.write.mode("overwrite").partitionBy("table").parquet(f"{output_dir}/lines")
+    return scan_table(lines.sparkSession, f"{output_dir}/lines", repaired.schema).drop("table")
+
+
+def grocery_line_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, orders, products = (_t(spark, data_dir, f"grocery_{name}") for name in ("lines", "orders", "products"))
+    return repair_grocery_lines(lines, orders, products, fresh_path(spark, "line-repair"))
+
+
 def customer_segments_job(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Grocery customers in ``k`` segments by number of orders, days between them and spending."""
     figures = customer_figures(_t(spark, data_dir, "grocery_orders"), customer_lifetime_value_job(spark, data_dir))
@@ -126,6 +146,10 @@ def regulars_by_promo_job(spark, data_dir):
     return R.regulars_by_promo(R.regular_customer_orders(pet_orders(spark, data_dir)))
 
 
+def signup_cohorts_job(spark, data_dir):
+    return R.signup_cohorts(pet_orders(spark, data_dir))
+
+
 def order_frequency_job(spark, data_dir):
     return R.order_frequency(pet_orders(spark, data_dir))
 
@@ -282,3 +306,30 @@ FROM t CROSS JOIN n JOIN p pa ON pa.product_id = a JOIN p pb ON pb.product_id =
 LEFT JOIN grocery_products na ON na.product_id = a LEFT JOIN grocery_products nb ON nb.product_id = b
 WHERE 100 * t.k >= n
 """
+
+GROCERY_LINE_REPAIR_SQL = """
+WITH l AS (
+  SELECT *, CASE WHEN order_id NOT IN (SELECT order_id FROM grocery_orders) THEN 'unknown_order'
+                 WHEN product_id NOT IN (SELECT product_id FROM grocery_products) THEN 'unknown_product'
+                 WHEN price < 0 OR quantity < 1 THEN 'out_of_range' END AS wrong
+  FROM (SELECT DISTINCT * FROM grocery_lines)
+),
+m AS (SELECT product_id, quantile_disc(price, 0.5) AS p, quantile_disc(quantity, 0.5) AS q FROM l WHERE wrong IS NULL GROUP BY ALL),
+r AS (
+  SELECT l.*, p, q, coalesce(wrong, CASE WHEN coalesce(price, p) IS NULL OR coalesce(quantity, q) IS NULL THEN 'no_value' END) AS reason
+  FROM l LEFT JOIN m USING (product_id)
+)
+SELECT order_id, product_id, add_to_cart_order, reordered, CASE WHEN reason IS NULL THEN coalesce(price, p) ELSE price END,
+       CASE WHEN reason IS NULL THEN coalesce(quantity, q) ELSE quantity END,
+       reason IS NULL AND (price IS NULL OR quantity IS NULL), reason
+FROM r
+"""
+SIGNUP_COHORTS_SQL = """
+WITH p AS (SELECT pet_id, date_trunc('month', min(pet_signup_datetime))::DATE AS cohort FROM pet_orders GROUP BY 1),
+n AS (SELECT cohort, count(*) AS pets FROM p GROUP BY 1),
+a AS (
+  SELECT cohort, date_diff('month', cohort, order_payment_date::DATE)::INT AS month_no, count(DISTINCT pet_id) AS active
+  FROM pet_orders JOIN p USING (pet_id) WHERE order_payment_date IS NOT NULL GROUP BY ALL
+)
+SELECT cohort, month_no, pets, active, active / pets FROM a JOIN n USING (cohort) WHERE month_no >= 0
+"""

@@ -71,16 +71,21 @@ def stream_fraud_routing(
     return scan_table(spark, output_dir, routed.schema)
 
 
+def landed_minute() -> Column:
+    """The minute in a ``file_path`` that ends in ``/<yyyy-MM-dd>/<HHmm>.json``, NULL in others."""
+    landed = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})([0-9]{2})\.json$"
+    day, hour, minute = (F.regexp_extract("file_path", landed, i) for i in (1, 2, 3))
+    return F.concat(day, F.lit(" "), hour, F.lit(":"), minute).try_cast("timestamp_ntz")
+
+
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Payments, their total amount and the suspicious ones per hour and currency.
 
     ``payments`` are routed payments; the hour comes from a path ending in
     ``/<yyyy-MM-dd>/<HHmm>.json`` and is NULL without one. Currencies are compared in upper case.
     """
-    landed = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})([0-9]{2})\.json$"
-    day, hour, minute = (F.regexp_extract("file_path", landed, i) for i in (1, 2, 3))
-    time = F.concat(day, F.lit(" "), hour, F.lit(":"), minute).try_cast("timestamp_ntz")
-    start = F.when(time.isNotNull(), F.concat(day, F.lit(" "), hour, F.lit(":00")).try_cast("timestamp_ntz"))
+    time = landed_minute()
+    start = time - F.make_dt_interval(mins=F.minute(time))
     return payments.groupBy(start.alias("window_start"), F.upper("currency").alias("currency")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"),
