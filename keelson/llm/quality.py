@@ -1,16 +1,18 @@
 """Quality rules for documents, run as a cascade that stops at the first rejection.
 
-Every document gets a report (word, symbol and repetition counts). Two basic limits are
-checked on the report. Documents within them go through further rules one after another;
-a rule is only evaluated for documents that all rules before it have let pass. The order
-comes from a sample: rules that reject many documents per second of work come first. The
-order changes the cost, never the verdict.
+Rules look at a document's words, symbols and repetitions. They are checked one after another;
+a rule, and the counts that it needs, are only worked out for documents that all rules before it
+have let pass. The order comes from a sample: rules that reject many documents per second of work
+come first. The order changes the cost, never the verdict. :func:`keep_good` works this way.
+:func:`judge_quality` returns all counts of all documents, so only its further rules are skipped.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +31,22 @@ REPORT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 class Rule:
     """A named condition under which a document is rejected.
 
-    It may use ``text`` (never NULL), ``words`` (array) and the columns of the report.
+    It may use ``text`` (never NULL), ``words`` (array) and those columns of the report that
+    ``needs`` names.
     """
 
     name: str
     rejects: Column
+    needs: tuple[str, ...] = tuple(REPORT)
+
+
+def base_rules() -> list[Rule]:
+    """The basic limits: enough words, and few of them in repeated windows."""
+    repeated = F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
+    return [
+        Rule("few_words", F.col("n_words") < MIN_WORDS, ("n_words",)),
+        Rule("repeated_words", repeated, ("n_words", "n_repeat_words")),
+    ]
 
 
 def default_rules() -> list[Rule]:
@@ -41,11 +54,11 @@ def default_rules() -> list[Rule]:
     stutters = _beside("words", 1, lambda a, b: F.when(a == b, F.lit(1)))
     with_letter = F.regexp_count("text", F.lit(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\p{L}]*+\p{L}"))
     return [
-        Rule("symbols", F.col("n_symbols") * 10 > F.col("n_words")),
-        Rule("word_length", ~F.col("word_chars").between(F.col("n_words") * 2, F.col("n_words") * 15)),
-        Rule("repeated_lines", F.col("n_dup_lines") * 2 > F.size(F.split("text", "\n"))),
-        Rule("stutter", F.size(F.array_compact(stutters)) * 5 > F.col("n_words")),
-        Rule("few_letters", with_letter * 10 < F.col("n_words") * 6),
+        Rule("symbols", F.col("n_symbols") * 10 > F.col("n_words"), ("n_words", "n_symbols")),
+        Rule("word_length", ~F.col("word_chars").between(F.col("n_words") * 2, F.col("n_words") * 15), ("n_words", "word_chars")),
+        Rule("repeated_lines", F.col("n_dup_lines") * 2 > F.size(F.split("text", "\n")), ("n_dup_lines",)),
+        Rule("stutter", F.size(F.array_compact(stutters)) * 5 > F.col("n_words"), ("n_words",)),
+        Rule("few_letters", with_letter * 10 < F.col("n_words") * 6, ("n_words",)),
     ]
 
 
@@ -57,19 +70,27 @@ def quality_report(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``n_repeat_words`` words inside eight-word windows that occur twice or more in the text.
     A NULL text counts as empty.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    out = docs.select(F.struct("*").alias("doc"), text.alias("text"))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    out = out.withColumns({"words": words(F.col("text")), "lines": lines})
-    out = out.withColumns(
-        {
-            "n_words": F.size("words").cast("long"),
-            "word_chars": F.length(F.array_join("words", "")).cast("long"),
-            "n_symbols": F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long"),
-            "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        }
-    )
-    return _with_repeated_words(out).select("doc", "text", "words", *REPORT)
+    return _with_counts(_with_words(docs, text_col), REPORT).select("doc", "text", "words", *REPORT)
+
+
+def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
+    out = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return out.withColumn("words", words(F.col("text")))
+
+
+def _with_counts(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add those counts in ``names`` that ``df`` lacks. Where text and words are NULL, they cost nothing."""
+    missing = [name for name in names if name not in df.columns]
+    if "n_dup_lines" in missing:
+        df = df.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.array_join("words", "")),
+        "n_symbols": F.regexp_count("text", F.lit(r"[#*$%&|<>]")),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+    }
+    df = df.withColumns({name: counts[name].cast("long") for name in missing if name in counts})
+    return _with_repeated_words(df) if "n_repeat_words" in missing else df
 
 
 def _beside(values: str, gap: int, combine) -> Column:
@@ -103,26 +124,37 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
 
 
-def order_rules(docs: DataFrame, text_col: str, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejected documents per second, measured on about ``sample_rows`` rows."""
-    total = docs.count()
-    if total == 0 or not rules:
-        return list(rules)
-    chosen = docs.select(text_col).sample(min(1.0, sample_rows / total), seed=7)
-    sample = quality_report(chosen, text_col).select("text", "words", *REPORT).persist()
-    sample.count()
+def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """The rules by rejected documents per second, each with the counts that ``sample`` still lacks.
 
-    def worth(rule: Rule) -> float:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-        return rejected / (time.perf_counter() - began)
+    Every job is run twice, so that no rule pays for its compilation, and the time of a job
+    without a rule is taken off.
+    """
+
+    def measured(df: DataFrame, rejects: Column) -> tuple[int, float]:
+        counted = df.agg(F.count_if(rejects))
+        times = []
+        for _ in range(2):
+            began = time.perf_counter()
+            rejected = counted.first()[0]
+            times.append(time.perf_counter() - began)
+        return rejected, min(times)
 
+    sample = sample.persist()
     try:
-        return sorted(rules, key=worth, reverse=True)
+        _, idle = measured(sample, F.lit(False))
+        found = [measured(_with_counts(sample, rule.needs), rule.rejects) for rule in rules]
+        worth = {rule.name: rejected / max(seconds - idle, 0.001) for rule, (rejected, seconds) in zip(rules, found)}
+        return sorted(rules, key=lambda rule: worth[rule.name], reverse=True)
     finally:
         sample.unpersist()
 
 
+def _some(docs: DataFrame, text_col: str, sample_rows: int) -> DataFrame:
+    """About ``sample_rows`` random texts; they only settle the order of rules."""
+    return docs.select(text_col).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=7)
+
+
 def judge_quality(
     docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
@@ -133,11 +165,10 @@ def judge_quality(
     are replaced. Repeated rows are judged alike; an empty table stays empty.
     """
     report = quality_report(docs, text_col)
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
-    )
+    base_failed = reduce(lambda a, b: a | b, (rule.rejects for rule in base_rules()))
+    sample = quality_report(_some(docs, text_col, sample_rows), text_col).drop("doc")
     rejected = F.lit(False)
-    for rule in reversed(order_rules(docs, text_col, default_rules() if rules is None else rules, sample_rows)):
+    for rule in reversed(order_rules(sample, default_rules() if rules is None else rules)):
         rejected = F.when(F.coalesce(rule.rejects, F.lit(False)), F.lit(True)).otherwise(rejected)
     added = [*REPORT, "base_failed", "kept"]
     own = [F.col("doc")[c].alias(c) for c in docs.columns if c not in added]
@@ -149,7 +180,21 @@ def judge_quality(
     )
 
 
-def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass the rules, with their own columns only."""
-    packed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return judge_quality(packed).where("kept").select("row.*")
+def keep_good(
+    docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with their own columns only.
+
+    The basic limits take part in the cascade. A document that a rule rejects loses its text and
+    words there, so that whatever comes later has nothing to do for it.
+    """
+    rules = [*base_rules(), *(default_rules() if rules is None else rules)]
+    sample = _with_words(_some(docs, text_col, sample_rows), text_col).drop("doc")
+    judged = _with_words(docs, text_col)
+    for rule in order_rules(sample, rules):
+        judged = _with_counts(judged, rule.needs)
+        passes = ~F.coalesce(rule.rejects, F.lit(False))
+        judged = judged.withColumn("passes", passes).withColumns({c: F.when(F.col("passes"), F.col(c)) for c in ("text", "words")})
+    # As in judge_quality, the row number keeps the filter from repeating the steps before it.
+    kept = F.col("text").isNotNull() & (F.monotonically_increasing_id() >= 0)
+    return judged.select("doc", kept.alias("kept")).where("kept").select("doc.*")

@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from keelson.llm.quality import Rule, judge_quality, keep_good, quality_report
+from keelson.llm.quality import Rule, default_rules, judge_quality, keep_good, order_rules, quality_report
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, words string"
@@ -65,3 +65,19 @@ def test_order_of_rules_does_not_change_the_verdict(spark):
 
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_cascade_keeps_what_the_full_report_keeps(spark):
+    texts = TEXTS + [PROSE + f" {i} " + sign * i for i in range(0, 26, 2) for sign in ("# ", "12 ", "so ", "x\n")]
+    docs = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(texts)], SCHEMA)
+    packed = docs.select("doc_id", "text")
+    kept = {r.doc_id for r in judge_quality(packed).where("kept").collect()}
+    for rules in (default_rules(), default_rules()[::-1]):
+        assert {r.doc_id for r in keep_good(docs, rules=rules).collect()} == kept
+    assert 10 < len(kept) < len(texts) - 20
+
+
+def test_rules_that_reject_much_for_little_work_come_first(spark):
+    sample = spark.createDataFrame([(t or "", (t or "").split()) for t in TEXTS], "text string, words array<string>")
+    never, often = Rule("never", F.lit(False), ()), Rule("often", F.length("text") >= 0, ())
+    assert [r.name for r in order_rules(sample, [never, often])] == ["often", "never"]
