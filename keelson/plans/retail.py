@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keelson.operators import profiling as P
 from keelson.operators import retail as R
 from keelson.operators.baskets import baskets_of, frequent_pairs
+from keelson.operators.reorders import rank_reorders, reorder_candidates, score_reorders, train_reorder_model
 from keelson.operators.segments import customer_figures, segment_rows
 from keelson.operators.subscriptions import feature_influence, model_quality, score_orders, train_model
 from keelson.session import fresh_path, read_table, stored
@@ -210,6 +211,38 @@ def subscription_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscription_model(pet_orders(spark, data_dir), fresh_path(spark, "subscriptions"))
 
 
+NEXT_BASKET_COLUMNS = ["order_id", "user_id", "eval_set", "product_id", "probability", "rank"]
+
+
+def next_basket(orders: DataFrame, lines: DataFrame, output_dir: str) -> DataFrame:
+    """Rank for every train and test order the products its customer bought before, the likeliest first.
+
+    The model learns from the train orders. Stores under ``output_dir`` the fitted ``model`` and its
+    ``quality`` on the test orders (accuracy and log loss). Later orders are ranked by
+    :func:`rank_next_baskets`. Without train orders every probability is one half.
+    """
+    rows = stored(reorder_candidates(orders, lines), "candidates")
+    train = rows.where("eval_set = 'train'")
+    if train.isEmpty():
+        scored = rows.withColumn("probability", F.lit(0.5))
+    else:
+        train_reorder_model(train).write().overwrite().save(f"{output_dir}/model")
+        scored = score_reorders(rows, PipelineModel.load(f"{output_dir}/model"))
+    model_quality(scored.where("eval_set = 'test'"), "bought").write.mode("overwrite").parquet(f"{output_dir}/quality")
+    return rank_reorders(scored).select(*NEXT_BASKET_COLUMNS)
+
+
+def rank_next_baskets(orders: DataFrame, lines: DataFrame, output_dir: str) -> DataFrame:
+    """The ranking of :func:`next_basket` for other orders, by the model stored under ``output_dir``."""
+    scored = score_reorders(reorder_candidates(orders, lines), PipelineModel.load(f"{output_dir}/model"))
+    return rank_reorders(scored).select(*NEXT_BASKET_COLUMNS)
+
+
+def next_basket_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders, lines = (_t(spark, data_dir, name) for name in ("grocery_orders", "grocery_lines"))
+    return next_basket(orders, lines, fresh_path(spark, "next-basket"))
+
+
 # ---- the same results in DuckDB SQL ------------------------------------------------------
 
 AISLE_SEARCH_SQL = "SELECT aisle_id, aisle FROM grocery_aisles WHERE regexp_matches(aisle, 'dog')"
