@@ -7,11 +7,14 @@ readers accept lines read straight from files by :func:`read_text_lines`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.session import read_table
+from keelson.operators.joins import join_groups
+from keelson.session import read_table, stored
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -20,6 +23,8 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+#: How paths of local files may start.
+LOCAL = r"^file:(//)?"
 
 
 def landed_lines(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
@@ -39,23 +44,22 @@ def lines_under(lines: DataFrame, prefix: str, suffix: str | None = None) -> Dat
 def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Every line of every file below ``root`` as (file_path, line_no, line).
 
-    ``file_path`` is relative to ``root``. Line numbers need the order of lines within a
-    file, so each file is read whole by one task (``wholetext``) and split there; this
-    suits many small landed files rather than a few huge ones.
+    ``file_path`` is relative to ``root``. Lines end with a line feed, with or without a carriage
+    return before it; an empty file has none. Large files are read in parts by several tasks. The
+    lines are stored once, as each part's numbers start from the counts of the parts before it.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(root, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    base = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:", ""), "^" + _regex_quote(base.replace("file:", "")), "")
-    lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n", -1)
-    return files.select(rel.alias("file_path"), F.posexplode(lines).alias("pos", "line")).select(
-        "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    path, part = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    read = reader.text(root, lineSep="\n").select(
+        path.alias("path"), part.alias("part"), F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", r"\r\z", "").alias("line")
     )
-
-
-def _regex_quote(text: str) -> str:
-    import re
-
-    return re.escape(text)
+    lines = stored(read, "text-lines")
+    parts = lines.groupBy("path", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("path", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("start"))
+    numbered = join_groups(lines, starts, ["path", "part"]).select("path", (F.col("at") + F.col("start")).alias("line_no"), "line")
+    base = re.escape(re.sub(LOCAL, "", root.rstrip("/")) + "/")
+    rel = F.regexp_replace(F.regexp_replace("path", LOCAL, ""), "^" + base, "")
+    return numbered.select(rel.alias("file_path"), "line_no", "line")

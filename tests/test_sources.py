@@ -51,6 +51,25 @@ def test_log_tree_glob_and_error_counts(spark, tmp_path):
     assert total.first()["errors"] == 1
 
 
+def test_large_text_files_are_read_in_parts(spark, tmp_path):
+    # Lines made up for the test: of any length, some empty, some ending in a carriage return.
+    long = "".join("é" * (i * 7 % 23) + ("\r\n" if i % 5 == 0 else "\n") for i in range(3000))
+    texts = {"a/long.log": long, "b.log": "x\ry\n\n", "none.log": "", "open.log": "1\n2"}
+    (tmp_path / "a").mkdir()
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        tasks = spark.read.text(str(tmp_path / "a")).rdd.getNumPartitions()
+        got = [tuple(r) for root in (tmp_path, f"file://{tmp_path}") for r in read_text_lines(spark, str(root)).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+    split = {name: text.replace("\r\n", "\n").removesuffix("\n").split("\n") for name, text in texts.items() if text}
+    want = [(name, i, line) for name, lines in split.items() for i, line in enumerate(lines, 1)]
+    assert tasks > 5 and sorted(got) == sorted(want * 2)
+
+
 def test_csv_bound_by_header_name(spark, sf001, tmp_path):
     customers = read_table(spark, sf001, "bank_customers")
     pdf = customers.select(*[customers[c].cast("string") for c in customers.columns]).toPandas()
