@@ -20,12 +20,11 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components
 from keelson.llm.text import stored
-from keelson.operators.joins import join_groups
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -133,9 +132,8 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     pair of blocks is compared in a task of its own, so no group outgrows a task.
     """
     cells = _grid_cells(fingerprints, max_bits)
-    crowd = cells.groupBy("cell").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / BLOCK_ROWS)
-    placed = join_groups(cells, crowd, ["cell"]).select("cell", "fingerprint", blocks.alias("blocks"))
+    crowd = cells.withColumn("count", F.count("*").over(Window.partitionBy("cell"))).where("count > 1")  # one shuffle; large cells spill
+    placed = crowd.select("cell", "fingerprint", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks"))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
     other = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = other.select(
