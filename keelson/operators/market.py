Trade analytics: one shuffle and one sort serve all trade measures

Symptom: trade_analytics wrote 266 MB and read 287 MB in shuffles for 0.04 GB of input.
Evidence: The trades were shuffled by symbol and time bucket twice, once for the 30-minute frames and once for the running values, with derived times and values in every row, and sorted three times.
Fix: The rows that carry values from earlier buckets now join the trades before the first of these shuffles, and the running values are worked out where it leaves the rows. Times and values for the frames are derived after it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 860 -> 781 s, shuffle 2.75 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 302 -> 218 MB; at 6 GB of input CPU 19363 -> 9101 s, shuffle 17.05 -> 14.39 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.81 GB, longest task 807 -> 338 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1762 -> 1298 s, shuffle 2.71 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 106 -> 98 s, peak JVM execution memory of a task 302 -> 218 MB.

@@ -412,11 +412,13 @@ def trade_analytics(trades: DataFrame, width_minutes: int = 30, bucket_minutes:
 
     Running values are prefix scans: evaluated within time buckets and combined with a
     per-bucket carry (max, min, sum and first are associative), so a busy symbol-day is
-    split across tasks. Day totals are aggregates joined back.
+    split across tasks. The carry rows go through the shuffle of the 30-minute frames with
+    the trades, and every measure is evaluated where that leaves them.
     """
     keys = ["trade_date", "symbol"]
+    rows = trades.withColumn("_c", F.lit(1)).unionByName(_bucket_carry(trades, keys, bucket_minutes), allowMissingColumns=True)
     framed = trailing_window(
-        trades,
+        rows,
         keys,
         "trade_time",
         width_minutes,
@@ -426,8 +428,9 @@ def trade_analytics(trades: DataFrame, width_minutes: int = 30, bucket_minutes:
         },
         "price",
         bucket_minutes,
+        ["_c", *_TRADE_ORDER[1:]],
     )
-    return _prefix_measures(framed, trades, keys, bucket_minutes)
+    return _prefix_measures(framed, [*keys, "_b"])
 
 
 # Trade order within a (trade_date, symbol) day: time, id, then the remaining columns so
@@ -435,22 +438,19 @@ def trade_analytics(trades: DataFrame, width_minutes: int = 30, bucket_minutes:
 _TRADE_ORDER = ["trade_time", "trade_id", "price", "exchange", "size"]
 
 
-def _prefix_measures(framed: DataFrame, trades: DataFrame, keys: list[str], bucket_minutes: int) -> DataFrame:
-    """Running and whole-day trade measures, evaluated per (keys, time bucket).
+def _bucket_carry(trades: DataFrame, keys: list[str], bucket_minutes: int) -> DataFrame:
+    """One row per (keys, time bucket) with trades, at the time of its first trade.
 
-    A small per-(key, bucket) summary of the trades gives, for each bucket, the values of all earlier
-    buckets of the same day (running max, min, volume, last price) and the day totals (open
-    price, VWAP sums). Each bucket receives them as one extra row that sorts first, so one
-    shuffle of the trades serves every measure and no join touches the trade rows.
+    It has the values of all earlier buckets of the same day (running max, min, volume, last
+    price) and of the whole day (open price, VWAP). ``_c`` is 0, so that it sorts before the
+    bucket's trades.
     """
     from keelson.operators.timeseries import MICROS_PER_MINUTE, micros
 
-    bucket = bucket_minutes * MICROS_PER_MINUTE
-    time = micros(F.col("trade_time"))
-    placed = {"_t": time, "_b": F.floor(time / F.lit(bucket)).cast("bigint")}
-    staged = framed.withColumns(placed | {"_c": F.lit(1)})
+    bucket = F.floor(micros(F.col("trade_time")) / F.lit(bucket_minutes * MICROS_PER_MINUTE)).cast("bigint")
     row = F.struct(*[F.col(c) for c in _TRADE_ORDER])
-    summary = trades.withColumns(placed).groupBy(*keys, "_b").agg(
+    summary = trades.groupBy(*keys, bucket.alias("_b")).agg(
+        F.min("trade_time").alias("trade_time"),
         F.max("price").alias("_bhi"),
         F.min("price").alias("_blo"),
         F.sum("size").alias("_bvol"),
@@ -461,45 +461,37 @@ def _prefix_measures(framed: DataFrame, trades: DataFrame, keys: list[str], buck
     per_key = Window.partitionBy(*keys).orderBy("_b")
     earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
     whole = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carry = summary.select(
+    day_pv, day_volume = F.sum("_bpv").over(whole), F.sum("_bvol").over(whole)
+    return summary.select(
         *keys,
-        "_b",
+        "trade_time",
         F.lit(0).alias("_c"),
-        F.lit(-(2**63)).cast("bigint").alias("_t"),
         F.max("_bhi").over(earlier).alias("_hi_in"),
         F.min("_blo").over(earlier).alias("_lo_in"),
         # Trades with an unknown time are at or before no other trade.
         F.sum(F.when(F.col("_b").isNotNull(), F.col("_bvol"))).over(earlier).alias("_vol_in"),
-        F.last("_blast").over(earlier).alias("_lag_in"),
+        F.last("_blast").over(earlier).alias("_last_in"),
         F.first("_bfirst").over(whole).alias("_open"),
-        F.sum("_bpv").over(whole).alias("_pv"),
-        F.sum("_bvol").over(whole).alias("_sv"),
-    )
-    rows = staged.select(
-        "*",
-        F.col("price").alias("_hi_in"),
-        F.col("price").alias("_lo_in"),
-        F.col("size").cast("bigint").alias("_vol_in"),
-        F.col("price").alias("_lag_in"),
+        F.when(day_volume != 0, day_pv.cast("double") / day_volume.cast("double")).alias("_vwap"),
     )
-    merged = rows.unionByName(carry, allowMissingColumns=True)
-    order = [F.col("_c")] + [F.col(c).asc_nulls_first() for c in _TRADE_ORDER]
-    wb = Window.partitionBy(*keys, "_b").orderBy(*order)
+
+
+def _prefix_measures(rows: DataFrame, bucket_keys: list[str]) -> DataFrame:
+    """Running and whole-day trade measures from trades and carry rows, per ``bucket_keys``."""
+    price = F.col("price")
+    in_bucket = Window.partitionBy(*bucket_keys)
+    wb = in_bucket.orderBy("_t", "_c", *_TRADE_ORDER[1:])
     so_far = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    same_time_so_far = Window.partitionBy(*keys, "_b").orderBy(F.col("_t").asc_nulls_first()).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    measured = merged.select(
+    same_time_so_far = in_bucket.orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    measured = rows.select(
         "*",
-        F.max("_hi_in").over(so_far).alias("_hi"),
-        F.min("_lo_in").over(so_far).alias("_lo"),
-        F.sum("_vol_in").over(same_time_so_far).alias("_vol"),
-        F.lag("_lag_in").over(wb).alias("_prev"),
+        F.max(F.coalesce(price, "_hi_in")).over(so_far).alias("_hi"),
+        F.min(F.coalesce(price, "_lo_in")).over(so_far).alias("_lo"),
+        F.sum(F.coalesce("size", "_vol_in")).over(same_time_so_far).alias("_vol"),
+        F.lag(F.coalesce(price, "_last_in")).over(wb).alias("_prev"),
         F.first("_open").over(so_far).alias("_day_open"),
-        F.first("_pv").over(so_far).alias("_day_pv"),
-        F.first("_sv").over(so_far).alias("_day_sv"),
+        F.first("_vwap").over(so_far).alias("vwap"),
     ).where(F.col("_c") == 1)
-    vwap = F.when(F.col("_day_sv") != 0, F.col("_day_pv").cast("double") / F.col("_day_sv").cast("double"))
     return measured.select(
         "trade_id",
         "trade_date",
@@ -514,7 +506,7 @@ def _prefix_measures(framed: DataFrame, trades: DataFrame, keys: list[str], buck
         F.col("_hi").cast("decimal(10,2)").alias("daily_high"),
         F.col("_lo").cast("decimal(10,2)").alias("daily_low"),
         F.when(F.col("trade_time").isNotNull(), F.col("_vol")).cast("bigint").alias("cumulative_volume"),
-        vwap.alias("vwap"),
+        "vwap",
         "volatility_30m",
         "moving_avg_price",
     )

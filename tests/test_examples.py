@@ -168,6 +168,34 @@ def test_trade_analytics_example(spark):
         assert all(out[i]["open_price"] == D(10) for i in (1, 2, 3))
 
 
+def test_trade_analytics_of_unknown_and_repeated_values(spark):
+    day, symbol = dt.date(2024, 1, 2), None
+    rows = [
+        (1, day, symbol, "X", None, D(5), 10),
+        (2, day, symbol, "X", ts("2024-01-02 10:00:00"), None, 20),
+        (3, day, symbol, None, ts("2024-01-02 10:00:00"), D(7), None),
+        (3, day, symbol, None, ts("2024-01-02 10:00:00"), D(7), None),
+        (4, day, symbol, "X", ts("2024-01-02 12:00:00"), D(6), 1),
+    ]
+    trades = spark.createDataFrame(
+        rows, "trade_id bigint, trade_date date, symbol string, exchange string, trade_time timestamp_ntz, "
+        "price decimal(10,2), size int"
+    )
+    for bucket in (30, 60, 1440):
+        out = M.trade_analytics(trades, bucket_minutes=bucket).select(
+            "trade_id", "price_change", "open_price", "daily_high", "daily_low", "cumulative_volume", F.round("vwap", 9)
+        )
+        vwap = round(56 / 31, 9)
+        assert sorted(map(tuple, out.collect()), key=str) == [
+            (1, None, D(5), D(5), D(5), None, vwap),
+            (2, None, D(5), D(5), D(5), 20, vwap),
+            (3, D(0), D(5), D(7), D(5), 20, vwap),
+            (3, None, D(5), D(7), D(5), 20, vwap),
+            (4, D(-1), D(5), D(7), D(5), 21, vwap),
+        ]
+    assert M.trade_analytics(trades.limit(0)).count() == 0
+
+
 def test_trade_analytics_across_buckets(spark):
     # Trades spread over several hours so prefix values cross bucket edges.
     day = dt.date(2024, 1, 2)

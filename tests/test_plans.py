@@ -63,3 +63,17 @@ def test_quote_analytics_shuffles_the_moving_average_once(spark, sf001):
     reused = [line for line in bucket_lines if "ReusedExchange" in line]
     shuffles = [line for line in bucket_lines if "Exchange hashpartitioning(" in line and line not in reused]
     assert len(shuffles) == 1 and len(reused) == 1
+
+
+def test_trade_analytics_moves_and_sorts_the_trades_once(spark, sf001):
+    """Every measure comes from one shuffle and sort by symbol and time bucket; two more
+    shuffles have a row per bucket."""
+    from keelson.operators import market as M
+    from keelson.session import stored
+
+    trades = stored(M.sized_trades(market.market_events(spark, sf001)), "plan_test_trades")
+    initial_plan = plan_text(M.trade_analytics(trades))
+    shuffles = [line for line in initial_plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(shuffles) == 3 and len([line for line in shuffles if "_bk" in line]) == 1
+    above_the_trades = initial_plan.split("Exchange hashpartitioning(")[0]
+    assert above_the_trades.count("Window [") == 3 and above_the_trades.count("Sort [") == 1
