@@ -104,8 +104,9 @@ def clean_datasets(spark: SparkSession, data_dir: str, output_dir: str, datasets
 
     Rows are grouped by all columns once: the grouped rows are the distinct rows, and their
     copy counts add up to the input size. The sizes are observed on that grouped data while
-    the complete ones are written, so each dataset is scanned and shuffled once. A dataset
-    that is missing or fails is reported as 'failed' and the others continue.
+    the complete ones are written, so each dataset is scanned and shuffled once. Incomplete
+    rows are only counted and travel as one group. A dataset that is missing or fails is
+    reported as 'failed' and the others continue.
     """
     from pyspark.sql import Observation
 
@@ -118,7 +119,7 @@ def clean_datasets(spark: SparkSession, data_dir: str, output_dir: str, datasets
                 cond = F.col(f"`{c}`").isNotNull()
                 complete = cond if complete is None else complete & cond
             sizes = Observation(f"clean_{name}")
-            copies = P.row_copies(df, "_n").observe(
+            copies = P.row_copies(P.blank_incomplete_rows(df), "_n").observe(
                 sizes,
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("before"),
                 F.count_if(complete).cast("bigint").alias("after"),

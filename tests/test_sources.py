@@ -128,6 +128,23 @@ def test_clean_datasets_report_and_output(spark, odd, tmp_path):
         assert written.count() == after and written.columns == cols
 
 
+def test_clean_datasets_counts_incomplete_rows_as_one_group(spark, tmp_path):
+    from keelson.operators import profiling as P
+    from keelson.plans.profiling import clean_datasets
+
+    rows = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, None), (None, None), (3, "")], "`item id` int, `a.b` string"
+    )
+    groups = P.row_copies(P.blank_incomplete_rows(rows), "n")
+    assert sorted(map(tuple, groups.collect()), key=str) == [(1, "a", 2), (3, "", 1), (None, None, 4)]
+    rows.write.parquet(str(tmp_path / "some.parquet"))
+    rows.limit(0).write.parquet(str(tmp_path / "none.parquet"))
+    report = clean_datasets(spark, str(tmp_path), str(tmp_path / "out"), ["some", "none", "missing"])
+    assert sorted(map(tuple, report.collect())) == [
+        ("missing", None, None, None, None, "failed"), ("none", 0, 2, 0, 2, "ok"), ("some", 7, 2, 2, 2, "ok"),
+    ]
+
+
 def test_daily_load_reports_match_separate_quality_summaries(spark, odd, tmp_path):
     """The reports observed during the write equal quality summaries computed on their own
     from the raw and the cleaned trades (odd tables: NULL ids, repeated rows)."""
