@@ -69,12 +69,10 @@ def parse_incident_lines(lines: DataFrame) -> DataFrame:
 
 # ---- task logs -----------------------------------------------------------------------
 
-# '[yyyy-MM-dd HH:mm:ss,f] {file_info} LEVEL - message' with optional white space between
+# '[yyyy-MM-dd HH:mm:ss,f] {file_info} LEVEL - message' with optional white space around
 # the parts; the fraction has one to six digits and only these three levels are entries.
-_LOG_RE = (
-    r"(?s)^\[\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}),([0-9]{1,6})\s*\]"
-    r"\s*\{(.*?)\}\s*(INFO|ERROR|WARNING)\s*-\s*(.*)$"
-)
+_LOG_TIME_RE = r"(?s)^\s*\[\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{1,6})\s*\]"
+_LOG_RE = _LOG_TIME_RE + r"\s*\{(.*?)\}\s*(INFO|ERROR|WARNING)\s*-\s*(.*\S)?"
 LOG_LEVELS = ("INFO", "ERROR", "WARNING")
 
 
@@ -82,22 +80,21 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Log lines to (file_path, line_no, ts, file_info, level, message); lines that do not
     fit the entry format in full are dropped. ts is TIMESTAMP_NTZ with the comma fraction
     read as a decimal fraction of a second."""
-    text = strip_whitespace(F.col("line"))
-    staged = lines.select("file_path", "line_no", text.alias("_s"))
-    matched = staged.where(F.col("_s").rlike(_LOG_RE))
+    line = F.col("line")
 
     def grp(i: int):
-        return F.regexp_extract(F.col("_s"), _LOG_RE, i)
+        return F.regexp_extract(line, _LOG_RE, i)
 
-    ts = parse_timestamp(F.concat(grp(1), F.lit("."), grp(2)))
-    return matched.select(
+    # Needed twice, to drop lines and for the result: its pattern ends where the time does.
+    ts = parse_timestamp(F.replace(F.regexp_extract(line, _LOG_TIME_RE, 1), F.lit(","), F.lit(".")))
+    return lines.where(line.rlike(_LOG_RE) & ts.isNotNull()).select(
         "file_path",
         "line_no",
         ts.alias("ts"),
-        strip_whitespace(grp(3)).alias("file_info"),
-        grp(4).alias("level"),
-        strip_whitespace(grp(5)).alias("message"),
-    ).where(F.col("ts").isNotNull())
+        strip_whitespace(grp(2)).alias("file_info"),
+        grp(3).alias("level"),
+        strip_whitespace(grp(4)).alias("message"),
+    )
 
 
 def format_log_time(ts) -> F.Column:

@@ -15,6 +15,12 @@ def test_landed_prefix_is_pushed_to_the_scan(spark, sf001):
     assert "PushedFilters" in text and "StringStartsWith(file_path,bars/)" in text
 
 
+def test_log_lines_are_matched_once_and_as_they_are_to_drop_others(spark, sf001):
+    text = plan_text(activity.parse_log_lines_job(spark, sf001))
+    condition = next(line for line in text.splitlines() if "Filter (" in line)
+    assert condition.count("INFO|ERROR|WARNING") == 1 and "regexp_replace" not in condition
+
+
 def test_projection_is_pruned(spark, sf001):
     text = plan_text(banking.loans_large_job(spark, sf001))
     assert "ReadSchema: struct<loan_amount:decimal(10,2)>" in text or "ReadSchema: struct<loan_amount:decimal(18,2)>" in text

@@ -107,6 +107,25 @@ def test_partition_sinks_replace_only_their_partitions(spark, tmp_path):
     assert {r["partition"]: r["rows"] for r in partition_audit(spark, out).collect()} == {"T": 2, "Q": 0, "B": 1}
 
 
+def test_log_entries_among_odd_white_space_and_times(spark):
+    # Made-up log lines.
+    texts = [
+        "\t[ 2024-01-02 03:04:05,5 ]{ a b }  ERROR -  two \n lines \r",
+        "[2024-01-02 03:04:05,000001] {x} INFO {y} WARNING -",
+        "[2024-02-30 03:04:05,1] {no such day} INFO - text",
+        "[2024-01-02 03:04:05.1] {dot} INFO - text",
+        "x [2024-01-02 03:04:05,1] {late} INFO - text",
+        "",
+        None,
+    ]
+    rows = [("logs/a.log", n, text) for n, text in enumerate([*texts, texts[0]])]
+    found = parse_log_lines(spark.createDataFrame(rows, "file_path string, line_no bigint, line string"))
+    first = ("a b", "ERROR", "two \n lines")
+    assert [(r.line_no, r.ts.microsecond, r.file_info, r.level, r.message) for r in found.orderBy("line_no").collect()] == [
+        (0, 500_000, *first), (1, 1, "x} INFO {y", "WARNING", ""), (7, 500_000, *first),
+    ]
+
+
 def test_clean_datasets_report_and_output(spark, odd, tmp_path):
     """Sizes are observed during the cleaned write; they match DuckDB's counts on the odd
     tables (NULLs and repeated rows), and the written CSV holds exactly the kept rows."""
